@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -31,8 +32,10 @@ def _norm(v, digits):
         return float(f"{v:.{digits}g}")
     if hasattr(v, "to_pydatetime"):
         return v.to_pydatetime()
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return v.isoformat()
+    if isinstance(v, dt.datetime):
+        return v
+    if isinstance(v, dt.date):
+        return dt.datetime(v.year, v.month, v.day)
     return v
 
 

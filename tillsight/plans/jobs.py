@@ -13,7 +13,17 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, rfm
+from tillsight.operators import (
+    activity,
+    cleaning,
+    cohorts,
+    customers as customer_ops,
+    distributions,
+    quality,
+    reports,
+    rfm,
+)
+from tillsight.session import job_folder
 from tillsight.sources import tables
 
 
@@ -103,7 +113,177 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments_of(spark, tables_dir)
 
 
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet in a new folder under the checkpoint root; return it read back."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchase rows whose non-null customer id is missing from the customer table."""
+    """Quarantine: purchase rows whose non-null customer id is missing from the customer table.
+
+    The rows are written to a quarantine table and returned from it.
+    """
+    purchases, customers = load_inputs(spark, tables_dir)
+    return write_table(cleaning.orphan_rows(purchases, customers), "quarantine-orphan-purchases")
+
+
+# ------------------------------------------------------------ RFM reports
+
+
+def segment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per segment, largest first."""
+    return reports.segment_counts(segments_of(spark, tables_dir))
+
+
+def segment_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per segment mean recency, frequency and mean spend, two decimals."""
+    return reports.segment_characteristics(segments_of(spark, tables_dir))
+
+
+def rfm_histograms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automatically binned histograms of recency, frequency and mean spend."""
+    return distributions.auto_histograms(
+        rfm_of(spark, tables_dir), ["recency", "frequency", "monetary_avg"]
+    )
+
+
+def rfm_score_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per RFM score combination."""
+    return reports.rfm_score_distribution(rfm_quartile_scores(spark, tables_dir))
+
+
+def purchase_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers by number of purchases."""
+    return reports.purchase_count_distribution(rfm_metrics(spark, tables_dir))
+
+
+def revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of revenue from each tenth of customers, biggest spenders first."""
+    return reports.revenue_concentration(rfm_of(spark, tables_dir))
+
+
+def segment_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers and mean age per RFM segment and recorded income segment."""
+    return customer_ops.segment_demographics(
+        segments_of(spark, tables_dir), tables.customers(spark, tables_dir)
+    )
+
+
+# ------------------------------------------------------------ cohorts
+
+
+def cohort_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each dated clean purchase with its customer's cohort month and its own month."""
+    return cohorts.cohort_assignment(clean_purchases_of(spark, tables_dir))
+
+
+def cohort_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active customers per cohort and month, with months since the cohort."""
+    return cohorts.cohort_active_customers(clean_purchases_of(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each cohort still buying in each later month."""
+    return cohorts.cohort_retention(cohort_active_customers(spark, tables_dir))
+
+
+def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort by months-since matrix of retention shares, one column per observed period."""
+    return cohorts.cohort_retention_matrix(cohort_retention(spark, tables_dir))
+
+
+def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, buyers and revenue per cohort and months since the cohort."""
+    return cohorts.cohort_revenue(clean_purchases_of(spark, tables_dir))
+
+
+def repeat_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each cohort's customers who bought more than once."""
+    return cohorts.repeat_rate_by_cohort(clean_purchases_of(spark, tables_dir))
+
+
+# ------------------------------------------------------------ activity
+
+
+def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct buying customers, purchases and revenue per calendar month."""
+    return activity.monthly_active_customers(clean_purchases_of(spark, tables_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """As ``monthly_active_customers`` with a HyperLogLog++ count of buyers (1% RSD)."""
+    return activity.monthly_active_customers(
+        clean_purchases_of(spark, tables_dir), approximate=True, rsd=0.01
+    )
+
+
+def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases and revenue per month and category, with month totals."""
+    return activity.monthly_revenue_by_category(clean_purchases_of(spark, tables_dir))
+
+
+def top_spenders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten biggest-spending customers of each month."""
+    return activity.top_spenders_by_month(clean_purchases_of(spark, tables_dir))
+
+
+def interpurchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repeat customer: purchases, mean and longest gap between consecutive purchases."""
+    return activity.interpurchase_gaps(clean_purchases_of(spark, tables_dir))
+
+
+# ------------------------------------------------------------ data quality
+
+
+def purchase_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of data-quality counts over the purchases table."""
+    purchases, customers = load_inputs(spark, tables_dir)
+    return quality.purchase_quality_report(purchases, customers)
+
+
+def duplicate_purchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase rows occurring more than once, with their number of copies."""
+    return quality.duplicate_purchase_groups(tables.purchases(spark, tables_dir))
+
+
+def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival day: rows, late rows and the worst delay."""
+    return quality.late_arrivals_report(tables.purchases(spark, tables_dir))
+
+
+def repeated_customer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer ids recorded more than once and whether their records disagree."""
+    return quality.repeated_customer_records(tables.customers(spark, tables_dir))
+
+
+def customers_without_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known customers who never bought."""
+    purchases, customers = load_inputs(spark, tables_dir)
+    return quality.customers_without_purchases(purchases, customers)
+
+
+def first_purchase_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded first purchase against the earliest observed purchase."""
+    purchases, customers = load_inputs(spark, tables_dir)
+    return quality.first_purchase_mismatch(
+        cleaning.clean_purchases(purchases, customers), customers
+    )
+
+
+# ------------------------------------------------------------ customers
+
+
+def customer_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per customer id, written as the deduplicated customer table."""
+    dedup = customer_ops.customer_dedup(tables.customers(spark, tables_dir))
+    return write_table(dedup, "customers-dedup")
+
+
+def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per known customer: recorded attributes with purchase metrics."""
     purchases, customers = load_inputs(spark, tables_dir)
-    return cleaning.orphan_rows(purchases, customers)
+    rfm_rows = rfm.rfm_metrics(cleaning.clean_purchases(purchases, customers))
+    return customer_ops.customer_profile(customers, rfm_rows)
