@@ -7,6 +7,9 @@ from tillsight import sql_specs
 from tillsight.plans import jobs
 
 ORDERED = {"sort_transactions": "transaction_date", "preprocess": "transaction_date"}
+# Significant digits compared: the likelihoods sum log-gamma values computed
+# by different series, which agree to about 1e-13 relative.
+DIGITS = {"bgnbd_log_likelihood": 9, "gamma_gamma_log_likelihood": 9}
 
 
 @pytest.mark.parametrize("name", sql_specs.names())
@@ -14,4 +17,4 @@ def test_job_matches_sql(spark, sf001, name):
     job = getattr(jobs, name)
     got = job(spark, sf001)
     expected = duckdb_rows(sf001, sql_specs.statement(name))
-    assert_same_rows(got, expected, ordered_by=ORDERED.get(name))
+    assert_same_rows(got, expected, digits=DIGITS.get(name, 12), ordered_by=ORDERED.get(name))

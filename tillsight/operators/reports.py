@@ -211,3 +211,29 @@ def analysis_report(scored: DataFrame) -> DataFrame:
         ).alias("_mv"),
     ).select("section", "segment", "_mv.metric", "_mv.value")
     return overview.unionByName(counts).unionByName(perf)
+
+
+def clv_by_cohort(scored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Customers, mean and total CLV per first-purchase month.
+
+    The cohort is the month of the customer's earliest dated clean purchase,
+    found by a grouped aggregate (map-side combined) and joined at customer
+    grain.
+    """
+    from tillsight.functions.timecols import month_start
+
+    firsts = (
+        clean.filter(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(month_start(F.min("transaction_date")).alias("cohort"))
+    )
+    return (
+        scored.select("customer_id", "clv")
+        .join(firsts, on="customer_id", how="inner")
+        .groupBy("cohort")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.avg("clv").alias("clv_mean"),
+            F.sum("clv").alias("clv_total"),
+        )
+    )

@@ -19,12 +19,17 @@ from tillsight.operators import (
     cohorts,
     customers as customer_ops,
     distributions,
+    fitting,
     quality,
     reports,
     rfm,
+    valuation,
 )
+from tillsight.operators.distributions import auto_histogram, box_stats
+from tillsight.plans.scoring import score_segmented
+from tillsight.schemas import CUSTOMERS, RESULTS, TRANSACTIONS
 from tillsight.session import job_folder
-from tillsight.sources import tables
+from tillsight.sources import csv_files, tables
 
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -287,3 +292,170 @@ def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases, customers = load_inputs(spark, tables_dir)
     rfm_rows = rfm.rfm_metrics(cleaning.clean_purchases(purchases, customers))
     return customer_ops.customer_profile(customers, rfm_rows)
+
+
+# ------------------------------------------------------------ models
+
+
+def model_inputs_of(spark: SparkSession, tables_dir: str, inputs: str = valuation.PAPER) -> DataFrame:
+    return valuation.with_model_inputs(rfm_of(spark, tables_dir), inputs)
+
+
+def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer inputs of both models with validity flags; failing counts are logged."""
+    out = valuation.model_inputs(rfm_of(spark, tables_dir))
+    valuation.input_check_counts(out)
+    return out
+
+
+def _one_row(spark: SparkSession, record: dict, schema: str) -> DataFrame:
+    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+    return spark.createDataFrame([tuple(record[n] for n in names)], schema)
+
+
+BGNBD_FIT_SCHEMA = (
+    "r double, alpha double, a double, b double, mean_loglik double, customers long, "
+    "converged boolean, at_bound boolean"
+)
+GAMMA_GAMMA_FIT_SCHEMA = (
+    "p double, q double, v double, mean_loglik double, customers long, "
+    "converged boolean, at_bound boolean"
+)
+
+
+def bgnbd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit BG/NBD by penalised maximum likelihood (penalizer 0) on valid customers."""
+    inputs = model_inputs_of(spark, tables_dir)
+    valuation.input_check_counts(inputs)
+    return _one_row(spark, fitting.fit_bgnbd(inputs), BGNBD_FIT_SCHEMA)
+
+
+def gamma_gamma_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit Gamma-Gamma by penalised maximum likelihood (penalizer 0) on valid customers."""
+    inputs = model_inputs_of(spark, tables_dir)
+    valuation.input_check_counts(inputs)
+    return _one_row(spark, fitting.fit_gamma_gamma(inputs), GAMMA_GAMMA_FIT_SCHEMA)
+
+
+def bgnbd_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean BG/NBD log-likelihood of the valid customers at each stored fit."""
+    return valuation.loglik_per_fit(
+        model_inputs_of(spark, tables_dir), tables.model_fits(spark, tables_dir), "bgnbd"
+    )
+
+
+def gamma_gamma_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean Gamma-Gamma log-likelihood of the valid customers at each stored fit."""
+    return valuation.loglik_per_fit(
+        model_inputs_of(spark, tables_dir), tables.model_fits(spark, tables_dir), "gamma_gamma"
+    )
+
+
+def _stored(spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID):
+    return valuation.stored_params(tables.model_fits(spark, tables_dir), fit_id)
+
+
+def predicted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected purchases per customer over 360 days from stored fit 7301."""
+    bg, _gg = _stored(spark, tables_dir)
+    return model_inputs_of(spark, tables_dir).select(
+        "customer_id", valuation.predicted_transactions_col(bg, 360).alias("predicted_transactions")
+    )
+
+
+def expected_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected spend per purchase per customer from stored fit 7301."""
+    _bg, gg = _stored(spark, tables_dir)
+    return model_inputs_of(spark, tables_dir).select(
+        "customer_id", valuation.expected_order_value_col(gg).alias("expected_order_value")
+    )
+
+
+def discounted_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discounted expected revenue over 12 months (monthly rate 0.01) from stored fit 7301."""
+    bg, gg = _stored(spark, tables_dir)
+    return model_inputs_of(spark, tables_dir).select(
+        "customer_id", valuation.discounted_clv_col(bg, gg, 12, 0.01).alias("clv")
+    )
+
+
+def probability_alive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that each customer is still an active buyer, from stored fit 7301."""
+    bg, _gg = _stored(spark, tables_dir)
+    return model_inputs_of(spark, tables_dir).select(
+        "customer_id", valuation.probability_alive_col(bg).alias("p_alive")
+    )
+
+
+# ------------------------------------------------------------ scored customers
+
+
+def scored_of(spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID) -> DataFrame:
+    bg, gg = _stored(spark, tables_dir, fit_id)
+    return score_segmented(segments_of(spark, tables_dir), bg, gg).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+
+
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments, expected purchases (360 days), CLV (12 months) and CLV tier per customer."""
+    return scored_of(spark, tables_dir)
+
+
+def clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's CLV and its quartile label."""
+    return scored_of(spark, tables_dir).select("customer_id", "clv", "clv_segment")
+
+
+def approx_clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CLV tiers from sketch quartile edges (rank error 0.001 n)."""
+    scored = scored_of(spark, tables_dir).drop("clv_segment")
+    return reports.clv_tiers(scored, approximate=True).select("customer_id", "clv", "clv_segment")
+
+
+def clv_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CLV tier: count, mean, min, max, sum, mean frequency and spend, share of CLV."""
+    return reports.clv_tier_summary(scored_of(spark, tables_dir))
+
+
+def clv_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer count and mean, median and total predicted CLV."""
+    return reports.clv_overview(scored_of(spark, tables_dir))
+
+
+def segment_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per RFM segment: CLV count, mean and sum, mean frequency and spend, two decimals."""
+    return reports.segment_performance(scored_of(spark, tables_dir))
+
+
+def clv_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Automatically binned histogram of predicted CLV."""
+    return auto_histogram(scored_of(spark, tables_dir), "clv")
+
+
+def clv_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CLV tier: quartiles, whiskers and number of outliers."""
+    return box_stats(scored_of(spark, tables_dir), "clv", "clv_segment")
+
+
+def top_customers_by_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 customers with the highest predicted CLV."""
+    return reports.top_customers_by_clv(scored_of(spark, tables_dir), 100)
+
+
+def clv_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean and total CLV per first-purchase month."""
+    clean = clean_purchases_of(spark, tables_dir)
+    return reports.clv_by_cohort(scored_of(spark, tables_dir), clean)
+
+
+def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's figures as one long table, written as the report table."""
+    return write_table(reports.analysis_report(scored_of(spark, tables_dir)), "analysis-report")
+
+
+def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the 14-column results as a headed CSV folder and read it back."""
+    path = job_folder(spark, "results-csv")
+    csv_files.write_csv_folder(scored_of(spark, tables_dir), path)
+    return csv_files.read_csv_folder(spark, path, RESULTS)
