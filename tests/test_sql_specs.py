@@ -6,7 +6,11 @@ from tests.compare import assert_same_rows, duckdb_rows
 from tillsight import sql_specs
 from tillsight.plans import jobs
 
-ORDERED = {"sort_transactions": "transaction_date", "preprocess": "transaction_date"}
+ORDERED = {
+    "sort_transactions": "transaction_date",
+    "preprocess": "transaction_date",
+    "load_and_preprocess": "transaction_date",
+}
 # Significant digits compared: the likelihoods sum log-gamma values computed
 # by different series, which agree to about 1e-13 relative.
 DIGITS = {"bgnbd_log_likelihood": 9, "gamma_gamma_log_likelihood": 9}

@@ -459,3 +459,32 @@ def export_results_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = job_folder(spark, "results-csv")
     csv_files.write_csv_folder(scored_of(spark, tables_dir), path)
     return csv_files.read_csv_folder(spark, path, RESULTS)
+
+
+# ------------------------------------------------------------ CSV drops
+
+
+def read_customers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer rows parsed from the CSV drops; rejected lines are written to a quarantine table."""
+    from tillsight.sources import csv_drops
+
+    parsed = csv_drops.read_customer_drop(tables.csv_lines(spark, tables_dir))
+    write_table(parsed.quarantine, "quarantine-customers-csv")
+    return parsed.rows
+
+
+def read_transactions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transaction rows parsed from the CSV drops; rejected lines are written to a quarantine table."""
+    from tillsight.sources import csv_drops
+
+    parsed = csv_drops.read_transaction_drop(tables.csv_lines(spark, tables_dir))
+    write_table(parsed.quarantine, "quarantine-transactions-csv")
+    return parsed.rows
+
+
+def load_and_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both CSV drops parsed with declared schemas, purchases cleaned against the customers."""
+    from tillsight.plans.loading import load_and_preprocess as run
+
+    ordered, _customers, _report = run(spark, tables.csv_lines(spark, tables_dir), job_folder(spark, "csv-load"))
+    return ordered
