@@ -488,3 +488,23 @@ def load_and_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ordered, _customers, _report = run(spark, tables.csv_lines(spark, tables_dir), job_folder(spark, "csv-load"))
     return ordered
+
+
+def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded synthetic purchases (seed 42) expanded from the customer table."""
+    from tillsight.sources import synthetic
+
+    return synthetic.generate_transactions(tables.customers(spark, tables_dir), seed=42)
+
+
+def write_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write customers and purchases as headed CSV folders; return the purchases read back."""
+    from tillsight.schemas import TRANSACTION_COLUMNS
+
+    out = job_folder(spark, "dataset-csv")
+    customers_path, purchases_path = f"{out}/customers", f"{out}/transactions"
+    csv_files.write_csv_folder(tables.customers(spark, tables_dir), customers_path)
+    csv_files.write_csv_folder(
+        tables.purchases(spark, tables_dir).select(*TRANSACTION_COLUMNS), purchases_path
+    )
+    return csv_files.read_csv_folder(spark, purchases_path, TRANSACTIONS)
