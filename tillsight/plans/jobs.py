@@ -508,3 +508,117 @@ def write_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
         tables.purchases(spark, tables_dir).select(*TRANSACTION_COLUMNS), purchases_path
     )
     return csv_files.read_csv_folder(spark, purchases_path, TRANSACTIONS)
+
+
+# ------------------------------------------------------------ history and incremental
+
+
+def segment_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per RFM segment as of the start of each month."""
+    from tillsight.plans import history
+
+    return history.segment_counts_by_month(clean_purchases_of(spark, tables_dir))
+
+
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers moving between segments from 2025-07-01 to 2026-01-01."""
+    from tillsight.plans import history
+
+    return history.segment_migration(clean_purchases_of(spark, tables_dir))
+
+
+def incremental_rfm_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge every arrival day into a stored per-customer summary; return the stored table."""
+    from tillsight.plans import incremental
+
+    purchases, customers = load_inputs(spark, tables_dir)
+    store = incremental.summary_store(spark, job_folder(spark, "rfm-summary"))
+    incremental.catch_up(store, purchases, customers)
+    return incremental.summary_view(store.table())
+
+
+def kmeans_rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four k-means clusters (seed 42) on standardised RFM; centroids written in original units."""
+    from tillsight.operators.clustering import kmeans_clusters
+
+    assignments, centroids = kmeans_clusters(rfm_of(spark, tables_dir), k=4, seed=42)
+    write_table(centroids, "kmeans-centroids")
+    return assignments
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _stream_of(spark: SparkSession, tables_dir: str):
+    """The purchase stream replayed from the table in arrival order (three months per batch)."""
+    from tillsight.streaming import arrivals
+
+    return arrivals.read_arrivals(spark, arrivals.replay_of_tables(spark, tables_dir), 3)
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def streaming_rfm_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live per-customer purchase summary kept from the purchase stream (late rows included)."""
+    from tillsight.streaming import jobs as streams
+
+    q, store = streams.rfm_state(
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-rfm")
+    )
+    _run(q)
+    return streams.rfm_state_view(store)
+
+
+def streaming_first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's first purchase and first arrival, kept from the purchase stream."""
+    from tillsight.streaming import jobs as streams
+
+    q, store = streams.first_purchases(
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-firsts")
+    )
+    _run(q)
+    return store.table()
+
+
+def streaming_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort-by-month active customers kept current from the purchase stream."""
+    from tillsight.streaming import jobs as streams
+
+    q, store = streams.cohort_activity(
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-cohorts")
+    )
+    _run(q)
+    return streams.cohort_activity_view(store)
+
+
+def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily purchases, buyers and revenue by purchase day from the purchase stream."""
+    from tillsight.streaming import jobs as streams
+
+    q, store = streams.daily_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-daily"))
+    _run(q)
+    return streams.daily_revenue_view(store)
+
+
+def streaming_purchase_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid rows of the purchase stream; invalid rows go to a quarantine with their reason."""
+    from tillsight.streaming import jobs as streams
+    from tillsight.schemas import PURCHASES
+
+    out = job_folder(spark, "stream-validation")
+    q = streams.purchase_validation(spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), out)
+    _run(q)
+    return spark.read.parquet(f"{out}/valid").select(*[f.name for f in PURCHASES.fields])
+
+
+def streaming_late_window_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue windows closed by a 3-day watermark; rows arriving after their window closed are dropped."""
+    from tillsight.streaming import jobs as streams
+
+    q, store = streams.late_window_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-windows"))
+    _run(q)
+    return store.table()
