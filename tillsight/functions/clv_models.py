@@ -68,6 +68,36 @@ def bgnbd_loglik(x, tx, T, r, alpha, a, b, const=None) -> Column:
     return head + tail
 
 
+def bgnbd_count_terms(x, r, a, b, const) -> Column:
+    """The part of the BG/NBD log-likelihood that depends on x only (plus the constant)."""
+    x = _c(x).cast("double")
+    r, a, b = _c(r), _c(a), _c(b)
+    return _c(const) + lngamma(r + x) + lngamma(b + x) - lngamma(a + b + x)
+
+
+def bgnbd_recency_term(x, tx, T, r, alpha, a, b) -> Column:
+    """The part of the BG/NBD log-likelihood that depends on tx and T."""
+    x, tx, T = _c(x).cast("double"), _c(tx).cast("double"), _c(T).cast("double")
+    r, alpha, a, b = _c(r), _c(alpha), _c(a), _c(b)
+    l1 = -(r + x) * F.log(alpha + T)
+    l2 = F.log(a) - F.log(b + x - F.lit(1.0)) - (r + x) * F.log(alpha + tx)
+    return F.when(x > 0, F.greatest(l1, l2) + F.log1p(F.exp(-F.abs(l1 - l2)))).otherwise(l1)
+
+
+def gamma_gamma_count_terms(n, p, q, const) -> Column:
+    """The part of the Gamma-Gamma log-likelihood that depends on n only (plus the constant)."""
+    n = _c(n).cast("double")
+    p, q = _c(p), _c(q)
+    return _c(const) + lngamma(p * n + q) - lngamma(p * n) + p * n * F.log(n)
+
+
+def gamma_gamma_spend_term(n, m, p, q, v) -> Column:
+    """The part of the Gamma-Gamma log-likelihood that depends on the mean spend."""
+    n, m = _c(n).cast("double"), _c(m).cast("double")
+    p, q, v = _c(p), _c(q), _c(v)
+    return (p * n - F.lit(1.0)) * F.log(m) - (p * n + q) * F.log(n * m + v)
+
+
 def _dropout_odds(x, tx, T, r, alpha, a, b) -> Column:
     """[x>0] a/(b+x-1) ((alpha+T)/(alpha+tx))^(r+x), computed in logs."""
     log_odds = (

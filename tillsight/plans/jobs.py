@@ -622,3 +622,21 @@ def streaming_late_window_revenue(spark: SparkSession, tables_dir: str) -> DataF
     q, store = streams.late_window_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-windows"))
     _run(q)
     return store.table()
+
+
+def customer_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run with fitted models (penalizer 0); returns the 14-column results.
+
+    The run root is fixed per table folder under the checkpoint root, so a
+    rerun reuses the staged clean inputs.
+    """
+    import hashlib
+    import os
+
+    from tillsight.plans.pipeline import customer_analysis
+    from tillsight.session import checkpoint_root
+
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    run_root = os.path.join(checkpoint_root(spark), "tillsight", f"analysis-{key}")
+    purchases, customers = load_inputs(spark, tables_dir)
+    return customer_analysis(spark, purchases, customers, run_root)["results"]
