@@ -85,7 +85,7 @@ def merge_day(store: KeyedStore, purchases: DataFrame, customers: DataFrame, day
 
 
 def catch_up(
-    store: KeyedStore, purchases: DataFrame, customers: DataFrame, days_per_commit: int = 92
+    store: KeyedStore, purchases: DataFrame, customers: DataFrame, days_per_commit: int = 183
 ) -> int | None:
     """Merge every arrival day not yet in the store, oldest first.
 

@@ -550,10 +550,10 @@ def kmeans_rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, tables_dir: str):
-    """The purchase stream replayed from the table in arrival order (three months per batch)."""
+    """The purchase stream replayed from the table in arrival order (four months per batch)."""
     from tillsight.streaming import arrivals
 
-    return arrivals.read_arrivals(spark, arrivals.replay_of_tables(spark, tables_dir), 3)
+    return arrivals.read_arrivals(spark, arrivals.replay_of_tables(spark, tables_dir), 4)
 
 
 def _run(query) -> None:
