@@ -1,5 +1,7 @@
 """Each job with a SQL statement returns the same rows as that statement at sf0.01."""
 
+import os
+
 import pytest
 
 from tests.compare import assert_same_rows, duckdb_rows
@@ -16,9 +18,11 @@ ORDERED = {
 DIGITS = {"bgnbd_log_likelihood": 9, "gamma_gamma_log_likelihood": 9}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql_specs.names())
-def test_job_matches_sql(spark, sf001, name):
+def test_job_matches_sql(spark, data_root, folder, name):
+    tables_dir = os.path.join(data_root, folder)
     job = getattr(jobs, name)
-    got = job(spark, sf001)
-    expected = duckdb_rows(sf001, sql_specs.statement(name))
+    got = job(spark, tables_dir)
+    expected = duckdb_rows(tables_dir, sql_specs.statement(name))
     assert_same_rows(got, expected, digits=DIGITS.get(name, 12), ordered_by=ORDERED.get(name))
