@@ -178,3 +178,25 @@ def test_quartiles_share_bucket_for_ties(spark):
     for r in scored:
         by_value.setdefault(r.frequency, set()).add(r.F_score)
     assert all(len(s) == 1 for s in by_value.values())
+
+
+def test_duplicate_edges_can_be_refused(sample):
+    m = rfm.rfm_metrics(sample)
+    with pytest.raises(ValueError):
+        rfm.rfm_quartile_scores(m, duplicate_edges=rfm.RAISE)
+    assert rfm.rfm_quartile_scores(m).count() == 3
+
+
+def test_approximate_monthly_buyers_exact_for_small_months(spark, sf001):
+    from tillsight.operators import activity
+    from tillsight.plans import jobs
+
+    clean = jobs.clean_purchases_of(spark, sf001)
+    exact = {r.month: r.active_customers for r in activity.monthly_active_customers(clean).collect()}
+    approx = {r.month: r.active_customers for r in activity.monthly_active_customers(clean, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for month, n in exact.items():
+        if n <= 1000:
+            assert approx[month] == n
+        else:
+            assert abs(approx[month] - n) <= 0.05 * n

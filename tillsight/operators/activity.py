@@ -13,31 +13,50 @@ def _dated(clean: DataFrame) -> DataFrame:
     return clean.filter(F.col("transaction_date").isNotNull())
 
 
-def monthly_active_customers(clean: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def monthly_active_customers(
+    clean: DataFrame, approximate: bool = False, rsd: float = 0.01, exact_below: int = 1_000
+) -> DataFrame:
     """Distinct buying customers, purchases and exact revenue per calendar month.
 
     The exact distinct count is planned as a two-level aggregate (month,
     customer) then month, so a heavy customer costs one partial row per map
     task.  With ``approximate`` the count is a HyperLogLog++ sketch with
-    relative standard deviation ``rsd``; months with few buyers stay exact
-    because the sketch is exact in its sparse range.
+    relative standard deviation ``rsd`` (fixed memory per month); months whose
+    estimate is near or below ``exact_below`` buyers are then counted exactly,
+    which costs little because those months are small.
     """
+    spark = clean.sparkSession
     month = month_start("transaction_date").alias("month")
+    dated = _dated(clean).withColumn("month", month_start("transaction_date"))
     distinct = (
         F.approx_count_distinct("customer_id", rsd)
         if approximate
         else F.count_distinct("customer_id")
     )
-    return (
-        _dated(clean)
-        .groupBy(month)
-        .agg(
-            distinct.cast("long").alias("active_customers"),
-            F.count(F.lit(1)).alias("purchases"),
-            F.coalesce(F.sum(to_cents("amount")), F.lit(0).cast("decimal(30,2)"))
-            .cast("double")
-            .alias("revenue"),
-        )
+    out = dated.groupBy("month").agg(
+        distinct.cast("long").alias("active_customers"),
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum(to_cents("amount")), F.lit(0).cast("decimal(30,2)"))
+        .cast("double")
+        .alias("revenue"),
+    )
+    if not approximate:
+        return out
+    # Months are bounded by the calendar, so their estimates fit on the driver.
+    margin = int(exact_below * (1 + 10 * rsd)) + 10
+    small = [r["month"] for r in out.filter(F.col("active_customers") <= margin).select("month").collect()]
+    if not small:
+        return out
+    exact = (
+        dated.filter(F.col("month").isin(*small))
+        .groupBy("month")
+        .agg(F.count_distinct("customer_id").alias("_exact"))
+    )
+    return out.join(F.broadcast(exact), on="month", how="left").select(
+        "month",
+        F.coalesce(F.col("_exact"), F.col("active_customers")).cast("long").alias("active_customers"),
+        "purchases",
+        "revenue",
     )
 
 

@@ -16,6 +16,20 @@ from tillsight.operators.quantiles import exact_quantiles
 
 CLV_TIERS = ("Low Value", "Medium Value", "High Value", "Top Value")
 
+# Decimal type for exact sums of doubles: 20 integer and 18 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(c: str):
+    """Sum of a double column as exact decimals, so the result does not depend on
+    how partitions are combined; returned as a double."""
+    return F.sum(F.col(c).cast(EXACT_SUM_TYPE)).cast("double")
+
+
+def exact_avg(c: str):
+    """Mean of the non-null values of a double column from an exact decimal sum."""
+    return (F.sum(F.col(c).cast(EXACT_SUM_TYPE)).cast("double") / F.count(c).cast("double"))
+
 
 def segment_counts(segmented: DataFrame) -> DataFrame:
     """Customers per segment, largest first, then by name."""
@@ -108,12 +122,12 @@ def clv_tier_summary(tiered: DataFrame) -> DataFrame:
         .groupBy("clv_segment")
         .agg(
             F.count(F.lit(1)).alias("clv_count"),
-            F.avg("clv").alias("clv_mean"),
+            exact_avg("clv").alias("clv_mean"),
             F.min("clv").alias("clv_min"),
             F.max("clv").alias("clv_max"),
-            F.sum("clv").alias("clv_sum"),
+            exact_sum("clv").alias("clv_sum"),
             F.avg("frequency").alias("frequency_mean"),
-            F.avg("monetary_avg").alias("monetary_avg_mean"),
+            exact_avg("monetary_avg").alias("monetary_avg_mean"),
         )
     )
     labels = spark.createDataFrame([(t, i) for i, t in enumerate(CLV_TIERS)], "clv_segment string, _o int")
@@ -140,8 +154,8 @@ def clv_overview(scored: DataFrame) -> DataFrame:
     median = res[()]["q"][0] if res else None
     stats = scored.agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg("clv").alias("clv_mean"),
-        F.sum("clv").alias("clv_total"),
+        exact_avg("clv").alias("clv_mean"),
+        exact_sum("clv").alias("clv_total"),
     )
     med = spark.createDataFrame([(median,)], "clv_median double")
     return stats.crossJoin(med).select("customers", "clv_mean", "clv_median", "clv_total")
@@ -151,10 +165,10 @@ def segment_performance(scored: DataFrame) -> DataFrame:
     """Per segment: CLV count, mean and sum, mean frequency and mean spend, two decimals."""
     return scored.groupBy("Customer_Segment").agg(
         F.count("clv").alias("clv_count"),
-        round_half_even_2(F.avg("clv")).alias("clv_mean"),
-        round_half_even_2(F.sum("clv")).alias("clv_sum"),
+        round_half_even_2(exact_avg("clv")).alias("clv_mean"),
+        round_half_even_2(exact_sum("clv")).alias("clv_sum"),
         round_half_even_2(F.avg("frequency")).alias("frequency_mean"),
-        round_half_even_2(F.avg("monetary_avg")).alias("monetary_avg_mean"),
+        round_half_even_2(exact_avg("monetary_avg")).alias("monetary_avg_mean"),
     )
 
 
@@ -233,7 +247,7 @@ def clv_by_cohort(scored: DataFrame, clean: DataFrame) -> DataFrame:
         .groupBy("cohort")
         .agg(
             F.count(F.lit(1)).alias("customers"),
-            F.avg("clv").alias("clv_mean"),
-            F.sum("clv").alias("clv_total"),
+            exact_avg("clv").alias("clv_mean"),
+            exact_sum("clv").alias("clv_total"),
         )
     )

@@ -173,16 +173,32 @@ def scores_from_edges(rfm: DataFrame, edges: dict) -> DataFrame:
     )
 
 
+KEEP = "keep"
+RAISE = "raise"
+
+
 def rfm_quartile_scores(
-    rfm: DataFrame, approximate: bool = False, rank_error: float = 0.001
+    rfm: DataFrame,
+    approximate: bool = False,
+    rank_error: float = 0.001,
+    duplicate_edges: str = KEEP,
 ) -> DataFrame:
     """Score customers 1-4 by quartile: R reversed on recency, F on frequency, M on mean spend.
 
     bucket = 1 + [v > q1] + [v > q2] + [v > q3] over linearly interpolated
-    quartiles of the non-null values; equal values always share a score and
-    equal edges are allowed.  A null value gives a null score.
+    quartiles of the non-null values; equal values always share a score.  A
+    null value gives a null score.  With ``duplicate_edges="keep"`` (default)
+    equal edges are allowed; ``"raise"`` refuses them, as quantile binning
+    with unique-edge checks does.
     """
-    return scores_from_edges(rfm, rfm_edges(rfm, approximate, rank_error))
+    edges = rfm_edges(rfm, approximate, rank_error)
+    if duplicate_edges == RAISE:
+        for metric, e in edges.items():
+            if e is not None and len(set(e)) < len(e):
+                raise ValueError(f"quartile edges of {metric} are not unique: {e}")
+    elif duplicate_edges != KEEP:
+        raise ValueError(f"unknown duplicate_edges mode {duplicate_edges!r}")
+    return scores_from_edges(rfm, edges)
 
 
 def _fixed_band(c: str, breaks, reverse: bool) -> Column:
