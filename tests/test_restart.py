@@ -106,10 +106,11 @@ def test_stream_restart_picks_up_new_files_only(spark, tables):
     landing = os.path.join(out, "landing")
     early = purchases.filter(F.col("ingested_at") < D(2024, 1, 3))
     late = purchases.filter(F.col("ingested_at") >= D(2024, 1, 3))
-    early.write.parquet(os.path.join(landing, "arrivals-000000"))
+    # Each drop lands as one file, in arrival order.
+    early.coalesce(1).write.parquet(os.path.join(landing, "arrivals-000000"))
     q, store = streams.rfm_state(spark, arrivals.read_arrivals(spark, os.path.join(landing, "arrivals-*")), customers, out)
     q.awaitTermination()
-    late.write.parquet(os.path.join(landing, "arrivals-000001"))
+    late.coalesce(1).write.parquet(os.path.join(landing, "arrivals-000001"))
     q, store = streams.rfm_state(spark, arrivals.read_arrivals(spark, os.path.join(landing, "arrivals-*")), customers, out)
     q.awaitTermination()
     assert _rows(streams.rfm_state_view(store)) == _rows(_expected(purchases, customers))

@@ -13,6 +13,10 @@ table beside it, and keeps its result in a ``KeyedStore``:
 Exact repeats of a row share its ``ingested_at`` (they are replays of the
 same arrival), so ``dropDuplicatesWithinWatermark`` on the arrival time
 removes them with duplicate state that is bounded by the watermark delay.
+The landing stream is delivered in arrival order; files may be out of order
+by up to ``DEDUP_DELAY`` (parallel writers of one day's drop).  A row whose
+arrival time is older than that behind the newest arrival already seen is
+treated by Spark as already delivered.
 
 All results stay correct with late rows: the stores hold additive totals
 (or sets) that late rows update, and views derived from them (the cohort of
@@ -33,7 +37,7 @@ from tillsight.operators import cleaning, cohorts
 from tillsight.plans import incremental
 from tillsight.plans.store import KeyedStore
 
-DEDUP_DELAY = "1 hour"
+DEDUP_DELAY = "1 day"
 
 
 def _token(batch_id: int) -> str:
