@@ -76,7 +76,7 @@ def test_half_written_version_is_ignored(spark, tables):
     path = tempfile.mkdtemp(prefix="store-")
     store = incremental.summary_store(spark, path)
     incremental.merge_day(store, purchases, customers, dt.date(2024, 1, 1))
-    # A stop after writing the next version's data but before its tokens.
+    # A stop after writing the next version's data but before its token file.
     spark.createDataFrame([(1, None, None, 99, None, 0)], incremental.SUMMARY_SCHEMA).write.parquet(
         os.path.join(path, "v=1", "data")
     )

@@ -1,10 +1,11 @@
 """A versioned, keyed table with exactly-once merges, on plain Parquet folders.
 
-Layout: ``<path>/v=<n>/data`` (the table) and ``<path>/v=<n>/tokens`` (the
+Layout: ``<path>/v=<n>/data`` (the table) and ``<path>/v=<n>/TOKENS`` (the
 identifiers of the batches already merged, e.g. ``day=2024-03-01`` or
-``batch=17``).  A version counts only once both parts are complete (Spark's
-``_SUCCESS`` marker), so a merge stopped half-way leaves a version that is
-ignored, and the next merge starts again from the last complete one.
+``batch=17``, one per line).  The token file is written last, under a
+temporary name and then renamed, so a version counts only once both parts
+are complete; a merge stopped half-way leaves a version that is ignored, and
+the next merge starts again from the last complete one.
 Merging a batch whose token is already recorded changes nothing; together
 this gives exactly-once upserts without a transactional table format.
 
@@ -58,11 +59,39 @@ class KeyedStore:
         for v in reversed(self.versions()):
             base = os.path.join(self.path, f"v={v}")
             if self._exists(os.path.join(base, "data", "_SUCCESS")) and self._exists(
-                os.path.join(base, "tokens", "_SUCCESS")
+                os.path.join(base, "TOKENS")
             ):
                 return v
         return None
 
+    def _read_tokens(self, path: str) -> set[str]:
+        fs, p = self._fs(path)
+        stream = fs.open(p)
+        try:
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            tokens = set()
+            line = reader.readLine()
+            while line is not None:
+                if line:
+                    tokens.add(line)
+                line = reader.readLine()
+            return tokens
+        finally:
+            stream.close()
+
+    def _write_tokens(self, path: str, tokens: set[str]) -> None:
+        fs, final = self._fs(path)
+        jvm = self.spark.sparkContext._jvm
+        tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+        out = fs.create(tmp, True)
+        try:
+            out.write(bytearray("\n".join(sorted(tokens)) + "\n", "utf-8"))
+        finally:
+            out.close()
+        if not fs.rename(tmp, final):
+            raise OSError(f"could not commit {path}")
+
     def read(self) -> tuple[int | None, DataFrame, set[str]]:
         """``(version, table, merged_tokens)`` of the newest complete version."""
         v = self.latest()
@@ -70,8 +99,7 @@ class KeyedStore:
             return None, self.spark.createDataFrame([], self.schema), set()
         base = os.path.join(self.path, f"v={v}")
         table = self.spark.read.parquet(os.path.join(base, "data"))
-        tokens = {r["token"] for r in self.spark.read.parquet(os.path.join(base, "tokens")).collect()}
-        return v, table, tokens
+        return v, table, self._read_tokens(os.path.join(base, "TOKENS"))
 
     def table(self) -> DataFrame:
         return self.read()[1]
@@ -94,8 +122,6 @@ class KeyedStore:
         nxt = 0 if version is None else version + 1
         base = os.path.join(self.path, f"v={nxt}")
         new_table.write.mode("overwrite").parquet(os.path.join(base, "data"))
-        self.spark.createDataFrame([(t,) for t in sorted(merged | set(todo))], "token string").coalesce(
-            1
-        ).write.mode("overwrite").parquet(os.path.join(base, "tokens"))
+        self._write_tokens(os.path.join(base, "TOKENS"), merged | set(todo))
         log.info("store %s: merged %d batches into version %d", self.path, len(todo), nxt)
         return nxt

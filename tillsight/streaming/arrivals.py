@@ -33,27 +33,42 @@ def replay_landing(
 ) -> str:
     """Write ``purchases`` under ``landing`` as arrival-ordered period folders.
 
-    Returns the glob that a file stream reads.  A folder already completed by
-    an earlier replay (``_REPLAYED`` marker) is reused as it is.
+    One Spark job writes every period; the period folders are then renamed
+    ``arrivals-000000, arrivals-000001, ...`` in arrival order and their
+    files' modification times set in that order, which is the order a file
+    stream reads them.  Returns the glob that a file stream reads.  A folder
+    already completed by an earlier replay (``_REPLAYED`` marker) is reused
+    as it is.
     """
     spark = purchases.sparkSession
     glob = os.path.join(landing, "arrivals-*")
-    marker = os.path.join(landing, "_REPLAYED")
     jvm = spark.sparkContext._jvm
-    mpath = jvm.org.apache.hadoop.fs.Path(marker)
-    fs = mpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    mpath = jvm.org.apache.hadoop.fs.Path(os.path.join(landing, "_REPLAYED"))
+    fs = mpath.getFileSystem(conf)
     if fs.exists(mpath):
         return glob
-    keyed = purchases.withColumn("_period", _period(F.col("ingested_at"), period))
-    periods = sorted(r["_period"] for r in keyed.select("_period").distinct().collect())
-    for i, p in enumerate(periods):
-        (
-            keyed.filter(F.col("_period") == F.lit(p))
-            .drop("_period")
-            .repartition(files_per_period)
-            .write.mode("overwrite")
-            .parquet(os.path.join(landing, f"arrivals-{i:06d}"))
-        )
+    staging = os.path.join(landing, "_staging")
+    keyed = purchases.withColumn("_period", _period(F.col("ingested_at"), period).cast("string"))
+    # Periods spread over the tasks; each period is split into at most
+    # files_per_period files by a hash of the row.
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in purchases.columns]), F.lit(files_per_period))
+    (
+        keyed.repartition("_period", salt)
+        .write.mode("overwrite")
+        .partitionBy("_period")
+        .parquet(staging)
+    )
+    folders = sorted(
+        (status.getPath() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if status.isDirectory()),
+        key=lambda p: p.getName(),
+    )
+    base_time = 1_000_000_000_000  # milliseconds; only the order matters
+    for i, folder in enumerate(folders):
+        target = jvm.org.apache.hadoop.fs.Path(os.path.join(landing, f"arrivals-{i:06d}"))
+        fs.rename(folder, target)
+        for status in fs.listStatus(target):
+            fs.setTimes(status.getPath(), base_time + 1000 * i, -1)
     fs.create(mpath).close()
     return glob
 
