@@ -42,7 +42,7 @@ def monthly_active_customers(
     )
     if not approximate:
         return out
-    # Months are bounded by the calendar, so their estimates fit on the driver.
+    # Months are bounded by the calendar, so their estimates fit on the Spark driver.
     margin = int(exact_below * (1 + 10 * rsd)) + 10
     small = [r["month"] for r in out.filter(F.col("active_customers") <= margin).select("month").collect()]
     if not small:

@@ -6,7 +6,7 @@ fixed seed) finds the clusters; a few Lloyd passes written as DataFrame
 aggregates then make sure that every customer sits at its nearest centroid
 (ties to the lower cluster number) and every centroid is the mean of its
 members.  Each pass is one grouped aggregate with four groups; the centroids
-(k x 3 numbers) are the only values that reach the driver.
+(k x 3 numbers) are the only values that reach the Spark driver.
 """
 
 from __future__ import annotations
