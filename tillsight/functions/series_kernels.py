@@ -126,3 +126,39 @@ def discounted_purchases_col(
         return F.when(~F.isnan(out), out)
 
     return apply
+
+
+def horizon_and_discounted_col(
+    horizon_days: float,
+    months: int,
+    discount_rate: float,
+    days_per_month: float,
+    r: float,
+    alpha: float,
+    a: float,
+    b: float,
+):
+    """A column function (x, tx, T) -> struct(predicted, discounted): E(horizon_days) and
+    sum_i (E(30 i) - E(30 (i-1))) / (1+d)^i from one pass over each Arrow batch."""
+
+    @pandas_udf("predicted double, discounted double")
+    def _both(x: pd.Series, tx: pd.Series, T: pd.Series) -> pd.DataFrame:
+        ok, xv, txv, tv = _clean_inputs(x, tx, T)
+        pred = np.full(len(xv), np.nan)
+        disc = np.full(len(xv), np.nan)
+        if ok.any():
+            xs, txs, ts = xv[ok], txv[ok], tv[ok]
+            pred[ok] = expected_purchases_np(float(horizon_days), xs, txs, ts, r, alpha, a, b)
+            prev = np.zeros(len(xs))
+            acc = np.zeros(len(xs))
+            for i in range(1, months + 1):
+                cur = expected_purchases_np(i * days_per_month, xs, txs, ts, r, alpha, a, b)
+                acc += (cur - prev) / (1.0 + discount_rate) ** i
+                prev = cur
+            disc[ok] = acc
+        return pd.DataFrame({"predicted": pred, "discounted": disc})
+
+    def apply(x: Column, tx: Column, T: Column) -> Column:
+        return _both(x.cast("double"), tx.cast("double"), T.cast("double"))
+
+    return apply

@@ -390,9 +390,11 @@ def probability_alive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scored customers
 
 
-def scored_of(spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID) -> DataFrame:
+def scored_of(
+    spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID, tiers: str = "exact"
+) -> DataFrame:
     bg, gg = _stored(spark, tables_dir, fit_id)
-    return score_segmented(segments_of(spark, tables_dir), bg, gg).persist(
+    return score_segmented(segments_of(spark, tables_dir), bg, gg, tiers=tiers).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 
@@ -409,8 +411,7 @@ def clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CLV tiers from sketch quartile edges (rank error 0.001 n)."""
-    scored = scored_of(spark, tables_dir).drop("clv_segment")
-    return reports.clv_tiers(scored, approximate=True).select("customer_id", "clv", "clv_segment")
+    return scored_of(spark, tables_dir, tiers="approx").select("customer_id", "clv", "clv_segment")
 
 
 def clv_tier_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

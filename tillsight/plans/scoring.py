@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions import series_kernels
 from tillsight.operators import reports, valuation
 from tillsight.operators.valuation import BgNbdParams, GammaGammaParams
 from tillsight.schemas import RESULT_COLUMNS, SEGMENT_COLUMNS
@@ -19,17 +20,27 @@ def score_segmented(
     months: int = 12,
     discount_rate: float = 0.01,
     inputs: str = valuation.PAPER,
+    tiers: str = "exact",
 ) -> DataFrame:
     """The 14-column results: segmented rows plus predicted purchases, CLV and CLV tier.
 
     Model columns are null for customers failing their model's input checks.
-    The CLV tier needs quartile edges of this table's CLV, so the scored rows
-    are cached at customer grain for the edge passes and the final projection.
+    Both expectations come from one pass of the series kernel per Arrow
+    batch.  The CLV tier needs quartile edges of this table's CLV, so the
+    scored rows are cached at customer grain for the edge passes and the
+    final projection; ``tiers="approx"`` uses sketch edges instead.
     """
     with_inputs = valuation.with_model_inputs(segmented, inputs)
+    kernel = series_kernels.horizon_and_discounted_col(
+        horizon_days, months, discount_rate, float(valuation.DAYS_PER_MONTH), bg.r, bg.alpha, bg.a, bg.b
+    )
+    both = kernel(F.col("x"), F.col("tx"), F.col("T"))
+    eov = valuation.expected_order_value_col(gg)
+    predicted = F.when(F.col("bgnbd_ok") & ~F.isnan(both["predicted"]), both["predicted"])
+    discounted = F.when(~F.isnan(both["discounted"]), both["discounted"])
     scored = with_inputs.select(
         *SEGMENT_COLUMNS,
-        valuation.predicted_transactions_col(bg, horizon_days).alias("predicted_transactions"),
-        valuation.discounted_clv_col(bg, gg, months, discount_rate).alias("clv"),
+        predicted.alias("predicted_transactions"),
+        F.when(F.col("bgnbd_ok") & eov.isNotNull(), eov * discounted).alias("clv"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
-    return reports.clv_tiers(scored).select(*RESULT_COLUMNS)
+    return reports.clv_tiers(scored, approximate=(tiers == "approx")).select(*RESULT_COLUMNS)
