@@ -123,3 +123,26 @@ def test_replay_keeps_every_row(spark, tables):
     back = spark.read.parquet(glob)
     assert back.count() == purchases.count()
     assert back.exceptAll(purchases).count() == 0
+
+
+def test_late_window_revenue_drops_only_rows_behind_the_watermark(spark, tmp_path):
+    # Made-up arrivals: three days in order, then a row for the first day that
+    # arrives 40 days later, after its window has closed.
+    rows = [
+        (1, D(2024, 1, 1, 10), 10.0, "Food", D(2024, 1, 1, 11)),
+        (2, D(2024, 1, 2, 10), 20.0, "Home", D(2024, 1, 2, 11)),
+        (1, D(2024, 1, 20, 10), 5.0, "Food", D(2024, 1, 20, 11)),
+        (3, D(2024, 1, 1, 12), 99.0, "Food", D(2024, 2, 10, 11)),
+    ]
+    schema = "customer_id long, transaction_date timestamp_ntz, amount double, category string, ingested_at timestamp_ntz"
+    landing = str(tmp_path / "landing")
+    for i, row in enumerate(rows):
+        spark.createDataFrame([row], schema).coalesce(1).write.parquet(f"{landing}/arrivals-{i:06d}")
+    q, store = streams.late_window_revenue(spark, arrivals.read_arrivals(spark, f"{landing}/arrivals-*"), str(tmp_path / "out"))
+    q.awaitTermination()
+    got = {r.day: (r.purchases, r.revenue) for r in streams.late_window_view(store).collect()}
+    assert got == {
+        dt.date(2024, 1, 1): (1, 10.0),
+        dt.date(2024, 1, 2): (1, 20.0),
+        dt.date(2024, 1, 20): (1, 5.0),
+    }

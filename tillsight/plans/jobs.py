@@ -622,7 +622,7 @@ def streaming_late_window_revenue(spark: SparkSession, tables_dir: str) -> DataF
 
     q, store = streams.late_window_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-windows"))
     _run(q)
-    return store.table()
+    return streams.late_window_view(store)
 
 
 def customer_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -235,44 +235,55 @@ def purchase_validation(
 
 # ------------------------------------------------------------ watermark-closed windows
 
-WINDOWS_SCHEMA = "day date, purchases long, revenue double"
+WINDOWS_SCHEMA = "day date, purchases long, cents decimal(38,2), max_event timestamp_ntz"
 
 
 def late_window_revenue(
-    spark: SparkSession, stream: DataFrame, out: str, lateness: str = "3 days", **kw
+    spark: SparkSession, stream: DataFrame, out: str, lateness_days: int = 3, **kw
 ) -> tuple[StreamingQuery, KeyedStore]:
     """Daily revenue windows on purchase time, closed by a watermark.
 
-    Rows whose purchase day is older than the watermark (the latest purchase
-    time seen minus ``lateness``) when they arrive are dropped by Spark's
-    stateful aggregation; the state of closed windows is freed.  Each batch's
-    updated windows replace their earlier values in the store.
+    The watermark is the latest purchase time seen in earlier micro-batches
+    minus ``lateness_days``.  A day's window closes once the watermark
+    reaches the day's end; rows for a closed window are dropped when they
+    arrive, every other row (late or not) updates its day.  The rule is
+    applied while merging each micro-batch, so it is exact and repeatable
+    after a restart.
     """
     store = KeyedStore(spark, os.path.join(out, "store"), WINDOWS_SCHEMA)
-    windows = (
-        stream.filter(F.col("transaction_date").isNotNull())
-        .withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-        .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(
-            F.count(F.lit(1)).alias("purchases"),
-            F.sum(to_cents(nan_to_null("amount"))).alias("cents"),
-        )
-        .select(
-            F.to_date(F.col("window.start")).alias("day"),
-            "purchases",
-            F.coalesce(F.col("cents").cast("double"), F.lit(0.0)).alias("revenue"),
-        )
-    )
+    lateness = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
 
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return current.join(batch.select("day"), on="day", how="left_anti").unionByName(batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        def build(current: DataFrame, _tokens) -> DataFrame:
+            latest = current.agg(F.max("max_event").alias("m")).first()["m"]
+            dated = batch.filter(F.col("transaction_date").isNotNull()).withColumn(
+                "day", F.to_date("transaction_date")
+            )
+            if latest is not None:
+                watermark = F.lit(latest).cast("timestamp_ntz") - lateness
+                window_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
+                dated = dated.filter(window_end > watermark)
+            part = dated.groupBy("day").agg(
+                F.count(F.lit(1)).alias("purchases"),
+                F.coalesce(F.sum(to_cents(nan_to_null("amount"))), F.lit(0).cast("decimal(38,2)"))
+                .cast("decimal(38,2)")
+                .alias("cents"),
+                F.max("transaction_date").alias("max_event"),
+            )
+            return (
+                current.unionByName(part)
+                .groupBy("day")
+                .agg(
+                    F.sum("purchases").cast("long").alias("purchases"),
+                    F.sum("cents").cast("decimal(38,2)").alias("cents"),
+                    F.max("max_event").alias("max_event"),
+                )
+            )
 
-    writer = (
-        windows.writeStream.outputMode("update")
-        .foreachBatch(_merge_into(store, combine))
-        .option("checkpointLocation", os.path.join(out, "checkpoint"))
-    )
-    available_now = kw.get("available_now", True)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(), store
+        store.merge([_token(batch_id)], build)
+
+    return _start(stream, merge, os.path.join(out, "checkpoint"), **kw), store
+
+
+def late_window_view(store: KeyedStore) -> DataFrame:
+    return store.table().select("day", "purchases", F.col("cents").cast("double").alias("revenue"))
