@@ -26,3 +26,15 @@ def test_job_matches_sql(spark, data_root, folder, name):
     got = job(spark, tables_dir)
     expected = duckdb_rows(tables_dir, sql_specs.statement(name))
     assert_same_rows(got, expected, digits=DIGITS.get(name, 12), ordered_by=ORDERED.get(name))
+
+
+@pytest.mark.parametrize("name", ["rfm_metrics", "interpurchase_gaps", "late_arrivals_report", "segment_migration"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, name):
+    tables_dir = os.path.join(data_root, "sf0.01")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = getattr(jobs, name)(spark, tables_dir)
+        assert_same_rows(got, duckdb_rows(tables_dir, sql_specs.statement(name)))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -18,9 +18,33 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def wall_micros(ts) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a wall-clock (TIMESTAMP_NTZ) value.
+
+    Built from the date and the time of day, so no session time zone (and no
+    daylight-saving gap) takes part.
+    """
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = days * F.lit(86_400) + F.hour(ts).cast("long") * F.lit(3600) + F.minute(ts).cast("long") * F.lit(60)
+    frac = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("long")
+    return seconds * F.lit(1_000_000) + frac
+
+
 def elapsed_micros(start, end) -> Column:
     """Microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    return wall_micros(end) - wall_micros(start)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a datetime, a date or ISO text, without time-zone conversion."""
+    if isinstance(value, str):
+        text = value
+    elif hasattr(value, "hour"):
+        text = value.isoformat(sep=" ")
+    else:
+        text = f"{value.isoformat()} 00:00:00"
+    return F.to_timestamp_ntz(F.lit(text))
 
 
 def floor_div(numerator: Column, divisor: int) -> Column:

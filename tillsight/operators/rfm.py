@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import decimal_to_double, exact_mean, to_cents
-from tillsight.functions.timecols import add_one_day, elapsed_days
+from tillsight.functions.timecols import add_one_day, elapsed_days, ntz_literal
 from tillsight.operators.quantiles import approx_quantiles, exact_quantiles, quartile_bucket
 from tillsight.schemas import RFM_COLUMNS
 
@@ -67,9 +67,7 @@ def _as_of_column(as_of) -> Column:
         return as_of
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)
-    if isinstance(as_of, dt.date) and not isinstance(as_of, dt.datetime):
-        as_of = dt.datetime(as_of.year, as_of.month, as_of.day)
-    return F.lit(as_of).cast("timestamp_ntz")
+    return ntz_literal(as_of)
 
 
 def with_as_of(totals: DataFrame, as_of=None) -> DataFrame:

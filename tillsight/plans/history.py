@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import decimal_to_double, exact_mean, to_cents
-from tillsight.functions.timecols import elapsed_days, month_start
+from tillsight.functions.timecols import elapsed_days, month_start, ntz_literal
 from tillsight.operators import rfm
 from tillsight.operators.quantiles import exact_quantiles, quartile_bucket
 
@@ -39,7 +39,7 @@ def _ts(value) -> dt.datetime:
 def segments_as_of(clean: DataFrame, as_of) -> DataFrame:
     """rfm_segments recomputed from the clean purchases dated before ``as_of``."""
     as_of = _ts(as_of)
-    before = clean.filter(F.col("transaction_date") < F.lit(as_of).cast("timestamp_ntz"))
+    before = clean.filter(F.col("transaction_date") < ntz_literal(as_of))
     metrics = rfm.rfm_metrics(before, as_of).persist(StorageLevel.MEMORY_AND_DISK)
     return rfm.segment_customers(metrics)
 

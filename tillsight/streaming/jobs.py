@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.functions.money import nan_to_null, to_cents
-from tillsight.functions.timecols import month_start
+from tillsight.functions.timecols import month_start, ntz_literal
 from tillsight.operators import cleaning, cohorts
 from tillsight.plans import incremental
 from tillsight.plans.store import KeyedStore
@@ -260,7 +260,7 @@ def late_window_revenue(
                 "day", F.to_date("transaction_date")
             )
             if latest is not None:
-                watermark = F.lit(latest).cast("timestamp_ntz") - lateness
+                watermark = ntz_literal(latest) - lateness
                 window_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
                 dated = dated.filter(window_end > watermark)
             part = dated.groupBy("day").agg(
