@@ -35,12 +35,22 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def known_customer_rows(rows: DataFrame, customers: DataFrame) -> DataFrame:
+ADAPTIVE = "adaptive"
+SALTED = "salted"
+
+
+def known_customer_rows(rows: DataFrame, customers: DataFrame, hot_keys: str = ADAPTIVE) -> DataFrame:
     """Rows whose ``customer_id`` equals some ``customers.customer_id``.
 
     Null ids never match.  A repeated id in ``customers`` does not multiply
-    rows, and repeated rows stay repeated.
+    rows, and repeated rows stay repeated.  ``hot_keys="salted"`` spreads
+    heavy customer ids over several join tasks explicitly (see
+    ``operators.skew``); the default leaves that to adaptive execution.
     """
+    if hot_keys == SALTED:
+        from tillsight.operators.skew import salted_semi_join
+
+        return salted_semi_join(rows, customers, "customer_id")
     ids = customers.select("customer_id")
     return rows.join(ids, on="customer_id", how="left_semi").select(*rows.columns)
 
@@ -70,9 +80,9 @@ def order_by_time(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.col("transaction_date").asc_nulls_last(), *tie_breakers)
 
 
-def clean_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+def clean_purchases(purchases: DataFrame, customers: DataFrame, hot_keys: str = ADAPTIVE) -> DataFrame:
     """NaN amounts as null, exact repeats kept once, unknown customers dropped."""
-    return known_customer_rows(dedup_rows(with_nan_amounts_as_null(purchases)), customers)
+    return known_customer_rows(dedup_rows(with_nan_amounts_as_null(purchases)), customers, hot_keys)
 
 
 def preprocess(purchases: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:

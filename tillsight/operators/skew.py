@@ -1,0 +1,52 @@
+"""Joins that split hot keys explicitly.
+
+Adaptive execution already splits a skewed sort-merge join partition at run
+time.  ``salted_semi_join`` does the same thing without relying on run-time
+statistics, for clusters where adaptive skew handling is off or its
+thresholds do not fire:
+
+1. one grouped count finds the keys holding more than ``hot_share`` of the
+   rows -- at most ``1 / hot_share`` keys, so the list is small by
+   construction and is broadcast;
+2. rows of a hot key get a salt from a hash of the whole row, spreading them
+   over ``salts`` join tasks; other rows get salt 0;
+3. the key table repeats each hot key once per salt (only the hot keys are
+   repeated), and the join runs on (key, salt).
+
+The result is exactly the plain semi-join: every row keeps its own key and
+meets its key's copy for its salt.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(rows: DataFrame, key: str, hot_share: float = 0.001) -> list:
+    """Keys holding more than ``hot_share`` of all rows (map-side counted)."""
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    threshold = max(1, int(total * hot_share))
+    limit = int(1 / hot_share) + 1
+    return [r[key] for r in counts.filter(F.col("_n") > threshold).limit(limit).collect()]
+
+
+def salted_semi_join(
+    rows: DataFrame, keys: DataFrame, key: str, salts: int = 32, hot_share: float = 0.001
+) -> DataFrame:
+    """Rows whose ``key`` occurs in ``keys``, with hot keys spread over ``salts`` tasks."""
+    hot = [k for k in hot_keys(rows, key, hot_share) if k is not None]
+    if not hot:
+        return rows.join(keys.select(key), on=key, how="left_semi").select(*rows.columns)
+    is_hot = F.col(key).isin(*hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))).otherwise(
+        F.lit(0)
+    )
+    salted_rows = rows.withColumn("_salt", salt.cast("int"))
+    ids = keys.select(key).filter(F.col(key).isNotNull()).distinct()
+    salted_ids = ids.withColumn(
+        "_salt",
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    )
+    return salted_rows.join(salted_ids, on=[key, "_salt"], how="left_semi").select(*rows.columns)
