@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import decimal_to_double, exact_mean
+from tillsight.functions.timecols import ntz_literal
 from tillsight.operators import cleaning, rfm
 from tillsight.plans.store import KeyedStore
 
@@ -66,6 +67,27 @@ def _day_token(day: dt.date) -> str:
     return f"day={day.isoformat()}"
 
 
+def arrivals_on(purchases: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Rows that arrived on ``days``, as ``ingested_at`` ranges.
+
+    Consecutive days collapse into one half-open range, and range predicates
+    on the raw column reach the Parquet scan, so a daily run reads only the
+    row groups of its days (the landing table is kept in arrival order).
+    """
+    days = sorted(set(days))
+    ranges = []
+    for day in days:
+        if ranges and ranges[-1][1] == day:
+            ranges[-1][1] = day + dt.timedelta(days=1)
+        else:
+            ranges.append([day, day + dt.timedelta(days=1)])
+    cond = None
+    for start, end in ranges:
+        term = (F.col("ingested_at") >= ntz_literal(start)) & (F.col("ingested_at") < ntz_literal(end))
+        cond = term if cond is None else cond | term
+    return purchases.filter(cond)
+
+
 def merge_days(
     store: KeyedStore, purchases: DataFrame, customers: DataFrame, days: list[dt.date]
 ) -> int | None:
@@ -73,7 +95,7 @@ def merge_days(
 
     def build(current: DataFrame, tokens: list[str]) -> DataFrame:
         todo = [dt.date.fromisoformat(t.split("=", 1)[1]) for t in tokens]
-        arrivals = purchases.filter(F.to_date("ingested_at").isin(*todo))
+        arrivals = arrivals_on(purchases, todo)
         return combine_totals(current, partial_totals(cleaning.clean_purchases(arrivals, customers)))
 
     return store.merge([_day_token(d) for d in days], build)
