@@ -251,3 +251,17 @@ def clv_by_cohort(scored: DataFrame, clean: DataFrame) -> DataFrame:
             exact_sum("clv").alias("clv_total"),
         )
     )
+
+
+def segment_outlook(scored: DataFrame) -> DataFrame:
+    """Per RFM segment: customers, mean probability of still buying, and the expected
+    purchases and revenue over the valuation horizon (sums over the segment).
+
+    Means and sums skip customers whose model inputs failed their checks.
+    """
+    return scored.groupBy("Customer_Segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        exact_avg("p_alive").alias("mean_p_alive"),
+        exact_sum("predicted_transactions").alias("expected_purchases"),
+        exact_sum("clv").alias("expected_revenue"),
+    )

@@ -641,3 +641,17 @@ def customer_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_root = os.path.join(checkpoint_root(spark), "tillsight", f"analysis-{key}")
     purchases, customers = load_inputs(spark, tables_dir)
     return customer_analysis(spark, purchases, customers, run_root)["results"]
+
+
+
+def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per RFM segment: mean probability alive, expected purchases (360 days) and CLV (fit 7301)."""
+    bg, _gg = _stored(spark, tables_dir)
+    scored = scored_of(spark, tables_dir)
+    inputs = valuation.with_model_inputs(scored).select(
+        "Customer_Segment",
+        valuation.probability_alive_col(bg).alias("p_alive"),
+        "predicted_transactions",
+        "clv",
+    )
+    return reports.segment_outlook(inputs)
