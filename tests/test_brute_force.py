@@ -180,3 +180,19 @@ def test_segment_outlook_matches_pandas(spark, sf001, scored_pd):
         assert r.mean_p_alive == pytest.approx(g["p_alive"].mean(), rel=1e-9)
         assert r.expected_purchases == pytest.approx(math.fsum(g["predicted_transactions"].dropna()), rel=1e-9)
         assert r.expected_revenue == pytest.approx(math.fsum(g["clv"].dropna()), rel=1e-9)
+
+
+def test_clv_by_acquisition_category_matches_pandas(spark, sf001, scored_pd):
+    clean = jobs.clean_purchases_of(spark, sf001).toPandas()
+    dated = clean.dropna(subset=["transaction_date", "customer_id"]).copy()
+    dated["_null"] = dated["category"].isna()
+    dated = dated.sort_values(["customer_id", "transaction_date", "_null", "category"], na_position="last")
+    first = dated.groupby("customer_id").head(1)[["customer_id", "category"]]
+    merged = scored_pd.merge(first, on="customer_id")
+    got = {r.first_category: r for r in jobs.clv_by_acquisition_category(spark, sf001).collect()}
+    want = merged.groupby(merged["category"].fillna("<null>"))
+    assert len(got) == want.ngroups
+    for cat, g in want:
+        r = got[None if cat == "<null>" else cat]
+        assert r.customers == len(g)
+        assert r.clv_total == pytest.approx(math.fsum(g["clv"].dropna()), rel=1e-9)

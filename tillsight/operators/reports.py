@@ -265,3 +265,33 @@ def segment_outlook(scored: DataFrame) -> DataFrame:
         exact_sum("predicted_transactions").alias("expected_purchases"),
         exact_sum("clv").alias("expected_revenue"),
     )
+
+
+def clv_by_acquisition_category(scored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Customers, mean and total CLV by the category of each customer's first purchase.
+
+    The first purchase is the earliest dated clean row; rows at the same
+    instant are ordered by category text (null last).  ``min_by`` over a
+    per-customer aggregate keeps this map-side combined, so a customer with
+    a third of all rows costs one partial row per task.
+    """
+    first = (
+        clean.filter(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.min_by(
+                F.col("category"),
+                F.struct(F.col("transaction_date"), F.col("category").isNull(), F.col("category")),
+            ).alias("first_category")
+        )
+    )
+    return (
+        scored.select("customer_id", "clv")
+        .join(first, on="customer_id", how="inner")
+        .groupBy("first_category")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            exact_avg("clv").alias("clv_mean"),
+            exact_sum("clv").alias("clv_total"),
+        )
+    )

@@ -655,3 +655,9 @@ def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
         "clv",
     )
     return reports.segment_outlook(inputs)
+
+
+
+def clv_by_acquisition_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers, mean and total CLV (fit 7301) by the category of their first purchase."""
+    return reports.clv_by_acquisition_category(scored_of(spark, tables_dir), clean_purchases_of(spark, tables_dir))
