@@ -9,9 +9,11 @@ continuous column (mean spend, CLV) has hundreds of millions of values.
 1. ``percentile_approx`` with a known rank error ``1/accuracy`` brackets each
    wanted position between two approximate quantiles.  Its buffers are
    sketches of bounded size, merged map-side.
-2. A second aggregate counts the values below each bracket and collects only
-   the values inside it, about ``4 n / accuracy`` of them, then reads the
-   exact order statistics from that sorted slice.
+2. A second aggregate counts, per group, the values below each bracket and
+   the copies of each distinct value inside the brackets (ties collapse into
+   one row, so a value held by a third of the rows costs one row; the rest
+   is bounded by about ``8 n / accuracy`` values per bracket).  The exact
+   order statistics are read from those sorted (value, copies) pairs.
 
 The result is the linearly interpolated quantile at position ``(n - 1) p`` in
 sorted order, computed as ``lo + (hi - lo) * frac`` so that equal neighbours
