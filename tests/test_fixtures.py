@@ -200,3 +200,18 @@ def test_approximate_monthly_buyers_exact_for_small_months(spark, sf001):
             assert approx[month] == n
         else:
             assert abs(approx[month] - n) <= 0.05 * n
+
+
+def test_model_input_modes(sample):
+    from tillsight.operators import valuation
+
+    m = rfm.rfm_metrics(sample, "2024-02-15")
+    paper = _by_id(valuation.model_inputs(m), ["x", "tx", "T", "n", "m", "bgnbd_ok", "gamma_gamma_ok"])
+    assert paper == {
+        1: (1, 14, 45, 2, 150.0, True, True),
+        2: (0, 0, 26, 1, 150.0, True, True),
+        3: (2, 31, 45, 3, 400.0, True, True),
+    }
+    literal = _by_id(valuation.model_inputs(m, valuation.LITERAL), ["x", "tx", "bgnbd_ok"])
+    # Raw columns: x = frequency, tx = recency; customer 2 then has x > 0 and tx <= T.
+    assert literal == {1: (2, 31, True), 2: (1, 26, True), 3: (3, 14, True)}
