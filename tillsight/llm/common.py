@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.functions import broadcast
 
 from tillsight.session import job_folder
 
@@ -40,3 +41,16 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
 def utf8(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a string column; null becomes empty."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
+
+
+# Key tables up to this size are sent whole to every executor; larger ones are joined by shuffle.
+BROADCAST_BYTES = 32 << 20
+
+
+def small_enough(keys: DataFrame, row_bytes: int = 16) -> DataFrame:
+    """Mark a written key table for broadcast if its measured size is under ``BROADCAST_BYTES``.
+
+    Joins with it then leave the other side where it is; beyond the bound Spark
+    shuffles both sides, with the same result.
+    """
+    return broadcast(keys) if keys.count() * row_bytes <= BROADCAST_BYTES else keys

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, packing, quality, sharding, simhash, toxicity, training
+from tillsight.llm import decontamination, lines, packing, quality, repeats, sharding, simhash, toxicity, training
 
 SHARDS = 24
 WINDOW_TOKENS = 1024
@@ -104,3 +104,15 @@ def classify_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (training.fold(TOXICITY_FOLDS) == TOXICITY_HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def remove_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that come, alike or nearly so, earlier in the corpus."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.drop_similar_lines(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without text of 100 bytes or more that comes earlier."""
+    found = repeats.drop_repeated_passages(_table(spark, tables_dir, "documents"), length=100)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
