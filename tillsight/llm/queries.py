@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm import decontamination, lines, packing, quality, repeats, sharding, simhash, toxicity, training
+from tillsight.llm import (
+    decontamination, embeddings, lines, packing, quality, repeats, sharding, simhash, toxicity, training,
+)
 
 SHARDS = 24
 WINDOW_TOKENS = 1024
@@ -116,3 +118,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without text of 100 bytes or more that comes earlier."""
     found = repeats.drop_repeated_passages(_table(spark, tables_dir, "documents"), length=100)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more, and how many links each has."""
+    return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"), similarity=0.9)
