@@ -10,6 +10,7 @@ corpus is one pass over the texts inside Spark's generated code.
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -87,8 +88,6 @@ def fit_rules(texts: DataFrame, trees: int = 20, depth: int = 3, penalty: float
     stats = written(texts.select("label", *[c.alias(n) for n, c in statistics(F.col("text")).items()]), "statistics")
     count, ones = stats.agg(F.count("*"), F.sum("label")).first()
     if not count or ones in (0, count):
-        import math
-
         share = min(max(ones / count, 1e-6), 1 - 1e-6) if count else 0.5
         return RuleEnsemble(math.log(share / (1 - share)), [])
     vectors = stats.coalesce(4).select("label", array_to_vector(F.array(*names)).alias("features")).cache()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
-    decontamination, embeddings, lines, packing, quality, repeats, sharding, simhash, toxicity, training,
+    decontamination, embeddings, lines, packing, personal_data, quality, repeats, sharding, simhash, toxicity, training,
 )
 
 SHARDS = 24
@@ -123,3 +123,15 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more, and how many links each has."""
     return embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"), similarity=0.9)
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card or phone numbers."""
+    found = personal_data.personal_data(_table(spark, tables_dir, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: ~s["added"])
+    number = lambda kind: F.size(F.filter("spans", lambda s: ~s["added"] & (s["kind"] == kind))).cast("long")
+    return found.select(
+        "doc_id", *[number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
