@@ -2,15 +2,40 @@
 
 from __future__ import annotations
 
+import json
 import re
+from array import array
 
-import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
-# Words kept in memory, and the longest of them; about 60 MB for each Python worker.
-REMEMBERED = 1 << 18
+# Words kept in memory, and the longest of them; about 120 MB for each Python worker.
+REMEMBERED = 1 << 19
 LONGEST_REMEMBERED = 64
 _BARE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Words of these characters are split alike by both libraries, whatever their Unicode version.
+_LATIN = re.compile("[!-~À-ɏ]+")
+# How the byte-level pre-tokenizer splits text.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def _byte_symbols() -> dict[str, int]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _word_encoder(path: str) -> tiktoken.Encoding | None:
+    """A faster encoder with the file's vocabulary, if its ids follow the order of its merges."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocabulary, symbols = model["vocab"], _byte_symbols()
+    pairs = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+    if any(vocabulary.get("".join(pair)) != 256 + i for i, pair in enumerate(pairs)):
+        return None
+    ranks = {bytes(symbols[c] for c in t): i for t, i in vocabulary.items() if i < 256 + len(pairs)}
+    return tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 class ChunkTokenizer:
@@ -24,38 +49,40 @@ class ChunkTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.words = _word_encoder(path)
         self.known: dict[str, bytes] = {}  # ids of a word and the space before it
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
         first, *words = text.split(" ")
-        new = {w for w in words if w not in self.known}
-        if first[-1:].isspace() or not all(w and not w[0].isspace() and not w[-1].isspace() for w in new):
-            # Some space stands beside other white space and may belong to it.
-            first, *words = _BARE_SPACE.sub("\0", text).split("\0") if "\0" not in text else [text]
-            new = {w for w in words if w not in self.known}
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            new = {w for w, found in zip(words, ids) if found is None}
+            if first[-1:].isspace() or not all(w and not w[0].isspace() and not w[-1].isspace() for w in new):
+                # Some space stands beside other white space and may belong to it.
+                first, *words = _BARE_SPACE.sub("\0", text).split("\0") if "\0" not in text else [text]
+                new = {w for w in words if w not in self.known}
+            ids = self._learn(words, new)
+        elif first[-1:].isspace():
+            return self._ids(text)
+        return self._ids(first) + b"".join(ids)
+
+    def _learn(self, words: list[str], new: set[str]) -> list[bytes]:
+        """Ids of all ``words``, keeping those of the ``new`` ones."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
             new = set(words)
-        self._learn([w for w in new if not w[-1].isspace()])
-        known = self.known
-        ids = [known[w] if w in known else self._ids(" " + w) for w in words]
+        for word in new:
+            self.known[word] = self._ids(" " + word)
+        ids = [self.known[w] for w in words]
         for word in new:
             if len(word) > LONGEST_REMEMBERED:
-                known.pop(word, None)
-        return self._ids(first) + b"".join(ids)
+                del self.known[word]
+        return ids
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one call and share out the ids by where the words end."""
-        if not words:
-            return
-        encoded = self.tokenizer.encode(" " + " ".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, "<u4").tobytes()
-        ends = np.fromiter((end for _, end in encoded.offsets), np.int64, len(encoded.offsets))
-        word_ends = np.cumsum([1 + len(w) for w in words])
-        cuts = [0, *(4 * np.searchsorted(ends, word_ends, "right")).tolist()]
-        for word, a, b in zip(words, cuts, cuts[1:]):
-            self.known[word] = ids[a:b]
+        if self.words and _LATIN.fullmatch(text, text.startswith(" ")):
+            ids = self.words.encode_ordinary(text)
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
