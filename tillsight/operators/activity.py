@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import to_cents
 from tillsight.functions.timecols import MICROS_PER_DAY, elapsed_micros, month_start
+from tillsight.operators.cleaning import known_customer_rows
+from tillsight.operators.cohorts import customer_months
 
 
 def _dated(clean: DataFrame) -> DataFrame:
@@ -14,31 +16,31 @@ def _dated(clean: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(
-    clean: DataFrame, approximate: bool = False, rsd: float = 0.01, exact_below: int = 1_000
+    clean: DataFrame,
+    approximate: bool = False,
+    rsd: float = 0.01,
+    exact_below: int = 1_000,
+    customers: DataFrame | None = None,
 ) -> DataFrame:
     """Distinct buying customers, purchases and exact revenue per calendar month.
 
-    The exact distinct count is planned as a two-level aggregate (month,
-    customer) then month, so a heavy customer costs one partial row per map
-    task.  With ``approximate`` the count is a HyperLogLog++ sketch with
+    Purchases are grouped by customer and month first, so a heavy customer costs
+    one partial row per month and map task, and unknown customers are dropped
+    from these groups.  With ``approximate`` the count is a HyperLogLog++ sketch with
     relative standard deviation ``rsd`` (fixed memory per month); months whose
     estimate is near or below ``exact_below`` buyers are then counted exactly,
     which costs little because those months are small.
     """
-    spark = clean.sparkSession
-    month = month_start("transaction_date").alias("month")
-    dated = _dated(clean).withColumn("month", month_start("transaction_date"))
+    buyers = customer_months(clean, customers).withColumnRenamed("purchase_month", "month")
     distinct = (
         F.approx_count_distinct("customer_id", rsd)
         if approximate
-        else F.count_distinct("customer_id")
+        else F.count(F.lit(1))
     )
-    out = dated.groupBy("month").agg(
+    out = buyers.groupBy("month").agg(
         distinct.cast("long").alias("active_customers"),
-        F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum(to_cents("amount")), F.lit(0).cast("decimal(30,2)"))
-        .cast("double")
-        .alias("revenue"),
+        F.sum("purchases").cast("long").alias("purchases"),
+        F.sum("cents").cast("double").alias("revenue"),
     )
     if not approximate:
         return out
@@ -48,9 +50,9 @@ def monthly_active_customers(
     if not small:
         return out
     exact = (
-        dated.filter(F.col("month").isin(*small))
+        buyers.filter(F.col("month").isin(*small))
         .groupBy("month")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
+        .agg(F.count(F.lit(1)).alias("_exact"))
     )
     return out.join(F.broadcast(exact), on="month", how="left").select(
         "month",
@@ -88,7 +90,7 @@ def monthly_revenue_by_category(clean: DataFrame) -> DataFrame:
     )
 
 
-def top_spenders_by_month(clean: DataFrame, k: int = 10) -> DataFrame:
+def top_spenders_by_month(clean: DataFrame, k: int = 10, customers: DataFrame | None = None) -> DataFrame:
     """The ``k`` biggest-spending customers of each month, ranked by exact spend then id.
 
     Spend per (month, customer) is a partial aggregate.  The rank filter is a
@@ -104,7 +106,7 @@ def top_spenders_by_month(clean: DataFrame, k: int = 10) -> DataFrame:
     )
     w = Window.partitionBy("month").orderBy(F.desc("_cents"), F.asc("customer_id"))
     return (
-        spend.withColumn("rank", F.row_number().over(w))
+        known_customer_rows(spend, customers).withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= k)
         .select("month", F.col("rank").cast("int").alias("rank"), "customer_id",
                 F.col("_cents").cast("double").alias("spend"))

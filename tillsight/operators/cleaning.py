@@ -6,11 +6,12 @@ customer table.  The customer table may repeat an id; a semi-join never
 multiplies rows, so it is not deduplicated first.
 
 Scale notes.  ``dropDuplicates()`` hashes on every column, so the walk-in
-account (a tenth or more of all rows) spreads over all reducers.  The
-semi-join is left to adaptive execution: it becomes a broadcast join when the
-customer ids are small at run time, and otherwise a sort-merge join whose
-skewed partition (the walk-in id) is split by the skew-join rule.  Nothing
-forces a broadcast of a table that grows with the data.
+account (a tenth or more of all rows) spreads over all reducers.  Where rows are
+returned, the semi-join is left to adaptive execution, which splits the walk-in
+account's partition.  That split is not possible when a grouping by customer
+follows, so the per-customer operators take ``customers`` as an argument: they
+group the distinct purchases first, combining map-side, and look up the few
+remaining rows per customer with ``known_customer_rows``.
 """
 
 from __future__ import annotations
@@ -35,22 +36,14 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-ADAPTIVE = "adaptive"
-SALTED = "salted"
-
-
-def known_customer_rows(rows: DataFrame, customers: DataFrame, hot_keys: str = ADAPTIVE) -> DataFrame:
-    """Rows whose ``customer_id`` equals some ``customers.customer_id``.
+def known_customer_rows(rows: DataFrame, customers: DataFrame | None) -> DataFrame:
+    """Rows whose ``customer_id`` equals some ``customers.customer_id``; all rows without a table.
 
     Null ids never match.  A repeated id in ``customers`` does not multiply
-    rows, and repeated rows stay repeated.  ``hot_keys="salted"`` spreads
-    heavy customer ids over several join tasks explicitly (see
-    ``operators.skew``); the default leaves that to adaptive execution.
+    rows, and repeated rows stay repeated.
     """
-    if hot_keys == SALTED:
-        from tillsight.operators.skew import salted_semi_join
-
-        return salted_semi_join(rows, customers, "customer_id")
+    if customers is None:
+        return rows
     ids = customers.select("customer_id")
     return rows.join(ids, on="customer_id", how="left_semi").select(*rows.columns)
 
@@ -80,9 +73,14 @@ def order_by_time(rows: DataFrame) -> DataFrame:
     return rows.orderBy(F.col("transaction_date").asc_nulls_last(), *tie_breakers)
 
 
-def clean_purchases(purchases: DataFrame, customers: DataFrame, hot_keys: str = ADAPTIVE) -> DataFrame:
+def distinct_purchases(purchases: DataFrame) -> DataFrame:
+    """NaN amounts as null and exact repeats kept once; customers are not looked up yet."""
+    return dedup_rows(with_nan_amounts_as_null(purchases))
+
+
+def clean_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """NaN amounts as null, exact repeats kept once, unknown customers dropped."""
-    return known_customer_rows(dedup_rows(with_nan_amounts_as_null(purchases)), customers, hot_keys)
+    return known_customer_rows(distinct_purchases(purchases), customers)
 
 
 def preprocess(purchases: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:

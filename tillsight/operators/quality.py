@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.timecols import MICROS_PER_DAY, elapsed_days, elapsed_micros
+from tillsight.operators.cleaning import orphan_rows
 from tillsight.schemas import PURCHASE_COLUMNS
 
 LATE_MICROS = MICROS_PER_DAY  # a row is late when it arrives more than 24 hours after the purchase
@@ -21,17 +22,16 @@ def purchase_quality_report(purchases: DataFrame, customers: DataFrame) -> DataF
     """One row of counts: rows, null ids, orphans, null dates, null/zero/negative amounts,
     repeated rows and late rows.
 
-    The membership test is a left join to the distinct customer ids (adaptive
-    execution splits the walk-in account's partition); the repeated-row count
-    is rows minus the distinct rows over all five columns.
+    Customers are looked up once per id, after counting each id's rows, so the
+    walk-in account is one row in that join; the repeated-row count is rows
+    minus the distinct rows over all five columns.
     """
-    ids = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
-    flagged = purchases.join(ids, on="customer_id", how="left")
+    per_id = purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
+    orphans = orphan_rows(per_id, customers).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows"))
     amount = F.col("amount")
-    counts = flagged.agg(
+    counts = purchases.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_known").isNull()).alias("orphan_rows"),
         F.count_if(F.col("transaction_date").isNull()).alias("null_transaction_date"),
         F.count_if(amount.isNull() | F.isnan(amount)).alias("null_amount"),
         F.count_if(amount == 0).alias("zero_amount"),
@@ -39,7 +39,7 @@ def purchase_quality_report(purchases: DataFrame, customers: DataFrame) -> DataF
         F.count_if(_late(purchases)).alias("late_rows"),
     )
     distinct_rows = purchases.dropDuplicates().agg(F.count(F.lit(1)).alias("_distinct"))
-    return counts.crossJoin(distinct_rows).select(
+    return counts.crossJoin(orphans).crossJoin(distinct_rows).select(
         *[
             F.col(c).cast("long").alias(c)
             for c in (
@@ -105,7 +105,10 @@ def customers_without_purchases(purchases: DataFrame, customers: DataFrame) -> D
 
 
 def first_purchase_mismatch(clean: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recorded first purchase against the earliest observed clean purchase, per customer id."""
+    """Recorded first purchase against the earliest observed purchase, per customer id.
+
+    ``clean`` may hold unknown customers; only those in ``customers`` are returned.
+    """
     recorded = customers.groupBy("customer_id").agg(F.min("first_purchase").alias("recorded"))
     observed = (
         clean.filter(F.col("customer_id").isNotNull())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.money import decimal_to_double, exact_mean, to_cents
 from tillsight.functions.timecols import add_one_day, elapsed_days, ntz_literal
+from tillsight.operators.cleaning import known_customer_rows
 from tillsight.operators.quantiles import approx_quantiles, exact_quantiles, quartile_bucket
 from tillsight.schemas import RFM_COLUMNS
 
@@ -36,13 +37,15 @@ SEGMENTS = (BEST, RECENT, LOYAL, BIG_SPENDERS, LOST, AVERAGE)
 BEST_CODES = ("444", "434", "443", "433")
 
 
-def customer_totals(clean: DataFrame) -> DataFrame:
+def customer_totals(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Per customer: first and last purchase time, rows, exact cents total, priced rows.
 
     The building block of every per-customer figure; it is additive, so
-    partial totals from separate batches combine with min / max / sum.
+    partial totals from separate batches combine with min / max / sum.  With
+    ``customers``, ``clean`` may still hold unknown customers: they are dropped
+    after grouping.
     """
-    return (
+    totals = (
         clean.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -55,6 +58,7 @@ def customer_totals(clean: DataFrame) -> DataFrame:
             F.count("amount").alias("priced_rows"),
         )
     )
+    return known_customer_rows(totals, customers)
 
 
 def analysis_date(clean: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def metrics_from_totals(totals: DataFrame, as_of=None) -> DataFrame:
     )
 
 
-def rfm_metrics(clean: DataFrame, as_of=None) -> DataFrame:
+def rfm_metrics(clean: DataFrame, as_of=None, customers: DataFrame | None = None) -> DataFrame:
     """Per customer recency, frequency, spend and age (T) in whole days.
 
     ``recency`` and ``T`` are floor((as_of - latest / earliest purchase) / 24 h);
@@ -105,12 +109,12 @@ def rfm_metrics(clean: DataFrame, as_of=None) -> DataFrame:
     ``monetary_sum`` is the exact sum of amounts in cents (0 when none) and
     ``monetary_avg`` that sum over the priced rows (null when none).
     """
-    return metrics_from_totals(customer_totals(clean), as_of)
+    return metrics_from_totals(customer_totals(clean, customers), as_of)
 
 
-def customer_age(clean: DataFrame, as_of=None) -> DataFrame:
+def customer_age(clean: DataFrame, as_of=None, customers: DataFrame | None = None) -> DataFrame:
     """Per customer the earliest purchase time and T, whole days since it."""
-    t = with_as_of(customer_totals(clean), as_of)
+    t = with_as_of(customer_totals(clean, customers), as_of)
     return t.select(
         "customer_id",
         "first_purchase_at",

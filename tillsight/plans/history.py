@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.money import decimal_to_double, exact_mean, to_cents
 from tillsight.functions.timecols import elapsed_days, month_start, ntz_literal
 from tillsight.operators import rfm
+from tillsight.operators.cleaning import known_customer_rows
 from tillsight.operators.quantiles import exact_quantiles, quartile_bucket
 
 
@@ -36,24 +37,29 @@ def _ts(value) -> dt.datetime:
     return value
 
 
-def segments_as_of(clean: DataFrame, as_of) -> DataFrame:
+def segments_as_of(clean: DataFrame, as_of, customers: DataFrame | None = None) -> DataFrame:
     """rfm_segments recomputed from the clean purchases dated before ``as_of``."""
     as_of = _ts(as_of)
     before = clean.filter(F.col("transaction_date") < ntz_literal(as_of))
-    metrics = rfm.rfm_metrics(before, as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    metrics = rfm.rfm_metrics(before, as_of, customers).persist(StorageLevel.MEMORY_AND_DISK)
     return rfm.segment_customers(metrics)
 
 
-def segment_migration(clean: DataFrame, from_as_of="2025-07-01 00:00:00", to_as_of="2026-01-01 00:00:00") -> DataFrame:
+def segment_migration(
+    clean: DataFrame,
+    from_as_of="2025-07-01 00:00:00",
+    to_as_of="2026-01-01 00:00:00",
+    customers: DataFrame | None = None,
+) -> DataFrame:
     """Customers moving from each segment at ``from_as_of`` to each segment at ``to_as_of``.
 
     ``from_segment`` is null for customers not yet seen at ``from_as_of``.
     Both sides have one row per customer, so the join is at customer grain.
     """
-    before = segments_as_of(clean, from_as_of).select(
+    before = segments_as_of(clean, from_as_of, customers).select(
         "customer_id", F.col("Customer_Segment").alias("from_segment")
     )
-    after = segments_as_of(clean, to_as_of).select(
+    after = segments_as_of(clean, to_as_of, customers).select(
         "customer_id", F.col("Customer_Segment").alias("to_segment")
     )
     return (
@@ -63,7 +69,7 @@ def segment_migration(clean: DataFrame, from_as_of="2025-07-01 00:00:00", to_as_
     )
 
 
-def monthly_rfm(clean: DataFrame) -> DataFrame:
+def monthly_rfm(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """RFM metrics of every customer as of the start of every month (``month`` column).
 
     Months run from the month after the earliest dated purchase to the month
@@ -78,9 +84,10 @@ def monthly_rfm(clean: DataFrame) -> DataFrame:
         F.coalesce(F.sum(to_cents("amount")), F.lit(0).cast("decimal(30,2)")).alias("m_cents"),
         F.count("amount").alias("m_priced"),
     )
+    per_month = known_customer_rows(per_month, customers)
     w = Window.partitionBy("customer_id").orderBy("pm")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    last_month = dated.agg(F.add_months(month_start(F.max("transaction_date")), 1).alias("_end"))
+    last_month = per_month.agg(F.add_months(F.max("pm"), 1).alias("_end"))
     running = per_month.select(
         "customer_id",
         "pm",
@@ -109,10 +116,10 @@ def monthly_rfm(clean: DataFrame) -> DataFrame:
     )
 
 
-def segment_counts_by_month(clean: DataFrame) -> DataFrame:
+def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
     """Customers per RFM segment as of the start of each month, edges recomputed per month."""
     spark = clean.sparkSession
-    monthly = monthly_rfm(clean).persist(StorageLevel.MEMORY_AND_DISK)
+    monthly = monthly_rfm(clean, customers).persist(StorageLevel.MEMORY_AND_DISK)
     metrics = ("recency", "frequency", "monetary_avg")
     long = monthly.select(
         "month",

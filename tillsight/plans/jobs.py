@@ -30,6 +30,7 @@ from tillsight.plans.scoring import score_segmented
 from tillsight.schemas import CUSTOMERS, RESULTS, TRANSACTIONS
 from tillsight.session import job_folder
 from tillsight.sources import csv_files, tables
+from tillsight.sources.tables import write_table
 
 
 def load_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -42,9 +43,16 @@ def clean_purchases_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_purchases(purchases, customers)
 
 
+def purchases_and_customers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct purchases, and the customer table that per-customer operators look customers up in."""
+    purchases, customers = load_inputs(spark, tables_dir)
+    return cleaning.distinct_purchases(purchases), customers
+
+
 def rfm_of(spark: SparkSession, tables_dir: str, as_of=None, persist: bool = True) -> DataFrame:
     """RFM metrics at customer grain, kept for reuse by the edge and scoring passes."""
-    out = rfm.rfm_metrics(clean_purchases_of(spark, tables_dir), as_of)
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    out = rfm.rfm_metrics(purchases, as_of, customers)
     return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
 
 
@@ -90,12 +98,14 @@ def analysis_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer recency, frequency, spend and T at the default as-of instant."""
-    return rfm.rfm_metrics(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return rfm.rfm_metrics(purchases, customers=customers)
 
 
 def customer_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per customer the first purchase time and T in whole days."""
-    return rfm.customer_age(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return rfm.customer_age(purchases, customers=customers)
 
 
 def rfm_quartile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,14 +128,6 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments_of(spark, tables_dir)
 
 
-def write_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet in a new folder under the checkpoint root; return it read back."""
-    spark = df.sparkSession
-    path = job_folder(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine: purchase rows whose non-null customer id is missing from the customer table.
 
@@ -182,12 +184,14 @@ def segment_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each dated clean purchase with its customer's cohort month and its own month."""
-    return cohorts.cohort_assignment(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return cohorts.cohort_assignment(purchases, customers=customers)
 
 
 def cohort_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct active customers per cohort and month, with months since the cohort."""
-    return cohorts.cohort_active_customers(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return cohorts.cohort_active_customers(purchases, customers=customers)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,12 +206,14 @@ def cohort_retention_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cohort_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases, buyers and revenue per cohort and months since the cohort."""
-    return cohorts.cohort_revenue(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return cohorts.cohort_revenue(purchases, customers=customers)
 
 
 def repeat_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each cohort's customers who bought more than once."""
-    return cohorts.repeat_rate_by_cohort(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return cohorts.repeat_rate_by_cohort(purchases, customers=customers)
 
 
 # ------------------------------------------------------------ activity
@@ -215,14 +221,14 @@ def repeat_rate_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct buying customers, purchases and revenue per calendar month."""
-    return activity.monthly_active_customers(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return activity.monthly_active_customers(purchases, customers=customers)
 
 
 def approx_monthly_active_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``monthly_active_customers`` with a HyperLogLog++ count of buyers (1% RSD)."""
-    return activity.monthly_active_customers(
-        clean_purchases_of(spark, tables_dir), approximate=True, rsd=0.01
-    )
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return activity.monthly_active_customers(purchases, approximate=True, rsd=0.01, customers=customers)
 
 
 def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,7 +238,8 @@ def monthly_revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 
 def top_spenders_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten biggest-spending customers of each month."""
-    return activity.top_spenders_by_month(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return activity.top_spenders_by_month(purchases, customers=customers)
 
 
 def interpurchase_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,9 +280,7 @@ def customers_without_purchases(spark: SparkSession, tables_dir: str) -> DataFra
 def first_purchase_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recorded first purchase against the earliest observed purchase."""
     purchases, customers = load_inputs(spark, tables_dir)
-    return quality.first_purchase_mismatch(
-        cleaning.clean_purchases(purchases, customers), customers
-    )
+    return quality.first_purchase_mismatch(cleaning.distinct_purchases(purchases), customers)
 
 
 # ------------------------------------------------------------ customers
@@ -290,7 +295,7 @@ def customer_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per known customer: recorded attributes with purchase metrics."""
     purchases, customers = load_inputs(spark, tables_dir)
-    rfm_rows = rfm.rfm_metrics(cleaning.clean_purchases(purchases, customers))
+    rfm_rows = rfm.rfm_metrics(cleaning.distinct_purchases(purchases), customers=customers)
     return customer_ops.customer_profile(customers, rfm_rows)
 
 
@@ -518,14 +523,16 @@ def segment_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers per RFM segment as of the start of each month."""
     from tillsight.plans import history
 
-    return history.segment_counts_by_month(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return history.segment_counts_by_month(purchases, customers=customers)
 
 
 def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers moving between segments from 2025-07-01 to 2026-01-01."""
     from tillsight.plans import history
 
-    return history.segment_migration(clean_purchases_of(spark, tables_dir))
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return history.segment_migration(purchases, customers=customers)
 
 
 def incremental_rfm_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
