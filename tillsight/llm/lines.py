@@ -2,7 +2,9 @@
 
 Built from column expressions, joins and grouping only.
 
-* A line's set of character shingles is hashed.  Each hash belongs to one of
+* A line's character shingles are hashed, of Latin text only those that begin with a
+  vowel or digit: a fixed choice by content, so similar lines keep similar sets.
+  Each hash belongs to one of
   ``BANDS`` bands, and a band's key is made of the smallest values of three
   separate bit ranges among its hashes.  Lines with an equal key are candidates.
 * Candidates are compared by the exact Jaccard similarity of their shingle sets,
@@ -27,10 +29,14 @@ SIMILARITY = 0.8
 BANDS, ROWS, VALUE_BITS = 8, 3, 20
 
 
-def shingles(line: Column) -> Column:
-    """All runs of ``SHINGLE`` characters of a line; a shorter line is one shingle."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.when(F.length(line) < SHINGLE, F.array(line)).otherwise(runs)
+# First characters of the shingles that signatures are made of.
+_STARTS = r"[0-9aeiouAEIOU\x{100}-\x{10FFFF}]"
+
+
+def shingles(line: Column, first: str = ".") -> Column:
+    """All runs of ``SHINGLE`` characters of a line that begin with ``first``; without any, the line."""
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=({first}.{{{SHINGLE - 1}}}))"), F.lit(1))
+    return F.transform(F.array(runs), lambda found: F.when(F.size(found) > 0, found).otherwise(F.array(line)))[0]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -41,7 +47,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def band_keys(lines: DataFrame) -> DataFrame:
     """``line_id, copies, keys`` of every distinct line; ``keys`` has a key for each band in use."""
-    hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"))).alias("place", "shingle")).select(
+    hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"), _STARTS)).alias("place", "shingle")).select(
         "line_id", (F.col("place") == 0).cast("long").alias("start"), F.xxhash64("shingle").alias("h")
     )
     band = F.col("h").bitwiseAND(F.lit(BANDS - 1))
@@ -59,9 +65,10 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach ``SIMILARITY``."""
-    both = pairs.join(texts.toDF("a", "of_a"), "a").join(texts.toDF("b", "of_b"), "b")
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    sets = both.select("a", "b", *[F.array_distinct(shingles(F.col(f"line_{x}"))).alias(f"of_{x}") for x in "ab"])
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return sets.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -72,9 +79,7 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     members = written(banded.join(groups, "key"), "band-members")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
     texts = written(
-        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
-        .select("line_id", F.array_distinct(shingles(F.col("line"))).alias("shingles")),
-        "candidate-shingles",
+        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "candidate-lines"
     )
     a, b = F.col("line_id").alias("a"), F.col("first").alias("b")
     near_first = written(_similar(members.where("line_id != first").select(a, b).distinct(), texts), "near-first")
