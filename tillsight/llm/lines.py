@@ -83,11 +83,15 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     )
     a, b = F.col("line_id").alias("a"), F.col("first").alias("b")
     near_first = written(_similar(members.where("line_id != first").select(a, b).distinct(), texts), "near-first")
-    apart = written(
-        members.where("line_id != first").join(near_first.toDF("line_id", "first"), ["line_id", "first"], "left_anti"), "apart"
+    # What is linked by now needs no further comparison; the rest of a group is compared with all of it.
+    linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
+    placed = written(
+        members.join(linked, "line_id", "left").select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")), "placed-members"
     )
-    others = members.where("line_id != first").select("key", F.col("line_id").alias("other"))
-    rest = apart.join(others, "key").where("line_id != other")
+    firsts = placed.where("line_id = first").select("key", F.col("part").alias("first_part"))
+    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part"), "apart")
+    others = placed.select("key", F.col("line_id").alias("other"), F.col("part").alias("other_part"))
+    rest = apart.join(others, "key").where("part != other_part")
     rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct()
     return near_first.union(_similar(rest, texts))
 
