@@ -55,13 +55,14 @@ def uniform(seed: int, *keys: Column | str, tag: str) -> Column:
     return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO53)
 
 
-def _poisson_cdf(mean: float, terms: int = 60) -> list[float]:
-    cdf, p, total = [], math.exp(-mean), 0.0
-    for k in range(terms):
-        total += p
+def _poisson_cdf(mean: float) -> list[float]:
+    """All values of the distribution function up to where it reaches 1 in double precision."""
+    cdf, k, total = [], 0, 0.0
+    while k <= mean or cdf[-1] < total:
         cdf.append(total)
-        p *= mean / (k + 1)
-    return cdf
+        total += math.exp(k * math.log(mean) - mean - math.lgamma(k + 1))
+        k += 1
+    return cdf[1:]
 
 
 def poisson_draw(u: Column, mean: float) -> Column:
@@ -87,18 +88,22 @@ def standard_normal(u1: Column, u2: Column) -> Column:
 def generate_transactions(customers: DataFrame, seed: int = 42) -> DataFrame:
     """Expand customer rows into seeded purchases ``(customer_id, transaction_date, amount, category)``.
 
-    Only rows whose income segment is exactly Low, Medium or High buy.  The
-    expansion is an ``explode`` per customer row (map-only, no shuffle), so
-    the output grows linearly with the customer table.
+    Only rows whose income segment is exactly Low, Medium or High buy.  Equal
+    customer rows are numbered, and each draws its own purchases.  The expansion
+    is an ``explode`` per customer row, so the output grows linearly with the
+    customer table.
     """
     key = [F.col(c) for c in customers.columns]
     base = F.element_at(
         F.create_map(*[x for k, v in BASE_AMOUNT.items() for x in (F.lit(k), F.lit(v))]),
         F.col("income_segment"),
     )
-    eligible = customers.filter(F.col("income_segment").isin(*BASE_AMOUNT)).select(
-        "*",
-        F.xxhash64(*key).alias("_row"),
+    copies = customers.filter(F.col("income_segment").isin(*BASE_AMOUNT)).groupBy(*key).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    eligible = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(
+        *key,
+        F.xxhash64(*key, "_copy").alias("_row"),
         base.alias("_base"),
     )
     counted = eligible.withColumn(
