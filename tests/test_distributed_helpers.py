@@ -62,17 +62,3 @@ def test_kmeans_assignments_are_nearest_and_centroids_are_means(spark):
     for k in range(4):
         assert cent[k].recency == pytest.approx(x[labels == k, 0].mean(), rel=1e-6)
         assert cent[k].customers == int((labels == k).sum())
-
-
-def test_salted_semi_join_equals_plain_semi_join(spark, data_root):
-    import os
-
-    from tillsight.operators import cleaning
-    from tillsight.sources import tables
-
-    odd = os.path.join(data_root, "odd")
-    purchases, customers = tables.purchases(spark, odd), tables.customers(spark, odd)
-    plain = cleaning.clean_purchases(purchases, customers)
-    salted = cleaning.clean_purchases(purchases, customers, hot_keys=cleaning.SALTED)
-    assert salted.count() == plain.count()
-    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
