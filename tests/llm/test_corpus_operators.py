@@ -203,6 +203,14 @@ def test_similar_lines_against_all_pairs(spark, docs, empty):
     assert lines.drop_similar_lines(empty).count() == 0
 
 
+def test_short_lines_with_one_more_character_are_found(spark):
+    # Made-up lines; the second of each pair has one character more.
+    pairs = [(line, line + ".") for line in ["Click on these pools", *(sentence(s, 9)[: 14 + s % 17] for s in range(100, 400))]]
+    rows = [(2 * i + k, line) for i, pair in enumerate(pairs) for k, line in enumerate(pair)]
+    found = lines.drop_similar_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.doc_id for r in found if r.doc_id % 2 and not r.n_removed] == []
+
+
 def test_suffix_arrays_against_sorting():
     draw = np.random.default_rng(3)
     for _ in range(300):

@@ -2,14 +2,10 @@
 
 Built from column expressions, joins and grouping only.
 
-* A line's character shingles are hashed, of Latin text only those that begin with an
-  "a", an "e" or a digit (all of them if there are none): a fixed choice by content, so
-  similar lines keep similar sets.  Each hash belongs to one of
+* All character shingles of a line are hashed.  Each hash belongs to one of
   ``BANDS`` bands, and a band's key is made of the smallest values of three
   separate bit ranges among its hashes.  Lines with an equal key are candidates.
-* Candidates are left out if their smallest values agree in too few places, or if the
-  hashed shingles alone show that they are far apart.  The others are compared by the
-  exact Jaccard similarity of their whole shingle sets,
+* Candidates are compared by the exact Jaccard similarity of their shingle sets,
   first with the first line of their band group.  Those that are not similar to it
   are then compared with all others of the group.  So a large group of near copies
   takes one comparison per line, and no link between unlike groups is lost.
@@ -29,26 +25,13 @@ SHINGLE = 10
 SIMILARITY = 0.8
 # Recall of a pair at similarity s is 1 - (1 - s**3) ** BANDS: 0.997 at 0.8, 0.9999 at 0.9.
 BANDS, ROWS, VALUE_BITS = 8, 3, 20
-# Candidates agree in at least this share of the smallest values.  A pair at similarity
-# 0.8 that has all 24 of them falls below with a probability of less than 0.001.
-AGREEMENT = 0.5
-# Before all shingles, those that were hashed are compared.  Few shingles say little,
-# so the similarity of the hashed ones is taken as if ``SPARE`` more were common.
-HASHED_SIMILARITY, SPARE = 0.7, 4
 
-# First characters of the shingles that signatures are made of.
-_STARTS = r"[0-9aeAE\x{100}-\x{10FFFF}]"
 
-
-def shingles(line: Column, first: str = ".") -> Column:
-    """All runs of ``SHINGLE`` characters of a line that begin with ``first``.
-
-    Without any, all runs of that length; a shorter line is its own only shingle.
-    """
-    runs = lambda start: F.regexp_extract_all(line, F.lit(f"(?s)(?=({start}.{{{SHINGLE - 1}}}))"), F.lit(1))
-    filled = lambda found, other: F.transform(F.array(found), lambda x: F.when(F.size(x) > 0, x).otherwise(other))[0]
-    every = filled(runs("."), F.array(line))
-    return every if first == "." else filled(runs(first), every)
+def shingles(line: Column) -> Column:
+    """All runs of ``SHINGLE`` characters of a line; a shorter line is its own only shingle."""
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
+    # Bound in an array of one, so that Spark works the runs out only once.
+    return F.transform(F.array(runs), lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(line)))[0]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -62,7 +45,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
     ``copies`` is how often the line comes, in one of its bands, and 0 in the others.
     """
-    hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"), _STARTS)).alias("place", "shingle")).select(
+    hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"))).alias("place", "shingle")).select(
         "line_id", (F.col("place") == 0).cast("long").alias("start"), F.xxhash64("shingle").alias("h")
     )
     band = F.shiftrightunsigned("h", ROWS * VALUE_BITS).bitwiseAND(F.lit(BANDS - 1)).cast("int")
@@ -72,28 +55,16 @@ def band_keys(lines: DataFrame) -> DataFrame:
     )
 
 
-def _signatures(keys: DataFrame) -> DataFrame:
-    """``line_id, signature``: all smallest values of a line, each marked with its band and row."""
-    marked = [((F.col("band") * ROWS + row) * (1 << VALUE_BITS) + F.col(f"m{row}")).cast("int") for row in range(ROWS)]
-    return keys.groupBy("line_id").agg(F.flatten(F.collect_list(F.array(*marked))).alias("signature"))
-
-
-def _similar(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach ``SIMILARITY``."""
-    signed = pairs.join(signatures.toDF("a", "of_a"), "a").join(signatures.toDF("b", "of_b"), "b")
-    agreed = F.size(F.array_intersect("of_a", "of_b")) >= AGREEMENT * F.least(F.size("of_a"), F.size("of_b"))
-    likely = written(signed.where(agreed).select("a", "b").distinct(), "likely-pairs")
-    both = likely.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-
-    def reaches(similarity: float, first: str, spare: int = 0) -> Column:
-        # Each value is bound in an array of one, so that Spark works it out only once.
-        sets = F.struct(*[F.array_distinct(shingles(F.col(f"line_{x}"), first)).alias(x) for x in "ab"])
-        sizes = lambda s: F.struct(
-            (F.size(s["a"]) + F.size(s["b"])).alias("both"), F.size(F.array_intersect(s["a"], s["b"])).alias("common")
-        )
-        return F.exists(F.transform(F.array(sets), sizes), lambda n: n["common"] + spare >= similarity * (n["both"] - n["common"]))
-
-    return both.where(F.when(reaches(HASHED_SIMILARITY, _STARTS, SPARE), reaches(SIMILARITY, ".")).otherwise(False)).select("a", "b")
+    both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    # Each value is bound in an array of one, so that Spark works it out only once.
+    sets = F.struct(*[F.array_distinct(shingles(F.col(f"line_{x}"))).alias(x) for x in "ab"])
+    sizes = lambda s: F.struct(
+        (F.size(s["a"]) + F.size(s["b"])).alias("both"), F.size(F.array_intersect(s["a"], s["b"])).alias("common")
+    )
+    alike = F.exists(F.transform(F.array(sets), sizes), lambda n: n["common"] >= SIMILARITY * (n["both"] - n["common"]))
+    return both.where(alike).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -103,12 +74,11 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     groups = small_enough(written(groups.where("size > 1").select("key", "first"), "band-groups"))
     members = written(banded.join(groups, "key"), "band-members")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
-    signatures = small_enough(written(_signatures(keys.join(wanted, "line_id", "left_semi")), "signatures"), 128)
     texts = written(
         lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "candidate-lines"
     )
     a, b = F.col("line_id").alias("a"), F.col("first").alias("b")
-    near_first = written(_similar(members.where("line_id != first").select(a, b), signatures, texts), "near-first")
+    near_first = written(_similar(members.where("line_id != first").select(a, b), texts), "near-first")
     # What is linked by now needs no further comparison; the rest of a group is compared with all of it.
     linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
     placed = written(
@@ -119,7 +89,7 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     others = placed.select("key", F.col("line_id").alias("other"), F.col("part").alias("other_part"))
     rest = apart.join(others, "key").where("part != other_part")
     rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
-    return near_first.union(_similar(rest, signatures, texts))
+    return near_first.union(_similar(rest, texts))
 
 
 def drop_similar_lines(docs: DataFrame) -> DataFrame:
