@@ -245,6 +245,41 @@ def test_repeated_passages_against_every_start(docs, empty):
     assert repeats.drop_repeated_passages(empty).count() == 0
 
 
+def test_a_short_string_shared_by_many_documents_is_not_gathered_in_one_task(monkeypatch, spark):
+    # Made-up texts around one string of 16 bytes, whose hash is the smallest in nearly all of them.
+    draw = np.random.default_rng(8)
+    letters = draw.integers(97, 123, 3_000_000).astype(np.uint8)
+    at = int(repeats._hashes(letters).argmin())
+    shared, noise = letters[at : at + 16].tobytes().decode(), letters.tobytes().decode()
+    around = [(noise[k : k + 90], noise[k + 90 : k + 180]) for k in range(0, 8000 * 180, 180)]
+    around += [(b[:20] + a[20:], c[:70] + b[70:]) for (a, c), (b, _) in zip(around[:300], around[300:600])]
+    rows = [(i, a + shared + b) for i, (a, b) in enumerate(around)]
+    compare = repeats._compare
+
+    def bounded(batches, length):
+        def watched():
+            sizes = {}
+            for batch in batches:
+                for key, content in zip(batch.column("hash").to_pylist(), batch.column("bytes").to_pylist()):
+                    sizes[key] = sizes.get(key, 0) + len(content)
+                    assert sizes[key] <= 1 << 20
+                yield batch
+
+        yield from compare(watched(), length)
+
+    monkeypatch.setattr(repeats, "_compare", bounded)
+    found = repeats.drop_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    seen, expected = set(), {}
+    for doc, text in rows:
+        gone = np.zeros(len(text), bool)
+        for k in range(len(text) - 99):
+            gone[k : k + 100] |= text[k : k + 100] in seen
+            seen.add(text[k : k + 100])
+        expected[doc] = int(gone.sum())
+    assert {r.doc_id: r.n_removed for r in found} == expected
+    assert sum(n > 0 for n in expected.values()) == 300
+
+
 def test_vectors_against_all_pairs(spark):
     draw = np.random.default_rng(5)
     base = draw.normal(size=(300, 20))

@@ -11,6 +11,9 @@ earlier in the corpus (in a document with a smaller id, or earlier in the same o
   shuffle; all others of them are repeats as a whole.
 * Each shard sorts the suffixes of its remaining segments by induced sorting, and
   neighbours that share ``length`` bytes belong to equal strings.
+* A short string that many documents share may give its hash to any number of different
+  segments.  Those of such a hash are spread by the strings they hold instead, so that
+  no task needs all of them.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from tillsight.llm.suffixes import permuted_common_prefixes, suffix_array
 
 GRAM = 16
 PIECE_BYTES = 4 << 20
+CROWDED_BYTES = 1 << 20  # different segments of one hash that are sorted together, at most
 PLACE_BITS = np.uint64(23)  # positions within a piece
 
 
@@ -166,6 +170,22 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         yield compared(pa.Table.from_batches(held))
 
 
+def _compare_strings(crowded: DataFrame, length: int) -> DataFrame:
+    """Repeats among different segments, by grouping the strings at all their starts."""
+    every = F.expr(f"transform(sequence(0, int(starts) - 1), k -> substring(bytes, k + 1, {length}))")
+    strings = crowded.select("doc_id", F.col("start").alias("segment"), F.posexplode(every).alias("k", "string")).select(
+        "doc_id", "segment", (F.col("segment") + F.col("k")).alias("start"),
+        F.xxhash64("string").alias("x"), F.xxhash64(F.lit(1), "string").alias("y"),  # 128 bits stand for the string
+    )
+    firsts = strings.groupBy("x", "y").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    firsts = small_enough(written(firsts.where("n > 1").drop("n"), "repeated-strings"), 64)
+    later = strings.join(firsts, ["x", "y"]).where(F.struct("doc_id", "start") != F.col("first"))
+    # A segment has fewer than ``length`` starts, so the strings at any two of them overlap.
+    return later.groupBy("doc_id", "segment").agg(
+        F.min("start").alias("begin"), (F.max("start") + length).alias("end")
+    ).drop("segment")
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its removed spans, which may overlap."""
     for part in slices(batches):
@@ -218,11 +238,14 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     copies = copies.where(F.struct("doc_id", "start") > F.col("first")).select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("starts") + length - 1).alias("end")
     )
+    sizes = earliest.groupBy("hash").agg(F.sum(F.octet_length("bytes")).alias("size"))
+    crowded = small_enough(written(sizes.where(F.col("size") > CROWDED_BYTES).select("hash"), "crowded-hashes"))
+    spread = _compare_strings(earliest.join(crowded, "hash", "left_semi"), length)
     others = (
-        earliest.select("hash", "doc_id", "start", "starts", "bytes").repartition("hash").sortWithinPartitions("hash")
+        earliest.join(crowded, "hash", "left_anti").select("hash", "doc_id", "start", "starts", "bytes").repartition("hash").sortWithinPartitions("hash")
         .mapInArrow(lambda batches: _compare(batches, length), "doc_id bigint, begin bigint, end bigint")
     )
-    spans = copies.union(others).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = copies.union(others).union(spread).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     spans = small_enough(written(spans, "repeated-spans"), 512)
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
