@@ -116,6 +116,23 @@ def test_stream_restart_picks_up_new_files_only(spark, tables):
     assert _rows(streams.rfm_state_view(store)) == _rows(_expected(purchases, customers))
 
 
+def test_a_file_that_lands_days_late_is_counted_once(spark, tables, tmp_path):
+    purchases, customers = tables
+    landing = str(tmp_path / "landing")
+    first = F.col("ingested_at") < D(2024, 1, 3)
+    # The newest arrivals land first, then those of two and three days before, and these once more.
+    for i, part in enumerate([purchases.filter(~first), purchases.filter(first), purchases.filter(first)]):
+        part.coalesce(1).write.parquet(f"{landing}/arrivals-{i:06d}")
+        stream = arrivals.read_arrivals(spark, f"{landing}/arrivals-*")
+        q, summary = streams.rfm_state(spark, stream, customers, str(tmp_path / "rfm"))
+        q.awaitTermination()
+        q, daily = streams.daily_revenue(spark, stream, str(tmp_path / "daily"))
+        q.awaitTermination()
+    assert _rows(streams.rfm_state_view(summary)) == _rows(_expected(purchases, customers))
+    dated = purchases.filter("transaction_date is not null").distinct()
+    assert daily.table().agg(F.sum("rows")).first()[0] == dated.count()
+
+
 def test_replay_keeps_every_row(spark, tables):
     purchases, _customers = tables
     landing = os.path.join(tempfile.mkdtemp(prefix="replay-"), "landing")

@@ -10,13 +10,10 @@ table beside it, and keeps its result in a ``KeyedStore``:
   ``batch=<id>``; a batch that Spark replays after a stop finds its token
   already recorded and changes nothing.
 
-Exact repeats of a row share its ``ingested_at`` (they are replays of the
-same arrival), so ``dropDuplicatesWithinWatermark`` on the arrival time
-removes them with duplicate state that is bounded by the watermark delay.
-The landing stream is delivered in arrival order; files may be out of order
-by up to ``DEDUP_DELAY`` (parallel writers of one day's drop).  A row whose
-arrival time is older than that behind the newest arrival already seen is
-treated by Spark as already delivered.
+Exact repeats of a row are removed against all rows that arrived before, which
+Spark keeps in the state of the duplicate filter.  There is no watermark, so a
+file may land any time late and none of its rows is lost.  The state grows
+with the stream; the session keeps it on disk rather than in memory.
 
 All results stay correct with late rows: the stores hold additive totals
 (or sets) that late rows update, and views derived from them (the cohort of
@@ -37,8 +34,6 @@ from tillsight.operators import cleaning, cohorts
 from tillsight.plans import incremental
 from tillsight.plans.store import KeyedStore
 
-DEDUP_DELAY = "1 day"
-
 
 def _token(batch_id: int) -> str:
     return f"batch={batch_id}"
@@ -50,12 +45,7 @@ def deduplicated(stream: DataFrame, nan_as_null: bool = True) -> DataFrame:
     columns = stream.columns
     if nan_as_null:
         stream = stream.withColumn("amount", nan_to_null("amount"))
-    return (
-        stream.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
-        .withWatermark("_arrival", DEDUP_DELAY)
-        .dropDuplicatesWithinWatermark(columns)
-        .drop("_arrival")
-    )
+    return stream.dropDuplicates(columns)
 
 
 def _start(stream: DataFrame, merge, checkpoint: str, available_now: bool = True) -> StreamingQuery:
