@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.functions import broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField
 
 from tillsight.session import job_folder
 
@@ -47,10 +48,27 @@ def utf8(column: pa.Array) -> list[bytes]:
 BROADCAST_BYTES = 32 << 20
 
 
-def small_enough(keys: DataFrame, row_bytes: int = 16) -> DataFrame:
-    """Mark a written key table for broadcast if its measured size is under ``BROADCAST_BYTES``.
+def _bytes_of(field: StructField) -> Column:
+    """About how many bytes a column's values take in memory."""
+    column, kind = F.col(f"`{field.name}`"), field.dataType
+    if isinstance(kind, (StringType, BinaryType)):
+        size = F.octet_length(column) + 8
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, (StringType, BinaryType)):
+        size = F.aggregate(column, F.lit(0).cast("long"), lambda total, v: total + F.coalesce(F.octet_length(v), F.lit(0)) + 8)
+    elif isinstance(kind, (ArrayType, MapType)):
+        size = F.size(column) * 16
+    else:
+        size = F.lit(8)
+    return F.greatest(F.lit(8), F.coalesce(size, F.lit(8))).cast("long")
 
-    Joins with it then leave the other side where it is; beyond the bound Spark
-    shuffles both sides, with the same result.
+
+def small_enough(keys: DataFrame) -> DataFrame:
+    """Mark a written key table for broadcast if its values take up to ``BROADCAST_BYTES``.
+
+    The sizes of all values are summed up first.  Joins with the table then leave the
+    other side where it is; beyond the bound Spark shuffles both sides, with the
+    same result.
     """
-    return broadcast(keys) if keys.count() * row_bytes <= BROADCAST_BYTES else keys
+    row = sum((_bytes_of(field) for field in keys.schema.fields), F.lit(8))
+    total = keys.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(keys) if total <= BROADCAST_BYTES else keys

@@ -227,7 +227,7 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.9, probes: int = 2
         .join(roots.join(smallest, "root").select("entry", "component_id"), "entry", "left")
         .select("h", "g", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component_id", "entry").alias("component_id"))
     )
-    joined = named.select("vec_id", "h", "g").join(small_enough(written(known, "known-vectors"), 48), ["h", "g"], "left")
+    joined = named.select("vec_id", "h", "g").join(small_enough(written(known, "known-vectors")), ["h", "g"], "left")
     component = F.coalesce("component_id", "vec_id")
     return joined.select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),

@@ -111,13 +111,13 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     )
     found = written(lines.join(small_enough(repeated), "line_id").select("root", "doc_id", "position"), "occurrences")
     first = written(found.groupBy("root").agg(F.min(F.struct("doc_id", "position")).alias("first")), "first-lines")
-    later = found.join(small_enough(first, 32), "root").where(F.struct("doc_id", "position") != F.col("first"))
+    later = found.join(small_enough(first), "root").where(F.struct("doc_id", "position") != F.col("first"))
     removed = written(later.groupBy("doc_id").agg(F.collect_set("position").alias("gone")), "removed-lines")
 
     every, gone = F.split("text", "\n"), F.col("gone")
     left = F.filter(every, lambda line, i: ~F.array_contains(gone, i))
     kept = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return docs.join(small_enough(removed, 64), "doc_id", "left").select(
+    return docs.join(small_enough(removed), "doc_id", "left").select(
         *kept, F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
         F.coalesce(F.size(every), F.lit(0)).cast("long").alias("n_lines"),
         F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"),

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.llm import (
-    decontamination, embeddings, lines, packing, personal_data, quality, repeats, sharding, simhash, toxicity, training,
+    decontamination, divergence, embeddings, lines, packing, personal_data, quality, ranked_search, repeats, sharding,
+    simhash, token_files, toxicity, training,
 )
+from tillsight.session import job_folder
 
 SHARDS = 24
 WINDOW_TOKENS = 1024
@@ -24,6 +26,10 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer_file(tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _id_list(ids: str) -> F.Column:
     """SHA-256 of a list of ids joined by commas."""
     return F.sha2(F.array_join(ids, ","), 256)
@@ -51,8 +57,7 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the packed sequences, with a checksum of its ids."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    pieces = packing.pack(docs, os.path.join(folder, "byte_bpe_50k.json"), WINDOW_TOKENS)
+    pieces = packing.pack(docs, _tokenizer_file(tokenizer_dir), WINDOW_TOKENS)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -135,3 +140,31 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *[number(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by weighted terms."""
+    docs, benchmark = (_table(spark, tables_dir, t) for t in ("documents", "benchmark"))
+    return ranked_search.rank_documents(docs, benchmark, k=20)
+
+
+END_OF_DOCUMENT = 2
+
+
+def store_token_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as binary token files; one row per document, read back from them.
+
+    ``tokenizer_dir`` defaults to the environment variable TOKENIZER_DIR.
+    """
+    folder = job_folder(spark, "token-files")
+    token_files.write_token_files(
+        _table(spark, tables_dir, "documents"), _tokenizer_file(tokenizer_dir), folder, END_OF_DOCUMENT
+    )
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def audit_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and the words each one favours."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"), min_documents=10, top_terms=10)

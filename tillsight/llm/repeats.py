@@ -178,7 +178,7 @@ def _compare_strings(crowded: DataFrame, length: int) -> DataFrame:
         F.xxhash64("string").alias("x"), F.xxhash64(F.lit(1), "string").alias("y"),  # 128 bits stand for the string
     )
     firsts = strings.groupBy("x", "y").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-    firsts = small_enough(written(firsts.where("n > 1").drop("n"), "repeated-strings"), 64)
+    firsts = small_enough(written(firsts.where("n > 1").drop("n"), "repeated-strings"))
     later = strings.join(firsts, ["x", "y"]).where(F.struct("doc_id", "start") != F.col("first"))
     # A segment has fewer than ``length`` starts, so the strings at any two of them overlap.
     return later.groupBy("doc_id", "segment").agg(
@@ -223,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         F.collect_set(F.struct("start", "starts", "hash")).alias("wanted")
     )
     cut = written(
-        named.join(small_enough(written(wanted, "wanted"), 1024), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
+        named.join(small_enough(written(wanted, "wanted")), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
             lambda batches: _cut(batches, length), "doc_id bigint, start bigint, starts bigint, hash bigint, bytes binary"
         ).withColumn("content", F.xxhash64("bytes")),
         "segments",
@@ -246,7 +246,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         .mapInArrow(lambda batches: _compare(batches, length), "doc_id bigint, begin bigint, end bigint")
     )
     spans = copies.union(others).union(spread).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    spans = small_enough(written(spans, "repeated-spans"), 512)
+    spans = small_enough(written(spans, "repeated-spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )

@@ -15,6 +15,9 @@ LONGEST_REMEMBERED = 64
 _BARE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Words of these characters are split alike by both libraries, whatever their Unicode version.
 _LATIN = re.compile("[!-~À-ɏ]+")
+# Whole texts of these characters are, too; very long runs of white space are slow to split.
+_COMMON = re.compile("[\\t\\n\\r -~À-ɏ]*")
+_LONG_RUN = re.compile(r"\s{1000}")
 # How the byte-level pre-tokenizer splits text.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -39,21 +42,30 @@ def _word_encoder(path: str) -> tiktoken.Encoding | None:
 
 
 class ChunkTokenizer:
-    """Encode texts with a byte-level ``tokenizers`` file, remembering the ids of words.
+    """Encode texts with a byte-level ``tokenizers`` file, giving the ids of that library.
 
-    Gives the same ids as encoding each text as a whole: a single space between
-    two other characters always begins a new token, so text can be cut there.
-    The names of special tokens are treated as ordinary text.
+    Texts of common characters go whole through a faster encoder.  Others are cut at
+    single spaces between two other characters, where a new token always begins, and
+    the ids of their words are remembered.  A text that names a special token, such as
+    an end-of-text mark, is left to the library, which gives that token's id.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = _word_encoder(path)
         self.known: dict[str, bytes] = {}  # ids of a word and the space before it
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        if any(name in text for name in self.special):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if self.words and _COMMON.fullmatch(text) and not _LONG_RUN.search(text):
+            return array("I", self.words.encode_ordinary(text)).tobytes()
+        return self._by_words(text)
+
+    def _by_words(self, text: str) -> bytes:
+        """Ids of ``text``, put together from those of its words."""
         first, *words = text.split(" ")
         ids = list(map(self.known.get, words))
         if None in ids:
