@@ -59,7 +59,7 @@ def pattern_spans(text: str) -> list[Span]:
                 free = tail.end()
                 spans.append((0, start, free))
     if _DIGITS.search(text):
-        number = lambda part: len(part.lstrip("0")) <= 3 and int(part) <= 255
+        number = lambda part: len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255
         spans += [(1, *m.span()) for m in _IP.finditer(text) if all(map(number, m[0].split(".")))]
         for m in _CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")

@@ -32,8 +32,8 @@ from tillsight.llm.common import slices, small_enough, utf8, written
 from tillsight.llm.terms import splitter
 
 BLOCK_BITS = 12
-BUNDLE_BITS = 9
 BLOCK_DOCS = 1 << BLOCK_BITS
+BUNDLE_BITS = 9
 BUNDLE_QUERIES = 1 << BUNDLE_BITS
 
 # A stage owns the terms of at least this weight that no earlier stage owns: terms in
@@ -97,7 +97,7 @@ def term_lists(docs: DataFrame, terms: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, DOCUMENTS)
 
 
-def _add_contributions(bundle: pa.Table, postings: pa.Table, keep: int | None) -> pa.Table:
+def _add_contributions(bundle: pa.Table, postings: pa.Table, keep: int | None, block_docs: int) -> pa.Table:
     """Sums of one bundle in one block of documents after the postings of a stage.
 
     Bundle rows with a ``term`` say how often a query holds it, and whether documents
@@ -110,34 +110,29 @@ def _add_contributions(bundle: pa.Table, postings: pa.Table, keep: int | None) -
     query, number, amount = (column(bundle, c) for c in ("query", "number", "amount"))
     is_term, begins = column(bundle, "is_term"), column(bundle, "begins")
     names, row = np.unique(query, return_inverse=True)
-    scores = np.zeros((len(names), BLOCK_DOCS), np.int64)
-    alive = np.zeros((len(names), BLOCK_DOCS), bool)
+    scores = np.zeros((len(names), block_docs), np.int64)
+    alive = np.zeros((len(names), block_docs), bool)
     alive[row[is_term & begins]] = True
     sums = ~is_term
-    scores[row[sums], number[sums] % BLOCK_DOCS] = amount[sums]
-    alive[row[sums], number[sums] % BLOCK_DOCS] = True
+    scores[row[sums], number[sums] % block_docs] = amount[sums]
+    alive[row[sums], number[sums] % block_docs] = True
 
     term, doc, gain = (column(postings, c) for c in ("number", "doc", "gain"))
     order = np.argsort(term, kind="stable")
-    term, doc, gain = term[order], doc[order] % BLOCK_DOCS, gain[order]
+    term, doc, gain = term[order], doc[order] % block_docs, gain[order]
     first, last = (np.searchsorted(term, number[is_term], side) for side in ("left", "right"))
     for q, times, a, b in zip(row[is_term].tolist(), amount[is_term].tolist(), first.tolist(), last.tolist()):
         if a < b:
             scores[q, doc[a:b]] += times * gain[a:b]
     scores *= alive
-    if keep and keep < BLOCK_DOCS:
-        least = np.partition(scores, BLOCK_DOCS - keep, axis=1)[:, BLOCK_DOCS - keep]
+    if keep and keep < block_docs:
+        least = np.partition(scores, block_docs - keep, axis=1)[:, block_docs - keep]
         scores *= scores >= least[:, None]
     q, d = np.nonzero(scores)
-    base = (doc_block(bundle) << BLOCK_BITS) if len(d) else 0
+    base = bundle.column("block")[0].as_py() * block_docs
     return pa.table({"query": names[q], "doc": base + d, "score": scores[q, d]})
 
 
-def doc_block(bundle: pa.Table) -> int:
-    """The block of documents that a bundle's rows belong to."""
-    return bundle.column("block")[0].as_py()
-
-
 def _kth_best(sums: DataFrame, k: int) -> DataFrame:
     """``query, bound``: the k-th highest sum of each query that has so many."""
     place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
@@ -196,9 +191,9 @@ def rank_documents(docs: DataFrame, queries: DataFrame, k: int = 20) -> DataFram
         last = number == len(STAGE_WEIGHTS) - 1
         # What a query's documents can still gain, and what they must reach.
         outlook = written(
-            to_add.where(F.col("stage") >= number).groupBy("query").agg(F.sum("most").alias("rest"))
-            .join(_kth_best(sums, k), "query", "full")
-            .select("query", F.coalesce("rest", F.lit(0)).alias("rest"), F.coalesce("bound", F.lit(0)).alias("bound")),
+            to_add.groupBy("query").agg(F.sum(F.when(F.col("stage") >= number, F.col("most")).otherwise(0)).alias("rest"))
+            .join(_kth_best(sums, k), "query", "left")
+            .select("query", "rest", F.coalesce("bound", F.lit(0)).alias("bound")),
             "outlook",
         )
         sums = written(_stage(number, sums, to_add, owners, postings, outlook, blocks, k if last else None), "sums")
@@ -232,6 +227,7 @@ def _stage(
     added = postings.join(small_enough(mine), "term").select(
         "bundle", block, "number", "doc", (F.col("w") * F.col("gain")).alias("gain")
     )
+    block_docs = BLOCK_DOCS
     return bundles.groupBy("bundle", "block").cogroup(added.groupBy("bundle", "block")).applyInArrow(
-        lambda left, right: _add_contributions(left, right, keep), SUMS
+        lambda left, right: _add_contributions(left, right, keep, block_docs), SUMS
     )
