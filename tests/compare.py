@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("purchases", "customers", "model_fits", "csv_lines")
+TABLES = ("purchases", "customers", "model_fits", "csv_lines", "receipts")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -251,8 +251,18 @@ def rfm_segments(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_customers(rfm: DataFrame) -> DataFrame:
-    """Quartile scores and segments for RFM rows, in the 11-column layout."""
-    return rfm_segments(rfm_quartile_scores(rfm)).select(
-        *RFM_COLUMNS, "R_score", "F_score", "M_score", "RFM_Score", "Customer_Segment"
-    )
+QUARTILE = "quartile"
+FIXED = "fixed"
+
+
+def segment_customers(rfm: DataFrame, scoring: str = QUARTILE, keep: list[str] | None = None) -> DataFrame:
+    """Scores and segments for RFM rows, in the 11-column layout.
+
+    ``scoring`` is ``quartile`` or ``fixed`` (the break points above).  With ``keep`` only
+    those columns and the segment are returned.
+    """
+    if scoring not in (QUARTILE, FIXED):
+        raise ValueError(f"unknown scoring {scoring!r}")
+    scored = rfm_segments(rfm_quartile_scores(rfm) if scoring == QUARTILE else rfm_fixed_scores(rfm))
+    columns = keep if keep is not None else [*RFM_COLUMNS, "R_score", "F_score", "M_score", "RFM_Score"]
+    return scored.select(*columns, "Customer_Segment")

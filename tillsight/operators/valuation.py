@@ -120,6 +120,14 @@ def stored_params(model_fits: DataFrame, fit_id: int = DEFAULT_FIT_ID):
     )
 
 
+def fitted_params(bgnbd: dict, gamma_gamma: dict) -> tuple[BgNbdParams, GammaGammaParams]:
+    """Parameters out of the results of ``fitting.fit_models``."""
+    return (
+        BgNbdParams(*[bgnbd[k] for k in ("r", "alpha", "a", "b")]),
+        GammaGammaParams(*[gamma_gamma[k] for k in ("p", "q", "v")]),
+    )
+
+
 def _bg(params: BgNbdParams):
     return dict(r=F.lit(params.r), alpha=F.lit(params.alpha), a=F.lit(params.a), b=F.lit(params.b))
 

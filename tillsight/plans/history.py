@@ -69,12 +69,11 @@ def segment_migration(
     )
 
 
-def monthly_rfm(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """RFM metrics of every customer as of the start of every month (``month`` column).
+def running_totals(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Every customer's totals up to the end of each month with purchases.
 
-    Months run from the month after the earliest dated purchase to the month
-    after the latest.  A customer appears from the month after its first
-    dated purchase on.
+    ``pm`` is that month, ``next_pm`` the customer's next one and ``_end`` the month after
+    the latest purchase of all.
     """
     dated = clean.filter(F.col("transaction_date").isNotNull() & F.col("customer_id").isNotNull())
     per_month = dated.groupBy("customer_id", month_start("transaction_date").alias("pm")).agg(
@@ -88,7 +87,7 @@ def monthly_rfm(clean: DataFrame, customers: DataFrame | None = None) -> DataFra
     w = Window.partitionBy("customer_id").orderBy("pm")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     last_month = per_month.agg(F.add_months(F.max("pm"), 1).alias("_end"))
-    running = per_month.select(
+    return per_month.select(
         "customer_id",
         "pm",
         F.min("m_first").over(upto).alias("first_at"),
@@ -98,6 +97,15 @@ def monthly_rfm(clean: DataFrame, customers: DataFrame | None = None) -> DataFra
         F.sum("m_priced").over(upto).alias("priced"),
         F.lead("pm").over(w).alias("next_pm"),
     ).crossJoin(F.broadcast(last_month))
+
+
+def monthly_rfm(running: DataFrame) -> DataFrame:
+    """RFM metrics of every customer as of the start of every month (``month`` column).
+
+    Takes ``running_totals``.  Months run from the month after the earliest dated purchase
+    to the month after the latest.  A customer appears from the month after its first
+    dated purchase on.
+    """
     # These totals hold for the month starts after pm up to the next active month.
     valid_from = F.add_months(F.col("pm"), 1)
     valid_to = F.coalesce(F.col("next_pm"), F.col("_end"))
@@ -116,10 +124,11 @@ def monthly_rfm(clean: DataFrame, customers: DataFrame | None = None) -> DataFra
     )
 
 
-def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """Customers per RFM segment as of the start of each month, edges recomputed per month."""
+def monthly_segments(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``month, customer_id, Customer_Segment`` as of every month start, edges recomputed per month."""
     spark = clean.sparkSession
-    monthly = monthly_rfm(clean, customers).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the totals are kept; their month starts are expanded again in each pass.
+    monthly = monthly_rfm(running_totals(clean, customers).persist(StorageLevel.MEMORY_AND_DISK))
     metrics = ("recency", "frequency", "monetary_avg")
     long = monthly.select(
         "month",
@@ -158,6 +167,34 @@ def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None
     m = bucket("monetary_avg")
     code = F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
     seg = rfm.segment_of(code, r, f, m)
-    return joined.groupBy("month", seg.alias("Customer_Segment")).agg(
+    return joined.select("month", "customer_id", seg.alias("Customer_Segment"))
+
+
+def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Customers per RFM segment as of the start of each month, edges recomputed per month."""
+    return monthly_segments(clean, customers).groupBy("month", "Customer_Segment").agg(
         F.count(F.lit(1)).alias("customers")
     )
+
+
+def segment_periods(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Every customer's segments as dated periods: ``customer_id, valid_from, valid_to, Customer_Segment``.
+
+    Neighbouring month starts with the same segment become one period, which ends
+    where the customer's next one begins; the last has no end.  A segment that comes
+    back later begins a new period.  A customer has at most one row per month of the
+    span, so the windows are bounded.
+    """
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    before = F.lag("Customer_Segment").over(by_month)
+    starts = (
+        monthly_segments(clean, customers)
+        .withColumn("_before", before)
+        .filter(~F.col("_before").eqNullSafe(F.col("Customer_Segment")))
+    )
+    return starts.select(
+        "customer_id",
+        F.col("month").alias("valid_from"),
+        F.lead("month").over(by_month).alias("valid_to"),
+        "Customer_Segment",
+    )

@@ -2,7 +2,8 @@
 
 Each public function takes ``(spark, tables_dir)``, where the folder holds
 ``purchases.parquet``, ``customers.parquet`` and, for the valuation jobs,
-``model_fits.parquet`` (``csv_lines.parquet`` for the CSV loader).  Defaults
+``model_fits.parquet`` (``csv_lines.parquet`` for the CSV loader, ``receipts.parquet``
+for refunds).  Settings of an analysis are further arguments.  Their defaults
 follow the analysis settings: as-of instant one day after the latest clean
 purchase, stored fit 7301, a 360-day horizon, 12 months and a monthly
 discount rate of 0.01.
@@ -10,6 +11,8 @@ discount rate of 0.01.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +24,7 @@ from tillsight.operators import (
     distributions,
     fitting,
     quality,
+    refunds,
     reports,
     rfm,
     valuation,
@@ -56,9 +60,9 @@ def rfm_of(spark: SparkSession, tables_dir: str, as_of=None, persist: bool = Tru
     return out.persist(StorageLevel.MEMORY_AND_DISK) if persist else out
 
 
-def segments_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def segments_of(spark: SparkSession, tables_dir: str, as_of=None, scoring: str = rfm.QUARTILE) -> DataFrame:
     """The 11-column segmented customers, kept for reuse."""
-    seg = rfm.segment_customers(rfm_of(spark, tables_dir, as_of))
+    seg = rfm.segment_customers(rfm_of(spark, tables_dir, as_of), scoring)
     return seg.persist(StorageLevel.MEMORY_AND_DISK)
 
 
@@ -96,16 +100,16 @@ def analysis_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.analysis_date(clean_purchases_of(spark, tables_dir))
 
 
-def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per customer recency, frequency, spend and T at the default as-of instant."""
+def rfm_metrics(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Per customer recency, frequency, spend and T as of an instant."""
     purchases, customers = purchases_and_customers(spark, tables_dir)
-    return rfm.rfm_metrics(purchases, customers=customers)
+    return rfm.rfm_metrics(purchases, as_of, customers)
 
 
-def customer_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customer_age(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per customer the first purchase time and T in whole days."""
     purchases, customers = purchases_and_customers(spark, tables_dir)
-    return rfm.customer_age(purchases, customers=customers)
+    return rfm.customer_age(purchases, as_of, customers)
 
 
 def rfm_quartile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,9 +127,9 @@ def rfm_fixed_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rfm.rfm_fixed_scores(rfm_metrics(spark, tables_dir))
 
 
-def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which segment is each customer in: quartile scores and rule-based segments."""
-    return segments_of(spark, tables_dir)
+def rfm_segments(spark: SparkSession, tables_dir: str, as_of=None, scoring: str = rfm.QUARTILE) -> DataFrame:
+    """Which segment is each customer in: scores (``quartile`` or ``fixed``) and rule-based segments."""
+    return segments_of(spark, tables_dir, as_of, scoring)
 
 
 def orphan_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -256,6 +260,13 @@ def purchase_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.purchase_quality_report(purchases, customers)
 
 
+def net_purchase_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every purchase after its refunds; refunds that match no purchase are written to a table."""
+    receipts = tables.receipts(spark, tables_dir)
+    write_table(refunds.unmatched_refunds(receipts), "unmatched-refunds")
+    return refunds.net_purchase_revenue(receipts)
+
+
 def duplicate_purchase_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchase rows occurring more than once, with their number of copies."""
     return quality.duplicate_purchase_groups(tables.purchases(spark, tables_dir))
@@ -306,9 +317,9 @@ def model_inputs_of(spark: SparkSession, tables_dir: str, inputs: str = valuatio
     return valuation.with_model_inputs(rfm_of(spark, tables_dir), inputs)
 
 
-def model_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def model_inputs(spark: SparkSession, tables_dir: str, inputs: str = valuation.PAPER) -> DataFrame:
     """Per customer inputs of both models with validity flags; failing counts are logged."""
-    out = valuation.model_inputs(rfm_of(spark, tables_dir))
+    out = valuation.model_inputs(rfm_of(spark, tables_dir), inputs)
     valuation.input_check_counts(out)
     return out
 
@@ -328,18 +339,18 @@ GAMMA_GAMMA_FIT_SCHEMA = (
 )
 
 
-def bgnbd_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit BG/NBD by penalised maximum likelihood (penalizer 0) on valid customers."""
+def bgnbd_fit(spark: SparkSession, tables_dir: str, penalizer_coef: float = 0.0) -> DataFrame:
+    """Fit BG/NBD by penalised maximum likelihood on valid customers."""
     inputs = model_inputs_of(spark, tables_dir)
     valuation.input_check_counts(inputs)
-    return _one_row(spark, fitting.fit_bgnbd(inputs), BGNBD_FIT_SCHEMA)
+    return _one_row(spark, fitting.fit_bgnbd(inputs, penalizer_coef), BGNBD_FIT_SCHEMA)
 
 
-def gamma_gamma_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit Gamma-Gamma by penalised maximum likelihood (penalizer 0) on valid customers."""
+def gamma_gamma_fit(spark: SparkSession, tables_dir: str, penalizer_coef: float = 0.0) -> DataFrame:
+    """Fit Gamma-Gamma by penalised maximum likelihood on valid customers."""
     inputs = model_inputs_of(spark, tables_dir)
     valuation.input_check_counts(inputs)
-    return _one_row(spark, fitting.fit_gamma_gamma(inputs), GAMMA_GAMMA_FIT_SCHEMA)
+    return _one_row(spark, fitting.fit_gamma_gamma(inputs, penalizer_coef), GAMMA_GAMMA_FIT_SCHEMA)
 
 
 def bgnbd_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -356,37 +367,82 @@ def gamma_gamma_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def _stored(spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID):
-    return valuation.stored_params(tables.model_fits(spark, tables_dir), fit_id)
+def refresh_model_fits(
+    spark: SparkSession, tables_dir: str, penalizer_coef: float = 0.0, fits_dir: str | None = None
+) -> DataFrame:
+    """Refit both models on the current purchases and store them as a new fit; returns all stored fits.
+
+    ``fits_dir`` is the folder of the growing table, by default a new one; scoring jobs take
+    it too.  Fits of ``model_fits`` that it lacks are stored first.  If a fit fails,
+    nothing is stored.
+    """
+    from tillsight.plans import model_fits
+
+    folder = fits_dir or job_folder(spark, "model-fits")
+    inputs = model_inputs_of(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    valuation.input_check_counts(inputs)
+    bg_fit, gg_fit = fitting.fit_models(inputs, penalizer_coef)
+    model_fits.add_fit(tables.model_fits(spark, tables_dir), folder, bg_fit, gg_fit, penalizer_coef)
+    inputs.unpersist()
+    return model_fits.read_fits(spark, folder)
 
 
-def predicted_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected purchases per customer over 360 days from stored fit 7301."""
-    bg, _gg = _stored(spark, tables_dir)
+def forecast_backtest(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2025-01-01 00:00:00", end: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Fit both models on purchases before ``cutoff`` and compare their forecasts with what followed."""
+    from tillsight.plans import backtest
+
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return backtest.forecast_backtest(
+        purchases, customers, dt.datetime.fromisoformat(cutoff), dt.datetime.fromisoformat(end)
+    )
+
+
+def _stored(spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID, fits_dir: str | None = None):
+    """Parameters of a fit in ``fits_dir``, or in the table ``model_fits`` without one."""
+    from tillsight.plans.model_fits import read_fits
+
+    fits = read_fits(spark, fits_dir) if fits_dir else tables.model_fits(spark, tables_dir)
+    return valuation.stored_params(fits, fit_id)
+
+
+def predicted_transactions(
+    spark: SparkSession, tables_dir: str, horizon_days: float = 360, fit_id: int = valuation.DEFAULT_FIT_ID, fits_dir: str | None = None
+) -> DataFrame:
+    """Expected purchases per customer over the coming days from a stored fit."""
+    bg, _gg = _stored(spark, tables_dir, fit_id, fits_dir)
     return model_inputs_of(spark, tables_dir).select(
-        "customer_id", valuation.predicted_transactions_col(bg, 360).alias("predicted_transactions")
+        "customer_id", valuation.predicted_transactions_col(bg, horizon_days).alias("predicted_transactions")
     )
 
 
-def expected_order_value(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Expected spend per purchase per customer from stored fit 7301."""
-    _bg, gg = _stored(spark, tables_dir)
+def expected_order_value(
+    spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID, fits_dir: str | None = None
+) -> DataFrame:
+    """Expected spend per purchase per customer from a stored fit."""
+    _bg, gg = _stored(spark, tables_dir, fit_id, fits_dir)
     return model_inputs_of(spark, tables_dir).select(
         "customer_id", valuation.expected_order_value_col(gg).alias("expected_order_value")
     )
 
 
-def discounted_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Discounted expected revenue over 12 months (monthly rate 0.01) from stored fit 7301."""
-    bg, gg = _stored(spark, tables_dir)
+def discounted_clv(
+    spark: SparkSession, tables_dir: str, months: int = 12, discount_rate: float = 0.01,
+    fit_id: int = valuation.DEFAULT_FIT_ID, fits_dir: str | None = None,
+) -> DataFrame:
+    """Expected revenue over the coming months, discounted by a monthly rate, from a stored fit."""
+    bg, gg = _stored(spark, tables_dir, fit_id, fits_dir)
     return model_inputs_of(spark, tables_dir).select(
-        "customer_id", valuation.discounted_clv_col(bg, gg, 12, 0.01).alias("clv")
+        "customer_id", valuation.discounted_clv_col(bg, gg, months, discount_rate).alias("clv")
     )
 
 
-def probability_alive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability that each customer is still an active buyer, from stored fit 7301."""
-    bg, _gg = _stored(spark, tables_dir)
+def probability_alive(
+    spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID, fits_dir: str | None = None
+) -> DataFrame:
+    """Probability that each customer is still an active buyer, from a stored fit."""
+    bg, _gg = _stored(spark, tables_dir, fit_id, fits_dir)
     return model_inputs_of(spark, tables_dir).select(
         "customer_id", valuation.probability_alive_col(bg).alias("p_alive")
     )
@@ -395,18 +451,43 @@ def probability_alive(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ scored customers
 
 
-def scored_of(
-    spark: SparkSession, tables_dir: str, fit_id: int = valuation.DEFAULT_FIT_ID, tiers: str = "exact"
+def scored_of(spark: SparkSession, tables_dir: str, tiers: str = "exact") -> DataFrame:
+    """Customers scored with the default settings, kept for reuse."""
+    return score_customers(spark, tables_dir, tiers=tiers).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def score_customers(
+    spark: SparkSession,
+    tables_dir: str,
+    fit_id: int = valuation.DEFAULT_FIT_ID,
+    fits_dir: str | None = None,
+    as_of=None,
+    scoring: str = rfm.QUARTILE,
+    horizon_days: float = 360,
+    months: int = 12,
+    discount_rate: float = 0.01,
+    tiers: str = "exact",
 ) -> DataFrame:
-    bg, gg = _stored(spark, tables_dir, fit_id)
-    return score_segmented(segments_of(spark, tables_dir), bg, gg, tiers=tiers).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    """Segments, expected purchases, CLV and CLV tier per customer, from a stored fit.
 
+    ``fits_dir`` is the table that ``refresh_model_fits`` keeps; by default the fit is looked up
+    in ``model_fits``.
+    """
+    bg, gg = _stored(spark, tables_dir, fit_id, fits_dir)
+    segmented = segments_of(spark, tables_dir, as_of, scoring)
+    return score_segmented(segmented, bg, gg, horizon_days, months, discount_rate, tiers=tiers)
 
-def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Segments, expected purchases (360 days), CLV (12 months) and CLV tier per customer."""
-    return scored_of(spark, tables_dir)
+
+def scenario_comparison(spark: SparkSession, tables_dir: str, scenarios=None) -> DataFrame:
+    """Segments, expected purchases and CLV under several settings, by default five common ones.
+
+    ``scenarios`` is a list of ``tillsight.plans.scenarios.Scenario``.
+    """
+    from tillsight.plans.scenarios import DEFAULT_SCENARIOS, compare_scenarios
+
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    totals = rfm.customer_totals(purchases, customers)
+    return compare_scenarios(totals, tables.model_fits(spark, tables_dir), scenarios or DEFAULT_SCENARIOS)
 
 
 def clv_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,9 +525,9 @@ def clv_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return box_stats(scored_of(spark, tables_dir), "clv", "clv_segment")
 
 
-def top_customers_by_clv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 customers with the highest predicted CLV."""
-    return reports.top_customers_by_clv(scored_of(spark, tables_dir), 100)
+def top_customers_by_clv(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` customers with the highest predicted CLV."""
+    return reports.top_customers_by_clv(scored_of(spark, tables_dir), k)
 
 
 def clv_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -496,11 +577,11 @@ def load_and_preprocess(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ordered
 
 
-def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seeded synthetic purchases (seed 42) expanded from the customer table."""
+def generate_transactions(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Seeded synthetic purchases expanded from the customer table."""
     from tillsight.sources import synthetic
 
-    return synthetic.generate_transactions(tables.customers(spark, tables_dir), seed=42)
+    return synthetic.generate_transactions(tables.customers(spark, tables_dir), seed=seed)
 
 
 def write_dataset_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -527,12 +608,22 @@ def segment_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.segment_counts_by_month(purchases, customers=customers)
 
 
-def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Customers moving between segments from 2025-07-01 to 2026-01-01."""
+def customer_segment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer's segments as dated periods, written as the history table."""
+    from tillsight.plans import history
+
+    purchases, customers = purchases_and_customers(spark, tables_dir)
+    return write_table(history.segment_periods(purchases, customers), "segment-history")
+
+
+def segment_migration(
+    spark: SparkSession, tables_dir: str, from_as_of: str = "2025-07-01 00:00:00", to_as_of: str = "2026-01-01 00:00:00"
+) -> DataFrame:
+    """Customers moving between segments from one instant to another."""
     from tillsight.plans import history
 
     purchases, customers = purchases_and_customers(spark, tables_dir)
-    return history.segment_migration(purchases, customers=customers)
+    return history.segment_migration(purchases, from_as_of, to_as_of, customers)
 
 
 def incremental_rfm_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import series_kernels
@@ -12,6 +12,23 @@ from tillsight.operators.valuation import BgNbdParams, GammaGammaParams
 from tillsight.schemas import RESULT_COLUMNS, SEGMENT_COLUMNS
 
 
+def value_columns(
+    bg: BgNbdParams, gg: GammaGammaParams, horizon_days: float, months: int, discount_rate: float
+) -> tuple[Column, Column]:
+    """Expected purchases and CLV of rows with model inputs, from one pass of the series kernel.
+
+    Each is null for customers failing its model's input checks.
+    """
+    kernel = series_kernels.horizon_and_discounted_col(
+        horizon_days, months, discount_rate, float(valuation.DAYS_PER_MONTH), bg.r, bg.alpha, bg.a, bg.b
+    )
+    both = kernel(F.col("x"), F.col("tx"), F.col("T"))
+    eov = valuation.expected_order_value_col(gg)
+    predicted = F.when(F.col("bgnbd_ok") & ~F.isnan(both["predicted"]), both["predicted"])
+    discounted = F.when(~F.isnan(both["discounted"]), both["discounted"])
+    return predicted, F.when(F.col("bgnbd_ok") & eov.isNotNull(), eov * discounted)
+
+
 def score_segmented(
     segmented: DataFrame,
     bg: BgNbdParams,
@@ -31,16 +48,10 @@ def score_segmented(
     final projection; ``tiers="approx"`` uses sketch edges instead.
     """
     with_inputs = valuation.with_model_inputs(segmented, inputs)
-    kernel = series_kernels.horizon_and_discounted_col(
-        horizon_days, months, discount_rate, float(valuation.DAYS_PER_MONTH), bg.r, bg.alpha, bg.a, bg.b
-    )
-    both = kernel(F.col("x"), F.col("tx"), F.col("T"))
-    eov = valuation.expected_order_value_col(gg)
-    predicted = F.when(F.col("bgnbd_ok") & ~F.isnan(both["predicted"]), both["predicted"])
-    discounted = F.when(~F.isnan(both["discounted"]), both["discounted"])
+    predicted, clv = value_columns(bg, gg, horizon_days, months, discount_rate)
     scored = with_inputs.select(
         *SEGMENT_COLUMNS,
         predicted.alias("predicted_transactions"),
-        F.when(F.col("bgnbd_ok") & eov.isNotNull(), eov * discounted).alias("clv"),
+        clv.alias("clv"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     return reports.clv_tiers(scored, approximate=(tiers == "approx")).select(*RESULT_COLUMNS)

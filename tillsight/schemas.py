@@ -34,6 +34,17 @@ CSV_LINES = T.StructType(
     ]
 )
 
+# Fitted model parameters: alpha in days, v in currency units.
+MODEL_FITS = T.StructType(
+    [
+        T.StructField("fit_id", T.LongType()),
+        T.StructField("fitted_at", T.TimestampNTZType()),
+        T.StructField("penalizer_coef", T.DoubleType()),
+        *[T.StructField(name, T.DoubleType()) for name in ("r", "alpha", "a", "b", "p", "q", "v")],
+        T.StructField("note", T.StringType()),
+    ]
+)
+
 RFM = T.StructType(
     [
         T.StructField("customer_id", T.LongType()),

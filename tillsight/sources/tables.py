@@ -34,6 +34,16 @@ def csv_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "csv_lines")
 
 
+def receipts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "receipts")
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in any store that Spark reaches."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
+
+
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder under the checkpoint root; return it read back."""
     path = job_folder(df.sparkSession, name)
