@@ -12,14 +12,14 @@ continuous column (mean spend, CLV) has hundreds of millions of values.
 2. A second aggregate counts, per group, the values below each bracket and
    the copies of each distinct value inside the brackets (ties collapse into
    one row, so a value held by a third of the rows costs one row; the rest
-   is bounded by about ``8 n / accuracy`` values per bracket).  The exact
-   order statistics are read from those sorted (value, copies) pairs.
+   is bounded by about ``8 n / accuracy`` values per bracket).  A running count
+   over the values of a bracket then picks the order statistics.
 
 The result is the linearly interpolated quantile at position ``(n - 1) p`` in
 sorted order, computed as ``lo + (hi - lo) * frac`` so that equal neighbours
-give exactly their value.  Only one row per group (the edges) reaches the
-driver.  Should a bracket ever miss, that group falls back to Spark's exact
-``percentile``.
+give exactly their value.  Only the edges reach the Spark driver.  Should a bracket
+miss its position, both steps run again with wider ones; the widest reach from
+the smallest value to the largest.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
@@ -50,149 +50,93 @@ def exact_quantiles(
     nulls are skipped and groups with no value are absent.  The result has one
     entry per group, so it is small by construction.
     """
-    group_cols = list(group_cols)
-    probs = [float(p) for p in probs]
-    v = F.col(column).cast("double")
-    vals = df.select(*group_cols, v.alias("_v")).filter(F.col("_v").isNotNull())
-    delta = 3.0 / accuracy
-    bracket_probs = []
-    for p in probs:
-        bracket_probs += [max(0.0, p - delta), min(1.0, p + delta)]
-    first = (
+    group_cols, probs = list(group_cols), [float(p) for p in probs]
+    vals = df.select(*group_cols, F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    margin = 3.0 / accuracy
+    while True:
+        stats = _brackets(vals, probs, group_cols, accuracy, margin)
+        edges = _order_statistics(vals, probs, group_cols, stats) if stats else {}
+        if len(edges) == len(stats) * len(probs):
+            break
+        margin *= 10
+
+    def quantile(key: tuple, i: int) -> float:
+        position = (stats[key]["n"] - 1) * probs[i]
+        return _interpolate(*edges[key, i], position - math.floor(position))
+
+    return {
+        key: {"n": st["n"], "min": st["min"], "max": st["max"], "q": [quantile(key, i) for i in range(len(probs))]}
+        for key, st in stats.items()
+    }
+
+
+def _brackets(vals: DataFrame, probs: list[float], group_cols: list[str], accuracy: int, margin: float) -> dict:
+    """Per group the count, the range, and two values around each wanted position."""
+    wanted = [min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)]
+    rows = (
         vals.groupBy(*group_cols)
         .agg(
             F.count("*").alias("_n"),
             F.min("_v").alias("_min"),
             F.max("_v").alias("_max"),
-            F.percentile_approx("_v", bracket_probs, accuracy).alias("_br"),
+            F.percentile_approx("_v", wanted, accuracy).alias("_br"),
         )
+        .filter(" and ".join(["_n > 0"] + [f"`{c}` is not null" for c in group_cols]))
         .collect()
     )
-    if not first:
-        return {}
     stats = {}
-    for row in first:
-        key = tuple(row[c] for c in group_cols)
-        stats[key] = {"n": row["_n"], "min": row["_min"], "max": row["_max"], "br": row["_br"]}
-
-    # Second pass: per group, how many values lie below each bracket, and
-    # (value, copies) for the distinct values inside any bracket.  Ties
-    # collapse into one row, so a value held by a third of the rows costs one
-    # row; the rest is bounded by the bracket width of about 8 n / accuracy.
-    bounds_rows = []
-    for key, st in stats.items():
-        rec = list(key)
-        for i in range(len(probs)):
-            rec += [float(st["br"][2 * i]), float(st["br"][2 * i + 1])]
-        bounds_rows.append(rec)
-    bound_cols = []
-    for i in range(len(probs)):
-        bound_cols += [f"_lo{i}", f"_hi{i}"]
-    spark = df.sparkSession
-    key_types = dict(vals.dtypes)
-    schema = ", ".join(
-        [f"`{c}` {key_types[c]}" for c in group_cols] + [f"{c} double" for c in bound_cols]
+    for row in rows:
+        ends = {0.0: row["_min"], 1.0: row["_max"]}
+        brackets = [float(ends.get(p, v)) for p, v in zip(wanted, row["_br"])]
+        stats[tuple(row[c] for c in group_cols)] = {"n": row["_n"], "min": row["_min"], "max": row["_max"], "brackets": brackets}
+    return stats
+
+
+def _order_statistics(vals: DataFrame, probs: list[float], group_cols: list[str], stats: dict) -> dict:
+    """``{(group_key, i): (lower, upper)}``: the values on both sides of the i-th position.
+
+    A position outside its bracket has no entry.
+    """
+    types = dict(vals.dtypes)
+    bounds = vals.sparkSession.createDataFrame(
+        [(*key, st["n"], *st["brackets"]) for key, st in stats.items()],
+        ", ".join([f"`{c}` {types[c]}" for c in group_cols] + ["_n long"]
+                  + [f"_lo{i} double, _hi{i} double" for i in range(len(probs))]),
     )
-    bounds = spark.createDataFrame(bounds_rows, schema=schema)
     # One row per group: the group count is bounded by the caller's design
     # (one global group, four tiers, or the months of the span).
-    if group_cols:
-        joined = vals.join(F.broadcast(bounds), on=group_cols, how="inner")
-    else:
-        joined = vals.crossJoin(F.broadcast(bounds))
-    v = F.col("_v")
-    inside = None
-    mask = F.lit(0)
-    for i in range(len(probs)):
-        lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        term = (v >= lo) & (v <= hi)
-        inside = term if inside is None else inside | term
-        mask = mask + F.when(v < lo, F.lit(1 << i)).otherwise(F.lit(0))
+    bounded = vals.join(F.broadcast(bounds), on=group_cols) if group_cols else vals.crossJoin(F.broadcast(bounds))
+    # Bit i tells whether a value lies below the i-th bracket, or inside it.
+    below, inside = (
+        sum((F.when(F.expr(test.format(i=i)), 1 << i).otherwise(0) for i in range(len(probs))), F.lit(0))
+        for test in ("_v < _lo{i}", "_v between _lo{i} and _hi{i}")
+    )
     cells = (
-        joined.select(
-            *group_cols,
-            F.when(inside, v).alias("_k"),
-            F.when(~inside, mask).alias("_mask"),
-        )
-        .groupBy(*group_cols, "_k", "_mask")
-        .count()
+        bounded.select(*group_cols, "_n", "_v", below.alias("_below"), inside.alias("_inside"))
+        .withColumn("_v", F.when(F.col("_inside") != 0, F.col("_v")))
+        .groupBy(*group_cols, "_n", "_v", "_below", "_inside")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+    )
+    position = F.element_at(F.array(*map(F.lit, probs)), F.col("_i") + 1) * (F.col("_n") - 1)
+    by_bracket = (
+        cells.withColumn("_i", F.explode(F.array(*map(F.lit, range(len(probs))))))
+        .withColumn("_v", F.expr("case when shiftright(_inside, _i) & 1 = 1 then _v end"))
+        .filter("_v is not null or shiftright(_below, _i) & 1 = 1")
+    )
+    # Values below the bracket have no value here and are counted first.
+    upto = F.sum("_copies").over(Window.partitionBy(*group_cols, "_i").orderBy(F.asc_nulls_first("_v")))
+    lower = F.floor(position)
+    upper = F.least(lower + 1, F.col("_n") - 1)
+    at = lambda rank: F.max(F.when((F.col("_upto") - F.col("_copies") <= rank) & (rank < F.col("_upto")), F.col("_v")))
+    picked = (
+        by_bracket.withColumn("_upto", upto)
+        .filter("_v is not null")
+        .groupBy(*group_cols, "_i")
+        .agg(at(lower).alias("_lower"), at(upper).alias("_upper"))
+        .filter("_lower is not null and _upper is not null")
         .collect()
     )
-    per_group: dict = {}
-    for row in cells:
-        key = tuple(row[c] for c in group_cols)
-        per_group.setdefault(key, []).append((row["_k"], row["_mask"], row["count"]))
-
-    out = {}
-    fallback_keys = []
-    for key, st in stats.items():
-        n = st["n"]
-        rows = per_group.get(key, [])
-        qs = []
-        ok = True
-        for i, p in enumerate(probs):
-            lo_b, hi_b = float(st["br"][2 * i]), float(st["br"][2 * i + 1])
-            below = 0
-            window = []
-            for k, m, c in rows:
-                if k is None:
-                    if m & (1 << i):
-                        below += c
-                elif k < lo_b:
-                    below += c
-                elif k <= hi_b:
-                    window.append((k, c))
-            window.sort()
-            pos = (n - 1) * p
-            lo_idx = int(math.floor(pos))
-            frac = pos - lo_idx
-            hi_idx = min(lo_idx + 1, n - 1)
-            a = _value_at_rank(window, lo_idx - below)
-            b = _value_at_rank(window, hi_idx - below)
-            if a is None or b is None:
-                ok = False
-                break
-            qs.append(_interpolate(a, b, frac))
-        if ok:
-            out[key] = {"n": n, "min": st["min"], "max": st["max"], "q": qs}
-        else:
-            fallback_keys.append(key)
-    if fallback_keys:
-        out.update(_spark_percentile(vals, group_cols, probs, fallback_keys, stats))
-    return out
-
-
-def _value_at_rank(window, rank):
-    """Value at 0-based ``rank`` within sorted (value, copies) pairs."""
-    if rank < 0:
-        return None
-    seen = 0
-    for value, copies in window:
-        seen += copies
-        if rank < seen:
-            return value
-    return None
-
-
-def _spark_percentile(vals, group_cols, probs, keys, stats):
-    """Exact fallback for groups whose bracket missed (not expected to run)."""
-    sub = vals
-    if group_cols:
-        cond = None
-        for key in keys:
-            term = None
-            for c, k in zip(group_cols, key):
-                t = F.col(c).eqNullSafe(F.lit(k))
-                term = t if term is None else term & t
-            cond = term if cond is None else cond | term
-        sub = vals.filter(cond)
-    rows = sub.groupBy(*group_cols).agg(F.percentile("_v", probs).alias("_q")).collect()
-    res = {}
-    for row in rows:
-        key = tuple(row[c] for c in group_cols)
-        st = stats[key]
-        res[key] = {"n": st["n"], "min": st["min"], "max": st["max"], "q": list(row["_q"])}
-    return res
+    return {(tuple(row[c] for c in group_cols), row["_i"]): (row["_lower"], row["_upper"]) for row in picked}
 
 
 def approx_quantiles(
