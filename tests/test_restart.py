@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning
 from tillsight.plans import incremental
+from tillsight.plans.store import KeyedStore
 from tillsight.streaming import arrivals
 from tillsight.streaming import jobs as streams
 
@@ -89,11 +90,7 @@ def test_replayed_micro_batch_is_not_counted_twice(spark, tables):
     purchases, customers = tables
     store = incremental.summary_store(spark, tempfile.mkdtemp(prefix="store-"))
 
-    def combine(current, batch):
-        clean = cleaning.known_customer_rows(batch, customers)
-        return incremental.combine_totals(current, incremental.partial_totals(clean))
-
-    merge = streams._merge_into(store, combine)
+    merge = streams._merge_into(store, lambda batch: incremental.partial_totals(batch, customers))
     batch = cleaning.dedup_rows(cleaning.with_nan_amounts_as_null(purchases))
     merge(batch, 0)
     merge(batch, 0)
@@ -163,3 +160,20 @@ def test_late_window_revenue_drops_only_rows_behind_the_watermark(spark, tmp_pat
         dt.date(2024, 1, 2): (1, 20.0),
         dt.date(2024, 1, 20): (1, 5.0),
     }
+
+
+def test_many_small_merges_leave_few_parts_and_the_same_table(spark, tmp_path):
+    store = KeyedStore(
+        spark, str(tmp_path / "store"), "k long, n long", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n"))
+    )
+    large = spark.range(1000).selectExpr("id as k", "1L as n")
+    store.merge(["all"], lambda _new: large)
+    first = store.parts()
+    for i in range(12):
+        store.merge([f"batch={i}"], lambda _new: large.where(f"k = {i % 3}"))
+        store.merge([f"batch={i}"], lambda _new: large)
+    assert store.merged() == {"all", *(f"batch={i}" for i in range(12))}
+    # The large part was never written again, and the small ones were folded.
+    assert store.parts()[-1] == first[0] and len(store.parts()) <= 3
+    rows = {r.k: r.n for r in store.table().collect()}
+    assert len(rows) == 1000 and [rows[k] for k in range(4)] == [5, 5, 5, 1]

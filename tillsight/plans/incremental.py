@@ -29,13 +29,27 @@ SUMMARY_SCHEMA = (
 )
 
 
+def fold_totals(totals: DataFrame) -> DataFrame:
+    """One row per customer from totals of several batches: minima, maxima and sums."""
+    return totals.groupBy("customer_id").agg(
+        F.min("first_purchase_at").alias("first_purchase_at"),
+        F.max("last_purchase_at").alias("last_purchase_at"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("cents_total").cast("decimal(38,2)").alias("cents_total"),
+        F.sum("priced_rows").alias("priced_rows"),
+    )
+
+
 def summary_store(spark: SparkSession, path: str) -> KeyedStore:
-    return KeyedStore(spark, path, SUMMARY_SCHEMA)
+    return KeyedStore(spark, path, SUMMARY_SCHEMA, fold_totals)
 
 
-def partial_totals(clean: DataFrame) -> DataFrame:
-    """Per-customer additive totals of a batch of clean purchases, in the store's layout."""
-    return rfm.customer_totals(clean).select(
+def partial_totals(purchases: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """Per-customer additive totals of a batch of distinct purchases, in the store's layout.
+
+    With ``customers``, others are dropped after grouping.
+    """
+    return rfm.customer_totals(purchases, customers).select(
         "customer_id",
         "first_purchase_at",
         "last_purchase_at",
@@ -45,24 +59,6 @@ def partial_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def combine_totals(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Upsert by customer id (one row per id on each side): min, max and sums."""
-    o, n = old.alias("o"), new.alias("n")
-    j = o.join(n, F.col("o.customer_id") == F.col("n.customer_id"), "full")
-
-    def add(c, zero):
-        return F.coalesce(F.col(f"o.{c}"), zero) + F.coalesce(F.col(f"n.{c}"), zero)
-
-    return j.select(
-        F.coalesce("o.customer_id", "n.customer_id").alias("customer_id"),
-        F.least("o.first_purchase_at", "n.first_purchase_at").alias("first_purchase_at"),
-        F.greatest("o.last_purchase_at", "n.last_purchase_at").alias("last_purchase_at"),
-        add("frequency", F.lit(0)).cast("long").alias("frequency"),
-        add("cents_total", F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)").alias("cents_total"),
-        add("priced_rows", F.lit(0)).cast("long").alias("priced_rows"),
-    )
-
-
 def _day_token(day: dt.date) -> str:
     return f"day={day.isoformat()}"
 
@@ -91,12 +87,11 @@ def arrivals_on(purchases: DataFrame, days: list[dt.date]) -> DataFrame:
 def merge_days(
     store: KeyedStore, purchases: DataFrame, customers: DataFrame, days: list[dt.date]
 ) -> int | None:
-    """Upsert the arrivals of ``days`` (skipping days already merged) as one new version."""
+    """Upsert the arrivals of ``days``, skipping days already merged."""
 
-    def build(current: DataFrame, tokens: list[str]) -> DataFrame:
+    def build(tokens: list[str]) -> DataFrame:
         todo = [dt.date.fromisoformat(t.split("=", 1)[1]) for t in tokens]
-        arrivals = arrivals_on(purchases, todo)
-        return combine_totals(current, partial_totals(cleaning.clean_purchases(arrivals, customers)))
+        return partial_totals(cleaning.distinct_purchases(arrivals_on(purchases, todo)), customers)
 
     return store.merge([_day_token(d) for d in days], build)
 
@@ -118,9 +113,9 @@ def catch_up(
     all_days = sorted(
         r["d"] for r in purchases.select(F.to_date("ingested_at").alias("d")).distinct().collect()
     )
-    _v, _t, merged = store.read()
+    merged = store.merged()
     pending = [d for d in all_days if _day_token(d) not in merged]
-    version = _v
+    version = store.latest()
     for i in range(0, len(pending), days_per_commit):
         version = merge_days(store, purchases, customers, pending[i : i + days_per_commit])
     return version

@@ -32,7 +32,7 @@ from tillsight.operators import (
 from tillsight.operators.distributions import auto_histogram, box_stats
 from tillsight.plans.scoring import score_segmented
 from tillsight.schemas import CUSTOMERS, RESULTS, TRANSACTIONS
-from tillsight.session import job_folder
+from tillsight.session import job_folder, kept_folder
 from tillsight.sources import csv_files, tables
 from tillsight.sources.tables import write_table
 
@@ -626,16 +626,26 @@ def segment_migration(
     return history.segment_migration(purchases, from_as_of, to_as_of, customers)
 
 
-def incremental_rfm_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge every arrival day into a stored per-customer summary; return the stored table."""
+def incremental_rfm_merge(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merge every arrival day into a stored per-customer summary; return the stored table.
+
+    A later run continues from the first unmerged day.  ``store_dir`` names the summary of a
+    purchases table that grows; the default belongs to the table's present files.
+    """
     from tillsight.plans import incremental
 
     purchases, customers = load_inputs(spark, tables_dir)
-    store = incremental.summary_store(spark, job_folder(spark, "rfm-summary"))
+    store = incremental.summary_store(spark, store_dir or _kept(spark, "rfm-summary", purchases, customers))
     incremental.catch_up(store, purchases, customers)
     return incremental.summary_view(store.table())
 
 
+def _kept(spark: SparkSession, name: str, *sources: DataFrame) -> str:
+    """A folder that later runs over the same input files find again."""
+    version = tables.version_of(*sources)
+    return kept_folder(spark, f"{name}-{version}") if version else job_folder(spark, name)
+
+
 def kmeans_rfm_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means clusters (seed 42) on standardised RFM; centroids written in original units."""
     from tillsight.operators.clustering import kmeans_clusters
@@ -652,7 +662,13 @@ def _stream_of(spark: SparkSession, tables_dir: str):
     """The purchase stream replayed from the table in arrival order (four months per batch)."""
     from tillsight.streaming import arrivals
 
-    return arrivals.read_arrivals(spark, arrivals.replay_of_tables(spark, tables_dir), 4)
+    purchases = tables.purchases(spark, tables_dir)
+    return arrivals.read_arrivals(spark, arrivals.replay_landing(purchases, _kept(spark, "landing", purchases)), 4)
+
+
+def _stream_folder(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a stream over these tables keeps its progress and results, so that it can go on after a stop."""
+    return _kept(spark, name, *load_inputs(spark, tables_dir))
 
 
 def _run(query) -> None:
@@ -666,7 +682,7 @@ def streaming_rfm_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tillsight.streaming import jobs as streams
 
     q, store = streams.rfm_state(
-        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-rfm")
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), _stream_folder(spark, tables_dir, "stream-rfm")
     )
     _run(q)
     return streams.rfm_state_view(store)
@@ -677,7 +693,7 @@ def streaming_first_purchases(spark: SparkSession, tables_dir: str) -> DataFrame
     from tillsight.streaming import jobs as streams
 
     q, store = streams.first_purchases(
-        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-firsts")
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), _stream_folder(spark, tables_dir, "stream-firsts")
     )
     _run(q)
     return store.table()
@@ -688,7 +704,7 @@ def streaming_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame
     from tillsight.streaming import jobs as streams
 
     q, store = streams.cohort_activity(
-        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), job_folder(spark, "stream-cohorts")
+        spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), _stream_folder(spark, tables_dir, "stream-cohorts")
     )
     _run(q)
     return streams.cohort_activity_view(store)
@@ -698,7 +714,7 @@ def streaming_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily purchases, buyers and revenue by purchase day from the purchase stream."""
     from tillsight.streaming import jobs as streams
 
-    q, store = streams.daily_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-daily"))
+    q, store = streams.daily_revenue(spark, _stream_of(spark, tables_dir), _stream_folder(spark, tables_dir, "stream-daily"))
     _run(q)
     return streams.daily_revenue_view(store)
 
@@ -708,7 +724,7 @@ def streaming_purchase_validation(spark: SparkSession, tables_dir: str) -> DataF
     from tillsight.streaming import jobs as streams
     from tillsight.schemas import PURCHASES
 
-    out = job_folder(spark, "stream-validation")
+    out = _stream_folder(spark, tables_dir, "stream-validation")
     q = streams.purchase_validation(spark, _stream_of(spark, tables_dir), tables.customers(spark, tables_dir), out)
     _run(q)
     return spark.read.parquet(f"{out}/valid").select(*[f.name for f in PURCHASES.fields])
@@ -718,28 +734,26 @@ def streaming_late_window_revenue(spark: SparkSession, tables_dir: str) -> DataF
     """Daily revenue windows closed by a 3-day watermark; rows arriving after their window closed are dropped."""
     from tillsight.streaming import jobs as streams
 
-    q, store = streams.late_window_revenue(spark, _stream_of(spark, tables_dir), job_folder(spark, "stream-windows"))
+    q, store = streams.late_window_revenue(spark, _stream_of(spark, tables_dir), _stream_folder(spark, tables_dir, "stream-windows"))
     _run(q)
     return streams.late_window_view(store)
 
 
-def customer_analysis_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole run with fitted models (penalizer 0); returns the 14-column results.
+def customer_analysis_run(
+    spark: SparkSession, tables_dir: str, horizon_days: float = 360, months: int = 12, discount_rate: float = 0.01,
+    penalizer_coef: float = 0.0,
+) -> DataFrame:
+    """The whole run with freshly fitted models; returns the 14-column results.
 
-    The run root is fixed per table folder under the checkpoint root, so a
-    rerun reuses the staged clean inputs.
+    A rerun on unchanged tables reuses the cleaned inputs.
     """
-    import hashlib
-    import os
-
     from tillsight.plans.pipeline import customer_analysis
-    from tillsight.session import checkpoint_root
 
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    run_root = os.path.join(checkpoint_root(spark), "tillsight", f"analysis-{key}")
     purchases, customers = load_inputs(spark, tables_dir)
-    return customer_analysis(spark, purchases, customers, run_root)["results"]
-
+    run_root = kept_folder(spark, "analysis")
+    return customer_analysis(
+        spark, purchases, customers, run_root, horizon_days, months, discount_rate, penalizer_coef
+    )["results"]
 
 
 def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:

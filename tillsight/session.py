@@ -27,8 +27,6 @@ BASE_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
-    # The streaming jobs remember every purchase; this keeps that state on disk.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -84,6 +82,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def kept_folder(spark: SparkSession, name: str) -> str:
+    """The folder of this name that all sessions share, for tables that later runs continue.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``; this one
+    lies beside them.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return os.path.join(shared, "tillsight-kept", name)
+
+
 def job_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one job's tables."""
     root = checkpoint_root(spark)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.session import job_folder
 
@@ -44,6 +46,32 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(location)
 
 
+def version_of(*sources: DataFrame) -> str | None:
+    """A short name for the files behind tables, from their paths, sizes and times.
+
+    It changes when a file is added, removed or written again.  None if a table is not
+    read straight from files.  Only the files' own data are looked at, not their rows' columns.
+    """
+    if not all(source.inputFiles() for source in sources):
+        return None
+    text = []
+    for source in sources:
+        files = source.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        row = files.agg(F.count("*"), F.sum("file_size"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        text += map(str, row)
+    return hashlib.sha256(" ".join(text).encode()).hexdigest()[:16]
+
+
+def complete_copy(spark: SparkSession, folder: str) -> str | None:
+    """A sub-folder of ``folder`` that a finished write left behind, or None."""
+    if not folder_exists(spark, folder):
+        return None
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    children = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(location)
+    paths = sorted(os.path.join(folder, c.getPath().getName()) for c in children)
+    return next((p for p in paths if folder_exists(spark, os.path.join(p, "_SUCCESS"))), None)
+
+
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet in a new folder under the checkpoint root; return it read back."""
     path = job_folder(df.sparkSession, name)

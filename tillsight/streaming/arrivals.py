@@ -10,14 +10,14 @@ runs.  The replay does not change, add or drop rows.
 
 from __future__ import annotations
 
-import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.schemas import PURCHASES
-from tillsight.session import checkpoint_root
+from tillsight.sources.tables import complete_copy
 
 PERIOD_FORMATS = {"day": "yyyy-MM-dd", "week": "yyyy-MM-dd", "month": "yyyy-MM"}
 
@@ -36,49 +36,36 @@ def replay_landing(
     One Spark job writes every period; the period folders are then renamed
     ``arrivals-000000, arrivals-000001, ...`` in arrival order and their
     files' modification times set in that order, which is the order a file
-    stream reads them.  Returns the glob that a file stream reads.  A folder
-    already completed by an earlier replay (``_REPLAYED`` marker) is reused
-    as it is.
+    stream reads them.  Returns the glob that a file stream reads.  Each replay
+    writes a new folder below ``landing`` and marks it when complete (``_SUCCESS``); one
+    completed earlier is reused as it is, one that was stopped is left alone.
     """
     spark = purchases.sparkSession
-    glob = os.path.join(landing, "arrivals-*")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    mpath = jvm.org.apache.hadoop.fs.Path(os.path.join(landing, "_REPLAYED"))
-    fs = mpath.getFileSystem(conf)
-    if fs.exists(mpath):
-        return glob
-    staging = os.path.join(landing, "_staging")
+    done = complete_copy(spark, landing)
+    if done:
+        return os.path.join(done, "arrivals-*")
+    replay = os.path.join(landing, uuid.uuid4().hex[:12])
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(replay).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    staging = os.path.join(replay, "_staging")
     keyed = purchases.withColumn("_period", _period(F.col("ingested_at"), period).cast("string"))
     # Periods spread over the tasks; each period is split into at most
     # files_per_period files by a hash of the row.
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in purchases.columns]), F.lit(files_per_period))
-    (
-        keyed.repartition("_period", salt)
-        .write.mode("overwrite")
-        .partitionBy("_period")
-        .parquet(staging)
-    )
+    keyed.repartition("_period", salt).write.partitionBy("_period").parquet(staging)
     folders = sorted(
-        (status.getPath() for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)) if status.isDirectory()),
+        (status.getPath() for status in fs.listStatus(path(staging)) if status.isDirectory()),
         key=lambda p: p.getName(),
     )
     base_time = 1_000_000_000_000  # milliseconds; only the order matters
     for i, folder in enumerate(folders):
-        target = jvm.org.apache.hadoop.fs.Path(os.path.join(landing, f"arrivals-{i:06d}"))
-        fs.rename(folder, target)
+        target = path(os.path.join(replay, f"arrivals-{i:06d}"))
+        if not fs.rename(folder, target):
+            raise OSError(f"could not move {folder} to {target}")
         for status in fs.listStatus(target):
             fs.setTimes(status.getPath(), base_time + 1000 * i, -1)
-    fs.create(mpath).close()
-    return glob
-
-
-def replay_of_tables(spark: SparkSession, tables_dir: str, period: str = "month") -> str:
-    """Replay ``<tables_dir>/purchases.parquet`` under the checkpoint root, once per table folder."""
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    landing = os.path.join(checkpoint_root(spark), "tillsight", f"landing-{period}-{key}")
-    purchases = spark.read.parquet(os.path.join(tables_dir, "purchases.parquet"))
-    return replay_landing(purchases, landing, period)
+    fs.create(path(os.path.join(replay, "_SUCCESS"))).close()
+    return os.path.join(replay, "arrivals-*")
 
 
 def read_arrivals(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:

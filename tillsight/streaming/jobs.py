@@ -3,17 +3,15 @@
 Every job reads the purchase stream in arrival order with a static customer
 table beside it, and keeps its result in a ``KeyedStore``:
 
-* Spark's checkpoint folder records which files each micro-batch read and
-  the state of the duplicate filter, so a restarted query neither skips nor
-  rereads input;
+* Spark's checkpoint folder records which files each micro-batch read, so a
+  restarted query neither skips nor rereads input;
 * ``foreachBatch`` merges each micro-batch into the store under the token
   ``batch=<id>``; a batch that Spark replays after a stop finds its token
   already recorded and changes nothing.
 
-Exact repeats of a row are removed against all rows that arrived before, which
-Spark keeps in the state of the duplicate filter.  There is no watermark, so a
-file may land any time late and none of its rows is lost.  The state grows
-with the stream; the session keeps it on disk rather than in memory.
+Exact repeats of a row matter only to the jobs that add amounts up.  These keep an
+``ArrivalLog`` of the rows counted so far.  There is no watermark, so a file may land
+any time late and none of its rows is lost.
 
 All results stay correct with late rows: the stores hold additive totals
 (or sets) that late rows update, and views derived from them (the cohort of
@@ -33,19 +31,58 @@ from tillsight.functions.timecols import month_start, ntz_literal
 from tillsight.operators import cleaning, cohorts
 from tillsight.plans import incremental
 from tillsight.plans.store import KeyedStore
+from tillsight.sources.tables import folder_exists
 
 
 def _token(batch_id: int) -> str:
     return f"batch={batch_id}"
 
 
-def deduplicated(stream: DataFrame, nan_as_null: bool = True) -> DataFrame:
-    """Exact repeats (all five columns) removed; with ``nan_as_null`` NaN amounts
-    are read as null first, as the clean purchases require."""
-    columns = stream.columns
-    if nan_as_null:
-        stream = stream.withColumn("amount", nan_to_null("amount"))
-    return stream.dropDuplicates(columns)
+class ArrivalLog:
+    """Fingerprints of the rows counted so far, to count exact repeats once.
+
+    Repeats of a row agree in ``ingested_at``, so a micro-batch is compared only with the rows
+    that arrived in its own span of time.  Each micro-batch writes one folder, sorted
+    by arrival, and Parquet's statistics let a reader skip all others.  Nothing is kept
+    in memory or in Spark's state between micro-batches.
+    """
+
+    SCHEMA = "ingested_at timestamp_ntz, h1 long, h2 int, batch long"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        self.held: list[DataFrame] = []
+
+    def _hold(self, rows: DataFrame) -> DataFrame:
+        self.held.append(rows.persist())
+        return rows
+
+    def release(self) -> None:
+        """Free the cached rows of the last micro-batch."""
+        while self.held:
+            self.held.pop().unpersist()
+
+    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct ``rows`` that no earlier micro-batch held; they are logged under ``batch_id``.
+
+        A batch that Spark replays is compared with the batches before it, never with
+        its own log, and so gives the same rows again.
+        """
+        columns = rows.columns
+        # Two hashes of 64 and 32 bits: rows of one instant do not meet by chance.
+        marked = rows.dropDuplicates().withColumns({"h1": F.xxhash64(*columns), "h2": F.hash(*columns)})
+        marked = self._hold(marked)
+        span = marked.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+        own = f"{self.path}/batch={batch_id}"
+        fresh = marked
+        if span[0] is not None and folder_exists(self.spark, self.path):
+            log = self.spark.read.schema(self.SCHEMA).parquet(self.path).filter(
+                (F.col("batch") < batch_id) & F.col("ingested_at").between(ntz_literal(span[0]), ntz_literal(span[1]))
+            )
+            fresh = self._hold(marked.join(log.select("ingested_at", "h1", "h2"), ["ingested_at", "h1", "h2"], "left_anti"))
+        # A replayed batch logs its rows twice, which changes no comparison.
+        fresh.select("ingested_at", "h1", "h2").sortWithinPartitions("ingested_at").write.mode("append").parquet(own)
+        return fresh.select(*columns)
 
 
 def _start(stream: DataFrame, merge, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -54,9 +91,13 @@ def _start(stream: DataFrame, merge, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def _merge_into(store: KeyedStore, combine):
+def _merge_into(store: KeyedStore, totals, log: ArrivalLog | None = None):
+    """A micro-batch function that merges ``totals(batch)``; with ``log`` without exact repeats."""
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        store.merge([_token(batch_id)], lambda current, _tokens: combine(current, batch))
+        store.merge([_token(batch_id)], lambda _new: totals(log.first_seen(batch, batch_id) if log else batch))
+        if log:
+            log.release()
 
     return merge
 
@@ -69,14 +110,9 @@ def rfm_state(
 ) -> tuple[StreamingQuery, KeyedStore]:
     """Live per-customer summary (first/last purchase, rows, exact spend), late rows included."""
     store = incremental.summary_store(spark, os.path.join(out, "store"))
-    ids = customers.select("customer_id")
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        clean = cleaning.known_customer_rows(batch, ids)
-        return incremental.combine_totals(current, incremental.partial_totals(clean))
-
-    q = _start(deduplicated(stream), _merge_into(store, combine), os.path.join(out, "checkpoint"), **kw)
-    return q, store
+    log = ArrivalLog(spark, os.path.join(out, "counted"))
+    merge = _merge_into(store, lambda batch: incremental.partial_totals(batch, customers), log)
+    return _start(cleaning.with_nan_amounts_as_null(stream), merge, os.path.join(out, "checkpoint"), **kw), store
 
 
 def rfm_state_view(store: KeyedStore) -> DataFrame:
@@ -92,27 +128,21 @@ def first_purchases(
     spark: SparkSession, stream: DataFrame, customers: DataFrame, out: str, **kw
 ) -> tuple[StreamingQuery, KeyedStore]:
     """Each customer's earliest purchase time and earliest arrival; late rows can move the first."""
-    store = KeyedStore(spark, os.path.join(out, "store"), FIRSTS_SCHEMA)
-    ids = customers.select("customer_id")
 
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        part = (
-            cleaning.known_customer_rows(batch, ids)
-            .groupBy("customer_id")
-            .agg(
-                F.min("transaction_date").alias("first_purchase_at"),
-                F.min("ingested_at").alias("first_seen_at"),
-            )
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("customer_id").agg(
+            F.min("first_purchase_at").alias("first_purchase_at"), F.min("first_seen_at").alias("first_seen_at")
         )
-        o, n = current.alias("o"), part.alias("n")
-        return o.join(n, F.col("o.customer_id") == F.col("n.customer_id"), "full").select(
-            F.coalesce("o.customer_id", "n.customer_id").alias("customer_id"),
-            F.least("o.first_purchase_at", "n.first_purchase_at").alias("first_purchase_at"),
-            F.least("o.first_seen_at", "n.first_seen_at").alias("first_seen_at"),
+
+    store = KeyedStore(spark, os.path.join(out, "store"), FIRSTS_SCHEMA, earliest)
+
+    def firsts(batch: DataFrame) -> DataFrame:
+        rows = batch.filter(F.col("customer_id").isNotNull()).select(
+            "customer_id", F.col("transaction_date").alias("first_purchase_at"), F.col("ingested_at").alias("first_seen_at")
         )
+        return cleaning.known_customer_rows(earliest(rows), customers)
 
-    q = _start(deduplicated(stream), _merge_into(store, combine), os.path.join(out, "checkpoint"), **kw)
-    return q, store
+    return _start(stream, _merge_into(store, firsts), os.path.join(out, "checkpoint"), **kw), store
 
 
 # ------------------------------------------------------------ cohort activity
@@ -124,19 +154,14 @@ def cohort_activity(
     spark: SparkSession, stream: DataFrame, customers: DataFrame, out: str, **kw
 ) -> tuple[StreamingQuery, KeyedStore]:
     """Stored set of (customer, active month) pairs from the stream; see ``cohort_activity_view``."""
-    store = KeyedStore(spark, os.path.join(out, "store"), PAIRS_SCHEMA)
-    ids = customers.select("customer_id")
-
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        pairs = (
-            cleaning.known_customer_rows(batch, ids)
-            .filter(F.col("transaction_date").isNotNull())
-            .select("customer_id", month_start("transaction_date").alias("purchase_month"))
-        )
-        return current.unionByName(pairs).distinct()
+    store = KeyedStore(spark, os.path.join(out, "store"), PAIRS_SCHEMA, DataFrame.distinct)
+
+    def pairs(batch: DataFrame) -> DataFrame:
+        dated = batch.filter(F.col("transaction_date").isNotNull())
+        months = dated.select("customer_id", month_start("transaction_date").alias("purchase_month")).distinct()
+        return cleaning.known_customer_rows(months, customers)
 
-    q = _start(deduplicated(stream), _merge_into(store, combine), os.path.join(out, "checkpoint"), **kw)
-    return q, store
+    return _start(stream, _merge_into(store, pairs), os.path.join(out, "checkpoint"), **kw), store
 
 
 def cohort_activity_view(store: KeyedStore) -> DataFrame:
@@ -157,27 +182,26 @@ def daily_revenue(
     spark: SparkSession, stream: DataFrame, out: str, **kw
 ) -> tuple[StreamingQuery, KeyedStore]:
     """Per event day and buyer: rows and exact cents, kept so that distinct buyers stay exact."""
-    store = KeyedStore(spark, os.path.join(out, "store"), DAILY_SCHEMA)
 
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        part = (
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "customer_id").agg(
+            F.sum("rows").alias("rows"), F.sum("cents").cast("decimal(38,2)").alias("cents")
+        )
+
+    store = KeyedStore(spark, os.path.join(out, "store"), DAILY_SCHEMA, fold)
+
+    def totals(batch: DataFrame) -> DataFrame:
+        return (
             batch.filter(F.col("transaction_date").isNotNull())
             .groupBy(F.to_date("transaction_date").alias("day"), "customer_id")
             .agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.coalesce(F.sum(to_cents(nan_to_null("amount"))), F.lit(0).cast("decimal(38,2)")).alias("cents"),
+                F.coalesce(F.sum(to_cents(nan_to_null("amount"))), F.lit(0)).cast("decimal(38,2)").alias("cents"),
             )
         )
-        return (
-            current.unionByName(part.select("day", "customer_id", "rows", F.col("cents").cast("decimal(38,2)")))
-            .groupBy("day", "customer_id")
-            .agg(F.sum("rows").cast("long").alias("rows"), F.sum("cents").cast("decimal(38,2)").alias("cents"))
-        )
 
-    q = _start(
-        deduplicated(stream, nan_as_null=False), _merge_into(store, combine), os.path.join(out, "checkpoint"), **kw
-    )
-    return q, store
+    merge = _merge_into(store, totals, ArrivalLog(spark, os.path.join(out, "counted")))
+    return _start(stream, merge, os.path.join(out, "checkpoint"), **kw), store
 
 
 def daily_revenue_view(store: KeyedStore) -> DataFrame:
@@ -240,12 +264,20 @@ def late_window_revenue(
     applied while merging each micro-batch, so it is exact and repeatable
     after a restart.
     """
-    store = KeyedStore(spark, os.path.join(out, "store"), WINDOWS_SCHEMA)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day").agg(
+            F.sum("purchases").alias("purchases"),
+            F.sum("cents").cast("decimal(38,2)").alias("cents"),
+            F.max("max_event").alias("max_event"),
+        )
+
+    store = KeyedStore(spark, os.path.join(out, "store"), WINDOWS_SCHEMA, fold)
     lateness = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        def build(current: DataFrame, _tokens) -> DataFrame:
-            latest = current.agg(F.max("max_event").alias("m")).first()["m"]
+        def build(_new) -> DataFrame:
+            latest = store.table().agg(F.max("max_event").alias("m")).first()["m"]
             dated = batch.filter(F.col("transaction_date").isNotNull()).withColumn(
                 "day", F.to_date("transaction_date")
             )
@@ -253,22 +285,13 @@ def late_window_revenue(
                 watermark = ntz_literal(latest) - lateness
                 window_end = F.col("day").cast("timestamp_ntz") + F.expr("INTERVAL 1 DAY")
                 dated = dated.filter(window_end > watermark)
-            part = dated.groupBy("day").agg(
+            return dated.groupBy("day").agg(
                 F.count(F.lit(1)).alias("purchases"),
                 F.coalesce(F.sum(to_cents(nan_to_null("amount"))), F.lit(0).cast("decimal(38,2)"))
                 .cast("decimal(38,2)")
                 .alias("cents"),
                 F.max("transaction_date").alias("max_event"),
             )
-            return (
-                current.unionByName(part)
-                .groupBy("day")
-                .agg(
-                    F.sum("purchases").cast("long").alias("purchases"),
-                    F.sum("cents").cast("decimal(38,2)").alias("cents"),
-                    F.max("max_event").alias("max_event"),
-                )
-            )
 
         store.merge([_token(batch_id)], build)
 
