@@ -131,3 +131,23 @@ def test_fit_rejects_empty_input(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0, 0.0, False)], "customer_id long, x double, tx double, T double, bgnbd_ok boolean")
     with pytest.raises(ValueError):
         fitting.fit_bgnbd(df)
+
+
+def test_failed_checks_are_counted_one_by_one(spark):
+    rows = [(1, 10, 1, 5.0, 100), (2, None, 2, 5.0, None), (3, 3, 1, None, 9), (4, 120, 3, 0.0, 100), (5, 4, 2, -2.0, 4)]
+    rfm = spark.createDataFrame(rows, "customer_id long, recency long, frequency long, monetary_avg double, T long")
+    inputs = valuation.with_model_inputs(rfm)
+    assert [r.customers for r in valuation.failed_checks(inputs).collect()] == [1, 0, 1, 2, 0, 1, 2]
+    assert [(r.bgnbd_ok, r.gamma_gamma_ok) for r in inputs.orderBy("customer_id").collect()] == [
+        (False, True), (False, True), (False, False), (False, False), (True, False),
+    ]
+
+
+def test_a_series_that_does_not_settle_is_an_error(spark):
+    near_one = np.array([1 - 1e-9])
+    with pytest.raises(ArithmeticError, match="not settled"):
+        series_kernels.hyp2f1_series(np.array([1.5]), np.array([1.2]), np.array([2.0]), near_one)
+    # Slow, but it settles: 2F1(1, 1; 2; z) = -ln(1 - z) / z.
+    z = 1 - 1e-3
+    got = series_kernels.hyp2f1_series(np.array([1.0]), np.array([1.0]), np.array([2.0]), np.array([z]))
+    assert got[0] == pytest.approx(-math.log(1 - z) / z, rel=1e-11)

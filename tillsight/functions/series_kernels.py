@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-MAX_TERMS = 20_000
+MAX_TERMS = 200_000
 TOL = 1e-17
 
 
@@ -26,7 +26,8 @@ def hyp2f1_series(a, b, c, z, a1_limit: bool = False) -> np.ndarray:
     """2F1(a, b; c; z) for arrays with 0 <= z < 1.
 
     With ``a1_limit`` it returns instead sum_{k>=1} (a)_k z^k / ((c)_k k),
-    the term the BG/NBD expectation needs at a = 1.
+    the term the BG/NBD expectation needs at a = 1.  Raises ``ArithmeticError`` if the sum
+    has not settled after ``MAX_TERMS`` terms (z within about 2e-4 of 1).
     """
     a, b, c, z = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, b, c, z))
     n = z.shape[0]
@@ -53,6 +54,8 @@ def hyp2f1_series(a, b, c, z, a1_limit: bool = False) -> np.ndarray:
         done |= add == 0.0
         active[idx[done]] = False
         k += 1
+    if active.any():
+        raise ArithmeticError(f"the series has not settled after {MAX_TERMS} terms: z = {z[active].max()}")
     return total
 
 

@@ -230,6 +230,7 @@ def analysis_report(scored: DataFrame) -> DataFrame:
 def clv_by_cohort(scored: DataFrame, clean: DataFrame) -> DataFrame:
     """Customers, mean and total CLV per first-purchase month.
 
+    ``clean`` may still hold purchases of unknown customers, who are not in ``scored``.
     The cohort is the month of the customer's earliest dated clean purchase,
     found by a grouped aggregate (map-side combined) and joined at customer
     grain.
@@ -255,7 +256,7 @@ def clv_by_cohort(scored: DataFrame, clean: DataFrame) -> DataFrame:
 
 def segment_outlook(scored: DataFrame) -> DataFrame:
     """Per RFM segment: customers, mean probability of still buying, and the expected
-    purchases and revenue over the valuation horizon (sums over the segment).
+    purchases and revenue over the coming days, not discounted (sums over the segment).
 
     Means and sums skip customers whose model inputs failed their checks.
     """
@@ -263,7 +264,7 @@ def segment_outlook(scored: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("customers"),
         exact_avg("p_alive").alias("mean_p_alive"),
         exact_sum("predicted_transactions").alias("expected_purchases"),
-        exact_sum("clv").alias("expected_revenue"),
+        exact_sum("expected_revenue").alias("expected_revenue"),
     )
 
 

@@ -44,6 +44,22 @@ class GammaGammaParams:
     v: float
 
 
+# What each model asks of a customer's inputs.
+INPUT_CHECKS = {
+    "bgnbd": {
+        "times and purchases are known": "x is not null and tx is not null and T is not null",
+        "purchases are not negative": "x >= 0",
+        "the last purchase lies within the customer's age": "tx >= 0 and tx <= T",
+        "without a repeat purchase there is no time of one": "x != 0 or tx = 0",
+    },
+    "gamma_gamma": {
+        "there is a purchase": "n is not null and n > 0",
+        "the mean spend is known": "m is not null",
+        "the mean spend is positive": "m > 0",
+    },
+}
+
+
 def with_model_inputs(rfm: DataFrame, inputs: str = PAPER) -> DataFrame:
     """Add the model inputs x, tx, n, m and the validity flags, keeping every column.
 
@@ -70,20 +86,10 @@ def with_model_inputs(rfm: DataFrame, inputs: str = PAPER) -> DataFrame:
             "m": F.col("monetary_avg"),
         }
     )
-    bg_ok = (
-        F.col("x").isNotNull()
-        & F.col("tx").isNotNull()
-        & F.col("T").isNotNull()
-        & (F.col("x") >= 0)
-        & (F.col("tx") >= 0)
-        & (F.col("tx") <= F.col("T"))
-        & ((F.col("x") != 0) | (F.col("tx") == 0))
-    )
-    gg_ok = F.col("n").isNotNull() & (F.col("n") > 0) & F.col("m").isNotNull() & (F.col("m") > 0)
     return out.withColumns(
         {
-            "bgnbd_ok": F.coalesce(bg_ok, F.lit(False)),
-            "gamma_gamma_ok": F.coalesce(gg_ok, F.lit(False)),
+            f"{model}_ok": F.coalesce(F.expr(" and ".join(f"({test})" for test in checks.values())), F.lit(False))
+            for model, checks in INPUT_CHECKS.items()
         }
     )
 
@@ -96,6 +102,24 @@ def model_inputs(rfm: DataFrame, inputs: str = PAPER) -> DataFrame:
     )
 
 
+def failed_checks(inputs: DataFrame) -> DataFrame:
+    """``model, check, customers``: how many customers fail each single check.
+
+    A check on a missing value is not counted as failed, only the one that it is known.
+    """
+    counts = [
+        (model, check, F.count_if(~F.expr(test)))
+        for model, checks in INPUT_CHECKS.items()
+        for check, test in checks.items()
+    ]
+    one = inputs.agg(*[count.alias(f"_{i}") for i, (_, _, count) in enumerate(counts)])
+    rows = [
+        F.struct(F.lit(model).alias("model"), F.lit(check).alias("check"), F.col(f"_{i}").alias("customers"))
+        for i, (model, check, _) in enumerate(counts)
+    ]
+    return one.select(F.inline(F.array(*rows)))
+
+
 def input_check_counts(inputs: DataFrame) -> dict:
     """How many customers fail each model's input checks (one small aggregate)."""
     row = inputs.agg(

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import (
     activity,
@@ -318,9 +319,12 @@ def model_inputs_of(spark: SparkSession, tables_dir: str, inputs: str = valuatio
 
 
 def model_inputs(spark: SparkSession, tables_dir: str, inputs: str = valuation.PAPER) -> DataFrame:
-    """Per customer inputs of both models with validity flags; failing counts are logged."""
+    """Per customer inputs of both models with validity flags.
+
+    How many customers fail each single check is written as a table.
+    """
     out = valuation.model_inputs(rfm_of(spark, tables_dir), inputs)
-    valuation.input_check_counts(out)
+    write_table(valuation.failed_checks(out), "model-input-checks")
     return out
 
 
@@ -532,8 +536,8 @@ def top_customers_by_clv(spark: SparkSession, tables_dir: str, k: int = 100) ->
 
 def clv_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, mean and total CLV per first-purchase month."""
-    clean = clean_purchases_of(spark, tables_dir)
-    return reports.clv_by_cohort(scored_of(spark, tables_dir), clean)
+    purchases, _customers = purchases_and_customers(spark, tables_dir)
+    return reports.clv_by_cohort(scored_of(spark, tables_dir), purchases)
 
 
 def analysis_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -757,14 +761,14 @@ def customer_analysis_run(
 
 
 def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per RFM segment: mean probability alive, expected purchases (360 days) and CLV (fit 7301)."""
-    bg, _gg = _stored(spark, tables_dir)
+    """Per RFM segment: mean probability alive, expected purchases and revenue (360 days, fit 7301)."""
+    bg, gg = _stored(spark, tables_dir)
     scored = scored_of(spark, tables_dir)
     inputs = valuation.with_model_inputs(scored).select(
         "Customer_Segment",
         valuation.probability_alive_col(bg).alias("p_alive"),
         "predicted_transactions",
-        "clv",
+        (F.col("predicted_transactions") * valuation.expected_order_value_col(gg)).alias("expected_revenue"),
     )
     return reports.segment_outlook(inputs)
 
@@ -772,4 +776,5 @@ def segment_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clv_by_acquisition_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customers, mean and total CLV (fit 7301) by the category of their first purchase."""
-    return reports.clv_by_acquisition_category(scored_of(spark, tables_dir), clean_purchases_of(spark, tables_dir))
+    purchases, _customers = purchases_and_customers(spark, tables_dir)
+    return reports.clv_by_acquisition_category(scored_of(spark, tables_dir), purchases)
