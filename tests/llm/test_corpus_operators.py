@@ -125,12 +125,14 @@ def test_benchmark_words_against_comparing_every_window(spark, docs, empty):
 
 def test_benchmark_in_several_blocks_gives_the_same(monkeypatch, spark):
     texts = [(i, sentence(i, 50)) for i in range(12)]
+    texts += [(None, texts[1][1]), (None, texts[4][1]), (3, texts[7][1]), (None, None)]
     docs = spark.createDataFrame(texts, "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(i, texts[i][1][:150]) for i in (1, 4, 4, 7)], "item_id int, text string")
-    whole = sorted(decontamination.benchmark_overlap(docs, benchmark).collect())
+    whole = sorted(decontamination.benchmark_overlap(docs, benchmark).collect(), key=str)
+    assert len(whole) == len(texts)
     monkeypatch.setattr(decontamination, "ITEM_BYTES", 1)
-    assert sorted(decontamination.benchmark_overlap(docs, benchmark).collect()) == whole
-    assert sum(r.n_hit > 0 for r in whole) == 3
+    assert sorted(decontamination.benchmark_overlap(docs, benchmark).collect(), key=str) == whole
+    assert sum(r.n_hit > 0 for r in whole) == 6
 
 
 def plain_simhash(text):
@@ -344,6 +346,16 @@ def test_a_known_number_is_found_again_where_it_is_shortened(spark, docs, empty)
     assert personal_data.personal_data(empty).count() == 0
 
 
+def test_spans_do_not_depend_on_the_texts_beside_them():
+    # Made-up numbers; the last text holds only one that no pattern matches.
+    texts = [f"Call +1 555 010 {n} or 555010{n}, card 4111 1111 1111 1111, 10.0.0.{n % 250}" for n in range(1000, 1060)]
+    texts += ["555 0101234 12", "plain words", "order 5550101003", "0" * 5000 + ".1.1.1", "9" * 3000]
+    field = personal_data.Field.from_counts(personal_data.count_potentials(texts))
+    together = personal_data.find_spans(texts, field)
+    assert together == [personal_data.find_spans([text], field)[0] for text in texts]
+    assert [base for base, _ in together][-2] == [(1, 0, 5006)]
+
+
 def test_quality_rules_tell_junk_from_prose_in_unseen_texts(spark, docs, empty):
     # Junk made up for the test: one word over and over, or symbols behind every word.
     junk = lambda i: f"{sentence(i, 1)} " * 60 if i % 2 else sentence(i, 60).replace(" ", "%%% ")

@@ -18,13 +18,14 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.common import slices, utf8
+from tillsight.llm.common import slices, utf8, written
 
 # Bytes that separate words: ASCII other than digits and letters.  Upper case is lowered before.
 _SEPARATORS = bytes(b for b in range(128) if not re.match(rb"[0-9a-z]", bytes([b])))
@@ -154,42 +155,45 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     Returns per document ``doc_id, n_words, n_hit, item_ids`` (sorted as
     strings) and ``spans`` of hit words (end exclusive).  A null or empty text
     has no words; items without words are never found; an item without id is
-    listed as an empty string; equal items are all listed.  The benchmark is
-    compiled in blocks of bounded size.  With more than one block, the
-    documents are read once for each and the findings joined, so rows must then
-    have distinct doc_ids.
+    listed as an empty string; equal items are all listed.  Every row of ``docs`` is
+    returned, also with a missing or repeated doc_id.  The benchmark is compiled in
+    blocks of bounded size, one at a time.  With more than one, the documents get
+    numbers of their own, are read once for each block, and the findings are joined.
     """
     spark = docs.sparkSession
 
-    def scan(items):
+    def scan(rows: DataFrame, items: list) -> DataFrame:
         shared = spark.sparkContext.broadcast(items)
-        tables: list = []
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tables[:] = compile_patterns(shared.value, window_words)
+            tables = compile_patterns(shared.value, window_words)
             for part in slices(batches):
                 columns = list(zip(*search(utf8(part.column(1)), tables)))
                 span = pa.list_(pa.struct([("first_word", pa.int64()), ("end_word", pa.int64())]))
                 spans = [[{"first_word": a, "end_word": b} for a, b in row] for row in columns[3]]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]),
+                    [part.column(2), part.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]),
                      pa.array(columns[2], pa.list_(pa.string())), pa.array(spans, span)],
-                    ["doc_id", "n_words", "n_hit", "item_ids", "spans"],
+                    ["row", "doc_id", "n_words", "n_hit", "item_ids", "spans"],
                 )
 
-        return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
-
-    blocks = [scan(block) for block in _item_blocks(benchmark)] or [scan([])]
-    if len(blocks) == 1:
-        return blocks[0]
-    every = blocks[0]
-    for block in blocks[1:]:
-        every = every.union(block)
+        return rows.mapInArrow(run, f"row bigint, {SCHEMA}")
+
+    texts = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    blocks = _item_blocks(benchmark)
+    first, second = next(blocks, []), next(blocks, None)
+    if second is None:
+        return scan(texts, first).drop("row")
+    numbered = written(texts, "numbered-documents")
+    every = written(scan(numbered, first), "benchmark-findings")
+    for block in chain([second], blocks):
+        every = every.union(written(scan(numbered, block).where("n_hit > 0"), "benchmark-findings"))
     hit_words = F.array_distinct(F.flatten(F.transform(
         F.flatten(F.collect_list("spans")), lambda s: F.sequence(s["first_word"], s["end_word"] - 1)
     )))
-    joined = every.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"),
+    joined = every.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
+        F.first("n_words").alias("n_words"),
         F.array_sort(hit_words).alias("hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
     )

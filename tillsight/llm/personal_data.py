@@ -37,7 +37,9 @@ _TOKEN = re.compile(r"[0-9@]\S*")
 _DIGITS = re.compile(r"[0-9]+")
 TAIL_DIGITS = 7
 TRAINING_ROWS = 5_000
-PASSES, SURE = 20, 0.9
+SURE = 0.9
+# Messages have settled once none moves by more; later messages move less and less.
+SETTLED, SLOWER = 5e-4, 0.98
 
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -134,8 +136,12 @@ class Field:
         ratio = lambda m: np.log(m * m.sum() / np.outer(m.sum(1), m.sum(0)))
         return cls({k: np.log(v / v.sum()) for k, v in forms.items()}, ratio(pairs["chain"]), ratio(pairs["skip"] + pairs["skip"].T))
 
-    def marginals(self, known: np.ndarray, chain: np.ndarray, skip: np.ndarray) -> np.ndarray:
-        """Label probabilities of all tokens by sum-product message passing; ``known`` are log potentials."""
+    def marginals(self, known: np.ndarray, chain: np.ndarray, skip: np.ndarray, text: np.ndarray) -> np.ndarray:
+        """Label probabilities of all tokens by sum-product message passing.
+
+        ``known`` are log potentials and ``text`` is the text that each token belongs to.  Each
+        text's messages stop when they have settled, whatever the others do.
+        """
         ends = np.r_[chain, skip].reshape(-1, 2)
         if not len(ends):
             return np.exp(known) / np.exp(known).sum(1, keepdims=True)
@@ -144,15 +150,17 @@ class Field:
                                          ((self.chain, len(chain)), (self.skip, len(skip)), (self.chain.T, len(chain)), (self.skip.T, len(skip)))]))
         back = np.r_[np.arange(len(ends)) + len(ends), np.arange(len(ends))]
         messages = np.zeros((len(source), NONE + 1))
-        for _ in range(PASSES):
-            belief = known.copy()
-            np.add.at(belief, target, messages)
-            out = belief[source] - messages[back]
-            new = np.einsum("ea,eab->eb", np.exp(out - out.max(1, keepdims=True)), factors)
-            new = np.log(new / new.sum(1, keepdims=True))
-            change, messages = np.abs(new - messages).max(), (new + messages) / 2
-            if change < 1e-3:
-                break
+        belief, moving, step = np.empty_like(known), np.arange(len(source)), 0.5
+        while len(moving):
+            belief[source[moving]] = known[source[moving]]
+            np.add.at(belief, target[moving], messages[moving])
+            out = belief[source[moving]] - messages[back[moving]]
+            new = np.einsum("ea,eab->eb", np.exp(out - out.max(1, keepdims=True)), factors[moving])
+            change = step * (np.log(new / new.sum(1, keepdims=True)) - messages[moving])
+            messages[moving] += change
+            largest, owner = np.zeros(text.max() + 1), text[source[moving]]
+            np.maximum.at(largest, owner, np.abs(change).max(1))
+            moving, step = moving[largest[owner] > SETTLED], step * SLOWER
         belief = known.copy()
         np.add.at(belief, target, messages)
         chance = np.exp(belief - belief.max(1, keepdims=True))
@@ -178,8 +186,6 @@ def find_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Sp
         spans = pattern_spans(text)
         base.append(spans)
         found = tokens(text)
-        if not spans or not found:
-            continue  # labels only spread from mentions that a pattern knows
         words, first = [text[a:b] for a, b in found], len(places)
         for word, kind in zip(words, labels(found, spans)):
             given = field.forms.get(form(word), np.log(np.full(NONE + 1, 1 / (NONE + 1))))
@@ -190,7 +196,7 @@ def find_spans(texts: list[str], field: Field) -> list[tuple[list[Span], list[Sp
     added: list[list[Span]] = [[] for _ in texts]
     if places:
         pairs = [np.array(x, np.int64).reshape(-1, 2) for x in (chain, skip)]
-        chances = field.marginals(np.array(potentials), *pairs)
+        chances = field.marginals(np.array(potentials), *pairs, np.array([place[0] for place in places]))
         for (i, a, b, known), label, chance in zip(places, chances.argmax(1).tolist(), chances.max(1).tolist()):
             if not known and label != NONE and chance >= SURE and b > a:
                 start = a
