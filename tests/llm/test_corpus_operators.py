@@ -42,6 +42,7 @@ def odd_rows() -> list[tuple]:
         base, base, base.replace("ra", "RA", 1), base + " end", None, "", "   ", "one", "a\n\nb\na",
         sentence(2, 60), sentence(3, 60), sentence(2, 60) + "\n" + sentence(4, 80), "ab " * 400, sentence(5, 60_000),
         "Write to jo@ex-ample.org, 10.0.0.256 or 10.0.0.255; +1 (555) 010-9999", "0\t1\x0b2 3 é",
+        "one<|endoftext|>two <|endoftext|> 漢字 😀", "0" * 5000 + ".1.1.1",
     ]
     rows = [(i * 3, text, "big" if i % 3 else None, "x", None) for i, text in enumerate(texts)]
     return rows + [rows[9], (None, base, "big", None, "y"), (None, None, None, None, None)]
@@ -183,7 +184,7 @@ def test_components_of_chains_and_stars(spark):
 def test_similar_lines_against_all_pairs(spark, docs, empty):
     found = lines.drop_similar_lines(docs).collect()
     shingles = lambda s: {s[k : k + 10] for k in range(len(s) - 9)} if len(s) >= 10 else {s}
-    every = sorted((r[0], i, line) for r in odd_rows()[:16] for i, line in enumerate((r[1] or "").split("\n")) if line.strip(" "))
+    every = sorted((r[0], i, line) for r in odd_rows()[:18] for i, line in enumerate((r[1] or "").split("\n")) if line.strip(" "))
     sets, group = [shingles(line) for *_, line in every], list(range(len(every)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
@@ -203,6 +204,10 @@ def test_similar_lines_against_all_pairs(spark, docs, empty):
         assert (row.text, row.n_removed) == ("\n".join(left), len(gone.get(row.doc_id, ())))
     assert len(found) == len(odd_rows())
     assert lines.drop_similar_lines(empty).count() == 0
+    clashing = docs.withColumns({"gone": F.lit(5), "n_lines": F.lit(7)})
+    kept = lines.drop_similar_lines(clashing, counts=False)
+    assert kept.columns == clashing.columns
+    assert {(r.gone, r.n_lines) for r in kept.collect()} == {(5, 7)}
 
 
 def test_short_lines_with_one_more_character_are_found(spark):
@@ -229,7 +234,7 @@ def test_suffix_arrays_against_sorting():
 def test_repeated_passages_against_every_start(docs, empty):
     found = repeats.drop_repeated_passages(docs).collect()
     seen, expected = set(), {}
-    for doc, text, *_ in odd_rows()[:16]:
+    for doc, text, *_ in odd_rows()[:18]:
         data = (text or "").encode()
         gone = np.zeros(len(data), bool)
         for k in range(len(data) - 99):

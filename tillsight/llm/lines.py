@@ -3,12 +3,14 @@
 Built from column expressions, joins and grouping only.
 
 * All character shingles of a line are hashed.  Each hash belongs to one of
-  ``BANDS`` bands, and a band's key is made of the smallest values of three
+  ``BANDS`` bands, and a band's key is made of the smallest values of ``ROWS``
   separate bit ranges among its hashes.  Lines with an equal key are candidates.
+  So many values keep apart lines that share only a passage.
 * Candidates are compared by the exact Jaccard similarity of their shingle sets,
-  first with the first line of their band group.  Those that are not similar to it
-  are then compared with all others of the group.  So a large group of near copies
-  takes one comparison per line, and no link between unlike groups is lost.
+  first with the first line of their band group.  Those that are not linked to it
+  are then compared with the others of the group whose sets are of a size that
+  allows the similarity.  So a large group of near copies takes one comparison per
+  line, and no link between unlike groups is lost.
 * Links form components by distributed contraction; of each component, and of
   each line that comes more than once, the first occurrence stays.
 """
@@ -23,8 +25,8 @@ from tillsight.llm.components import connected_components
 
 SHINGLE = 10
 SIMILARITY = 0.8
-# Recall of a pair at similarity s is 1 - (1 - s**3) ** BANDS: 0.997 at 0.8, 0.9999 at 0.9.
-BANDS, ROWS, VALUE_BITS = 8, 3, 20
+# Recall of a pair at similarity s is 1 - (1 - s**ROWS) ** BANDS: 0.998 at 0.8, 0.999999 at 0.9.
+BANDS, ROWS, VALUE_BITS = 16, 5, 12
 
 
 def shingles(line: Column) -> Column:
@@ -41,7 +43,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
-    """``line_id, band, copies, m0, m1, m2``: the smallest values of every distinct line, by band.
+    """``line_id, band, copies, m0, m1, ...``: the smallest values of every distinct line, by band.
 
     ``copies`` is how often the line comes, in one of its bands, and 0 in the others.
     """
@@ -57,6 +59,7 @@ def band_keys(lines: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose shingle sets reach ``SIMILARITY``."""
+    texts = texts.select("line_id", "line")
     both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
     # Each value is bound in an array of one, so that Spark works it out only once.
     sets = F.struct(*[F.array_distinct(shingles(F.col(f"line_{x}"))).alias(x) for x in "ab"])
@@ -67,6 +70,11 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where(alike).select("a", "b")
 
 
+def _sizes_allow(a: str, b: str) -> Column:
+    """Whether sets of ``a`` and ``b`` members can reach ``SIMILARITY``."""
+    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+
+
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Edges ``a, b`` between line ids that connect all similar lines."""
     banded = keys.select("line_id", F.xxhash64("band", *[f"m{row}" for row in range(ROWS)]).alias("key"))
@@ -75,28 +83,41 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     members = written(banded.join(groups, "key"), "band-members")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
     texts = written(
-        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "candidate-lines"
+        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
+        .withColumn("n", F.size(F.array_distinct(shingles(F.col("line"))))),
+        "candidate-lines",
     )
+    sizes = texts.select("line_id", "n")
+    members = written(members.join(sizes, "line_id").join(sizes.toDF("first", "n_first"), "first"), "sized-members")
     a, b = F.col("line_id").alias("a"), F.col("first").alias("b")
-    near_first = written(_similar(members.where("line_id != first").select(a, b), texts), "near-first")
-    # What is linked by now needs no further comparison; the rest of a group is compared with all of it.
+    near_first = written(
+        _similar(members.where((a != b) & _sizes_allow("n", "n_first")).select(a, b), texts), "near-first"
+    )
+    # What is linked by now needs no further comparison; the rest of a group is compared with it by size.
     linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
     placed = written(
-        members.join(linked, "line_id", "left").select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")), "placed-members"
+        members.join(linked, "line_id", "left").select(
+            "key", "line_id", "first", "n", F.floor(F.log("n") / F.log(F.lit(1 / SIMILARITY))).alias("step"),
+            F.coalesce("part", "line_id").alias("part"),
+        ),
+        "placed-members",
     )
     firsts = placed.where("line_id = first").select("key", F.col("part").alias("first_part"))
-    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part"), "apart")
-    others = placed.select("key", F.col("line_id").alias("other"), F.col("part").alias("other_part"))
-    rest = apart.join(others, "key").where("part != other_part")
+    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part", "n", "step"), "apart")
+    # Sets that are similar lie at most one step of size apart.
+    apart = apart.withColumn("step", F.explode(F.array(*[F.col("step") + d for d in (-1, 0, 1)])))
+    others = placed.select("key", "step", F.col("line_id").alias("other"), F.col("n").alias("n_other"), F.col("part").alias("other_part"))
+    rest = apart.join(others, ["key", "step"]).where((F.col("part") != F.col("other_part")) & _sizes_allow("n", "n_other"))
     rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
     return near_first.union(_similar(rest, texts))
 
 
-def drop_similar_lines(docs: DataFrame) -> DataFrame:
+def drop_similar_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """``docs`` with each line removed that is similar to an earlier one (by doc_id, then position).
 
     Needs ``doc_id`` and ``text``; all columns are returned, and two are added:
-    ``n_lines`` and ``n_removed``, replacing columns of these names.  Blank lines are
+    ``n_lines`` and ``n_removed``, replacing columns of these names (none without
+    ``counts``).  Blank lines are
     neither compared nor removed.  A document may end up with an empty text.  Null
     texts stay null.  Rows without a doc_id stay as they are, and their lines are not
     compared.  Rows that share a doc_id lose the lines at the same positions.
@@ -114,11 +135,12 @@ def drop_similar_lines(docs: DataFrame) -> DataFrame:
     later = found.join(small_enough(first), "root").where(F.struct("doc_id", "position") != F.col("first"))
     removed = written(later.groupBy("doc_id").agg(F.collect_set("position").alias("gone")), "removed-lines")
 
-    every, gone = F.split("text", "\n"), F.col("gone")
+    text, gone = F.col("doc.text"), F.col("removed.gone")
+    every = F.split(text, "\n")
     left = F.filter(every, lambda line, i: ~F.array_contains(gone, i))
-    kept = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
-    return docs.join(small_enough(removed), "doc_id", "left").select(
-        *kept, F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(left, "\n")).alias("text"),
-        F.coalesce(F.size(every), F.lit(0)).cast("long").alias("n_lines"),
-        F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_removed"),
+    shorter = F.when(gone.isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
+    added = {"n_lines": F.size(every), "n_removed": F.size(gone)} if counts else {}
+    return docs.alias("doc").join(small_enough(removed).alias("removed"), "doc_id", "left").select(
+        *[shorter if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c not in added],
+        *[F.coalesce(n, F.lit(0)).cast("long").alias(c) for c, n in added.items()],
     )
