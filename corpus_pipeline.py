@@ -23,7 +23,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove lines that come, alike or nearly so, earlier in the corpus."""
-    cleaned = lines.drop_similar_lines(docs)
+    cleaned = lines.drop_similar_lines(docs, counts=False)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast("long"))
     return cleaned.select(docs.columns)
