@@ -172,14 +172,14 @@ def test_results_csv_round_trip(spark, scored, tmp_path):
 
 def test_segment_outlook_matches_pandas(spark, sf001, scored_pd):
     alive = jobs.probability_alive(spark, sf001).toPandas()
-    merged = scored_pd.merge(alive, on="customer_id")
+    merged = scored_pd.merge(alive, on="customer_id").merge(jobs.expected_order_value(spark, sf001).toPandas(), on="customer_id")
     got = {r.Customer_Segment: r for r in jobs.segment_outlook(spark, sf001).collect()}
     for seg, g in merged.groupby("Customer_Segment"):
         r = got[seg]
         assert r.customers == len(g)
         assert r.mean_p_alive == pytest.approx(g["p_alive"].mean(), rel=1e-9)
         assert r.expected_purchases == pytest.approx(math.fsum(g["predicted_transactions"].dropna()), rel=1e-9)
-        assert r.expected_revenue == pytest.approx(math.fsum(g["clv"].dropna()), rel=1e-9)
+        assert r.expected_revenue == pytest.approx(math.fsum((g["predicted_transactions"] * g["expected_order_value"]).dropna()), rel=1e-9)
 
 
 def test_clv_by_acquisition_category_matches_pandas(spark, sf001, scored_pd):
