@@ -25,8 +25,8 @@ from tillsight.llm.components import connected_components
 
 SHINGLE = 10
 SIMILARITY = 0.8
-# Recall of a pair at similarity s is 1 - (1 - s**ROWS) ** BANDS: 0.998 at 0.8, 0.999999 at 0.9.
-BANDS, ROWS, VALUE_BITS = 16, 5, 12
+# Recall of a pair at similarity s is 1 - (1 - s**ROWS) ** BANDS: 0.998 at 0.8, 0.999997 at 0.9.
+BANDS, ROWS, VALUE_BITS = 12, 4, 15
 
 
 def shingles(line: Column) -> Column:
@@ -50,8 +50,8 @@ def band_keys(lines: DataFrame) -> DataFrame:
     hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"))).alias("place", "shingle")).select(
         "line_id", (F.col("place") == 0).cast("long").alias("start"), F.xxhash64("shingle").alias("h")
     )
-    band = F.shiftrightunsigned("h", ROWS * VALUE_BITS).bitwiseAND(F.lit(BANDS - 1)).cast("int")
-    value = lambda row: F.shiftrightunsigned("h", VALUE_BITS * row).bitwiseAND(F.lit((1 << VALUE_BITS) - 1)).cast("int")
+    band = F.pmod("h", F.lit(BANDS)).cast("int")
+    value = lambda row: F.shiftrightunsigned("h", 64 - VALUE_BITS * (row + 1)).bitwiseAND(F.lit((1 << VALUE_BITS) - 1)).cast("int")
     return hashed.groupBy("line_id", band.alias("band")).agg(
         F.sum("start").alias("copies"), *[F.min(value(row)).alias(f"m{row}") for row in range(ROWS)]
     )
