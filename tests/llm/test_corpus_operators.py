@@ -252,6 +252,15 @@ def test_repeated_passages_against_every_start(docs, empty):
     assert repeats.drop_repeated_passages(empty).count() == 0
 
 
+def test_text_that_repeats_itself_at_short_distance_travels_in_few_segments(spark):
+    texts = [" " * 1_000_000, "ab" * 20_000, "x" + " " * 99, "abc" * 33 + "a", "y" * 101]
+    text = np.frombuffer("".join(texts).encode(), np.uint8)
+    assert len(repeats.segments(text, np.cumsum([len(t) for t in texts]), 100)[0]) < 300
+    found = repeats.drop_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    removed = {row.doc_id: (row.n_removed, row.n_spans) for row in found.collect()}
+    assert removed == {0: (999_999, 1), 1: (39_998, 1), 2: (0, 0), 3: (0, 0), 4: (100, 1)}
+
+
 def test_a_short_string_shared_by_many_documents_is_not_gathered_in_one_task(monkeypatch, spark):
     # Made-up texts around one string of 16 bytes, whose hash is the smallest in nearly all of them.
     draw = np.random.default_rng(8)

@@ -6,11 +6,13 @@ earlier in the corpus (in a document with a smaller id, or earlier in the same o
 * Sharding: each start of such a string is filed under the smallest hash of the
   short strings within it.  Equal strings have the same smallest hash, so they meet in
   one shard, and neighbouring starts mostly share it, so they travel as one segment.
-  Hashes that come only once cannot hold a repeat and are left out.
-* Segments with equal bytes are first reduced to their earliest place, before any
-  shuffle; all others of them are repeats as a whole.
-* Each shard sorts the suffixes of its remaining segments by induced sorting, and
-  neighbours that share ``length`` bytes belong to equal strings.
+* Of a segment only a hash of its bytes travels at first.  Segments with equal bytes
+  are reduced to their earliest place; all others of them are repeats as a whole.
+* Bytes are fetched, once for each different segment, where one smallest hash has several
+  of them, or where a segment may repeat itself (long runs of one character do).
+* Each shard leaves out segments none of whose strings has the hash of another string,
+  sorts the suffixes of the others by induced sorting, and neighbours that share
+  ``length`` bytes belong to equal strings.
 * A short string that many documents share may give its hash to any number of different
   segments.  Those of such a hash are spread by the strings they hold instead, so that
   no task needs all of them.
@@ -32,6 +34,8 @@ GRAM = 16
 PIECE_BYTES = 4 << 20
 CROWDED_BYTES = 1 << 20  # different segments of one hash that are sorted together, at most
 PLACE_BITS = np.uint64(23)  # positions within a piece
+LONGEST_SEGMENT = 4096  # starts; text that repeats itself at short distance would make longer ones
+FACTOR = 0xD1342543DE82EF95  # odd, so that it has an inverse modulo 2**64
 
 
 def _hashes(data: np.ndarray) -> np.ndarray:
@@ -45,14 +49,26 @@ def _hashes(data: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First start, number of starts and smallest hash of each segment of ``text``.
+class RunHashes:
+    """Hashes of any runs of neighbouring values, from sums of the values times powers of a factor."""
+
+    def __init__(self, values: np.ndarray):
+        powers = lambda factor: np.multiply.accumulate(np.r_[np.uint64(1), np.full(len(values), factor, np.uint64)])
+        self.sums = np.r_[np.uint64(0), np.cumsum(values * powers(FACTOR)[:-1])]
+        self.inverse = powers(pow(FACTOR, -1, 1 << 64))
+
+    def of(self, begins: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        return (self.sums[begins + sizes] - self.sums[begins]) * self.inverse[begins]
+
+
+def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """First start, number of starts, smallest hash, hash of all bytes, and whether it may repeat itself, of each segment.
 
     ``ends`` are the ends of the documents laid together in ``text``; strings
     that cross one are left out.
     """
     if len(text) < length:
-        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 2 + (np.empty(0, np.uint64),) * 2 + (np.empty(0, bool),)
     hashes = _hashes(text)
     low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     smallest = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
@@ -68,12 +84,23 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
         inside[max(end - length + 1, 0) : end] = False
     inside = inside[: len(place)]
     begins = np.flatnonzero(inside & np.r_[True, (place[1:] != place[:-1]) | ~inside[:-1]])
-    stops = np.flatnonzero(inside & np.r_[(place[1:] != place[:-1]) | ~inside[1:], True])
-    return begins, stops - begins + 1, hashes[place[begins]]
+    stops = np.flatnonzero(inside & np.r_[(place[1:] != place[:-1]) | ~inside[1:], True]) + 1
+    if not len(begins):
+        return segments(text[:0], ends, length)
+    # Neighbours with one hash at different places hold it twice: the text may repeat itself there.
+    smallest = hashes[place[begins]]
+    heads = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (begins[1:] != stops[:-1])])
+    tails = np.r_[heads[1:], len(begins)] - 1
+    begins, starts, smallest, inner = begins[heads], stops[tails] - begins[heads], smallest[heads], tails > heads
+    parts = -(-starts // LONGEST_SEGMENT)
+    of = np.repeat(np.arange(len(parts)), parts)
+    skipped = (np.arange(len(of)) - (np.cumsum(parts) - parts)[of]) * LONGEST_SEGMENT
+    begins, starts = begins[of] + skipped, np.minimum(starts[of] - skipped, LONGEST_SEGMENT)
+    return begins, starts, smallest[of], RunHashes(hashes).of(begins, starts + length - GRAM), inner[of]
 
 
 def _filed(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, starts, hash`` of all segments."""
+    """``doc_id, start, starts, hash, content, inner`` of all segments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, PIECE_BYTES):
@@ -90,29 +117,33 @@ def _filed(docs: DataFrame, length: int) -> DataFrame:
             for group in filter(None, groups):
                 owner, base = (np.array([p[k] for p in group], np.int64) for k in (0, 1))
                 ends = np.cumsum([len(p[2]) for p in group])
-                begins, starts, hashes = segments(np.frombuffer(b"".join(p[2] for p in group), np.uint8), ends, length)
+                begins, starts, hashes, contents, inner = segments(np.frombuffer(b"".join(p[2] for p in group), np.uint8), ends, length)
                 at = np.searchsorted(ends, begins, "right")
                 place = begins - np.r_[0, ends[:-1]][at] + base[at]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owner[at]].astype(np.int64)), pa.array(place), pa.array(starts), pa.array(hashes.view(np.int64))],
-                    ["doc_id", "start", "starts", "hash"],
+                    [
+                        pa.array(ids[owner[at]].astype(np.int64)), pa.array(place), pa.array(starts.astype(np.int32)),
+                        pa.array(hashes.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(inner),
+                    ],
+                    ["doc_id", "start", "starts", "hash", "content", "inner"],
                 )
 
-    return docs.mapInArrow(run, "doc_id bigint, start bigint, starts bigint, hash bigint")
+    return docs.mapInArrow(run, "doc_id bigint, start bigint, starts int, hash bigint, content bigint, inner boolean")
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Bytes of the wanted segments of each document."""
     for part in slices(batches, PIECE_BYTES):
         rows = [
-            (doc, s["start"], s["starts"], s["hash"], text[s["start"] : s["start"] + s["starts"] + length - 1])
+            (doc, s["start"], s["starts"], s["hash"], s["crowded"], text[s["start"] : s["start"] + s["starts"] + length - 1])
             for doc, text, wanted in zip(part.column(0).to_pylist(), utf8(part.column(1)), part.column(2).to_pylist())
             for s in wanted
+            if s["start"] + s["starts"] + length - 1 <= len(text)  # another row may have this doc_id and a longer text
         ]
-        columns = list(zip(*rows)) or [[]] * 5
+        columns = list(zip(*rows)) or [[]] * 6
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
-            ["doc_id", "start", "starts", "hash", "bytes"],
+            [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.bool_()), pa.array(columns[5], pa.binary())],
+            ["doc_id", "start", "starts", "hash", "crowded", "bytes"],
         )
 
 
@@ -137,13 +168,24 @@ def repeated_starts(contents: list[bytes], starts: np.ndarray, docs: np.ndarray,
     return owner[later], offset[later]
 
 
+def may_repeat(contents: list[bytes], starts: np.ndarray, length: int) -> np.ndarray:
+    """Which segments hold a string whose hash comes more than once; no other can hold a repeat."""
+    sizes = np.array([len(c) for c in contents])
+    owner = np.repeat(np.arange(len(contents)), starts)
+    at = np.arange(len(owner)) + np.repeat(np.cumsum(sizes) - sizes - (np.cumsum(starts) - starts), starts)
+    strings = RunHashes(_hashes(np.frombuffer(b"".join(contents), np.uint8))).of(at, length - GRAM + 1)
+    order = np.argsort(strings)
+    same = strings[order[1:]] == strings[order[:-1]]
+    found = np.zeros(len(contents), bool)
+    found[owner[order[1:][same]]] = found[owner[order[:-1][same]]] = True
+    return found
+
+
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Repeats among the different segments with the same hash; rows come sorted by hash."""
+    """Repeats within and among the different segments of each hash; rows come sorted by hash."""
 
     def compared(rows: pa.Table) -> pa.RecordBatch:
-        hashes = rows.column("hash").to_numpy()
-        same = hashes[1:] == hashes[:-1]
-        rows = rows.filter(pa.array(np.r_[False, same] | np.r_[same, False]))
+        rows = rows.filter(pa.array(may_repeat(rows.column("bytes").to_pylist(), rows.column("starts").to_numpy(), length)))
         begin = end = doc = np.empty(0, np.int64)
         if rows.num_rows:
             starts, docs, places = (rows.column(c).to_numpy() for c in ("starts", "doc_id", "start"))
@@ -180,10 +222,10 @@ def _compare_strings(crowded: DataFrame, length: int) -> DataFrame:
     firsts = strings.groupBy("x", "y").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
     firsts = small_enough(written(firsts.where("n > 1").drop("n"), "repeated-strings"))
     later = strings.join(firsts, ["x", "y"]).where(F.struct("doc_id", "start") != F.col("first"))
-    # A segment has fewer than ``length`` starts, so the strings at any two of them overlap.
-    return later.groupBy("doc_id", "segment").agg(
+    # Strings of ``length`` bytes overlap if they start less than that apart.
+    return later.groupBy("doc_id", "segment", F.floor((F.col("start") - F.col("segment")) / length)).agg(
         F.min("start").alias("begin"), (F.max("start") + length).alias("end")
-    ).drop("segment")
+    ).select("doc_id", "begin", "end")
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,31 +260,32 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     filed = _filed(named, length)
-    shared = written(filed.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash"), "shared-hashes")
-    wanted = filed.join(small_enough(shared), "hash").groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "starts", "hash")).alias("wanted")
+    contents = written(
+        filed.groupBy("hash", "content").agg(
+            F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("n"), F.max("inner").alias("inner")
+        ).select("hash", "content", "first.*", "n", "inner"),
+        "different-segments",
+    )
+    known = contents.where("n > 1").select("hash", "content", F.struct("doc_id", "start").alias("first"))
+    copies = filed.join(small_enough(known), ["hash", "content"]).where(F.struct("doc_id", "start") > F.col("first")).select(
+        "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("starts") + length - 1).alias("end")
+    )
+    shared = contents.groupBy("hash").agg(
+        F.count("*").alias("n"), F.max("inner").alias("inner"), F.sum(F.col("starts") + length - 1).alias("size")
+    ).where("n > 1 or inner").select("hash", (F.col("size") > CROWDED_BYTES).alias("crowded"))
+    wanted = contents.join(small_enough(written(shared, "shared-hashes")), "hash").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "starts", "hash", "crowded")).alias("wanted")
     )
     cut = written(
         named.join(small_enough(written(wanted, "wanted")), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
-            lambda batches: _cut(batches, length), "doc_id bigint, start bigint, starts bigint, hash bigint, bytes binary"
-        ).withColumn("content", F.xxhash64("bytes")),
+            lambda batches: _cut(batches, length),
+            "doc_id bigint, start bigint, starts bigint, hash bigint, crowded boolean, bytes binary",
+        ),
         "segments",
     )
-    earliest = written(
-        cut.groupBy("hash", "content").agg(F.min(F.struct("doc_id", "start", "starts", "bytes")).alias("first"))
-        .select("hash", "content", "first.*"),
-        "different-segments",
-    )
-    known = earliest.select("hash", "content", F.struct("doc_id", "start").alias("first"))
-    copies = cut.select("hash", "content", "doc_id", "start", "starts").join(known, ["hash", "content"])
-    copies = copies.where(F.struct("doc_id", "start") > F.col("first")).select(
-        "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("starts") + length - 1).alias("end")
-    )
-    sizes = earliest.groupBy("hash").agg(F.sum(F.octet_length("bytes")).alias("size"))
-    crowded = small_enough(written(sizes.where(F.col("size") > CROWDED_BYTES).select("hash"), "crowded-hashes"))
-    spread = _compare_strings(earliest.join(crowded, "hash", "left_semi"), length)
+    spread = _compare_strings(cut.where("crowded"), length)
     others = (
-        earliest.join(crowded, "hash", "left_anti").select("hash", "doc_id", "start", "starts", "bytes").repartition("hash").sortWithinPartitions("hash")
+        cut.where("not crowded").drop("crowded").repartition("hash").sortWithinPartitions("hash")
         .mapInArrow(lambda batches: _compare(batches, length), "doc_id bigint, begin bigint, end bigint")
     )
     spans = copies.union(others).union(spread).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
