@@ -201,8 +201,8 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
     for batch in slices(batches, PIECE_BYTES):
         held.append(batch)
         size += batch.nbytes
-        last = batch.column(0)[batch.num_rows - 1].as_py()
-        if size > PIECE_BYTES and held[0].column(0)[0].as_py() != last:
+        last = batch.column("hash")[batch.num_rows - 1].as_py()
+        if size > PIECE_BYTES and held[0].column("hash")[0].as_py() != last:
             rows = pa.Table.from_batches(held)
             whole = int(np.searchsorted(rows.column("hash").to_numpy(), last))
             yield compared(rows.slice(0, whole))
