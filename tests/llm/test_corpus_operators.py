@@ -261,12 +261,13 @@ def test_text_that_repeats_itself_at_short_distance_travels_in_few_segments(spar
     assert removed == {0: (999_999, 1), 1: (39_998, 1), 2: (0, 0), 3: (0, 0), 4: (100, 1)}
 
 
-def test_a_short_string_shared_by_many_documents_is_not_gathered_in_one_task(monkeypatch, spark):
-    # Made-up texts around one string of 16 bytes, whose hash is the smallest in nearly all of them.
+@pytest.mark.parametrize("width", [16, 60])
+def test_a_short_string_shared_by_many_documents_is_not_gathered_in_one_task(monkeypatch, spark, width):
+    # Made-up texts around one string, whose first 16 bytes have the smallest hash in nearly all of them.
     draw = np.random.default_rng(8)
     letters = draw.integers(97, 123, 3_000_000).astype(np.uint8)
     at = int(repeats._hashes(letters).argmin())
-    shared, noise = letters[at : at + 16].tobytes().decode(), letters.tobytes().decode()
+    shared, noise = letters[at : at + width].tobytes().decode(), letters.tobytes().decode()
     around = [(noise[k : k + 90], noise[k + 90 : k + 180]) for k in range(0, 8000 * 180, 180)]
     around += [(b[:20] + a[20:], c[:70] + b[70:]) for (a, c), (b, _) in zip(around[:300], around[300:600])]
     rows = [(i, a + shared + b) for i, (a, b) in enumerate(around)]

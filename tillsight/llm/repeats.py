@@ -3,12 +3,14 @@
 A byte is removed if it lies in a string of ``length`` bytes that also starts
 earlier in the corpus (in a document with a smaller id, or earlier in the same one).
 
-* Sharding: each start of such a string is filed under the smallest hash of the
-  short strings within it.  Equal strings have the same smallest hash, so they meet in
-  one shard, and neighbouring starts mostly share it, so they travel as one segment.
+* Sharding: in each such string the short string with the smallest hash is found, and
+  the start is filed under the text around it: that before it if it lies in the second
+  half of the string, else that behind it.  Equal strings are filed alike, so they meet in
+  one shard, and neighbouring starts mostly are too, so they travel as one segment.
+  Segments whose hash comes only once cannot hold a repeat and are left out.
 * Of a segment only a hash of its bytes travels at first.  Segments with equal bytes
   are reduced to their earliest place; all others of them are repeats as a whole.
-* Bytes are fetched, once for each different segment, where one smallest hash has several
+* Bytes are fetched, once for each different segment, where one hash has several
   of them, or where a segment may repeat itself (long runs of one character do).
 * Each shard leaves out segments none of whose strings has the hash of another string,
   sorts the suffixes of the others by induced sorting, and neighbours that share
@@ -62,7 +64,7 @@ class RunHashes:
 
 
 def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """First start, number of starts, smallest hash, hash of all bytes, and whether it may repeat itself, of each segment.
+    """First start, number of starts, hash they are filed under, hash of all bytes, and whether it may repeat itself, of each segment.
 
     ``ends`` are the ends of the documents laid together in ``text``; strings
     that cross one are left out.
@@ -87,16 +89,25 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     stops = np.flatnonzero(inside & np.r_[(place[1:] != place[:-1]) | ~inside[1:], True]) + 1
     if not len(begins):
         return segments(text[:0], ends, length)
-    # Neighbours with one hash at different places hold it twice: the text may repeat itself there.
-    smallest = hashes[place[begins]]
-    heads = np.flatnonzero(np.r_[True, (smallest[1:] != smallest[:-1]) | (begins[1:] != stops[:-1])])
+    # All strings whose smallest hash lies ``half`` or more behind the start hold the text from
+    # ``half`` before it on; all others hold as much behind it.
+    runs, half, chosen = RunHashes(hashes), window // 2, place[begins]
+    turn = np.clip(chosen - half + 1, begins, stops)
+    begins, stops = np.c_[begins, turn].ravel(), np.c_[turn, stops].ravel()
+    around = np.c_[chosen - half, chosen].ravel()
+    sizes = np.tile([half + 1, window - half + 1], len(chosen))
+    some = begins < stops
+    begins, stops = begins[some], stops[some]
+    filed = runs.of(around[some], sizes[some])
+    # Neighbours filed alike hold that text at different places: they may repeat themselves.
+    heads = np.flatnonzero(np.r_[True, (filed[1:] != filed[:-1]) | (begins[1:] != stops[:-1])])
     tails = np.r_[heads[1:], len(begins)] - 1
-    begins, starts, smallest, inner = begins[heads], stops[tails] - begins[heads], smallest[heads], tails > heads
+    begins, starts, filed, inner = begins[heads], stops[tails] - begins[heads], filed[heads], tails > heads
     parts = -(-starts // LONGEST_SEGMENT)
     of = np.repeat(np.arange(len(parts)), parts)
     skipped = (np.arange(len(of)) - (np.cumsum(parts) - parts)[of]) * LONGEST_SEGMENT
     begins, starts = begins[of] + skipped, np.minimum(starts[of] - skipped, LONGEST_SEGMENT)
-    return begins, starts, smallest[of], RunHashes(hashes).of(begins, starts + length - GRAM), inner[of]
+    return begins, starts, filed[of], runs.of(begins, starts + length - GRAM), inner[of]
 
 
 def _filed(docs: DataFrame, length: int) -> DataFrame:
@@ -260,6 +271,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     """
     named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     filed = _filed(named, length)
+    often = filed.groupBy("hash").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).where("n > 1 or inner").select("hash")
+    filed = written(filed.join(small_enough(written(often, "shared-hashes")), "hash"), "shared-segments")
     contents = written(
         filed.groupBy("hash", "content").agg(
             F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("n"), F.max("inner").alias("inner")
@@ -273,7 +286,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     shared = contents.groupBy("hash").agg(
         F.count("*").alias("n"), F.max("inner").alias("inner"), F.sum(F.col("starts") + length - 1).alias("size")
     ).where("n > 1 or inner").select("hash", (F.col("size") > CROWDED_BYTES).alias("crowded"))
-    wanted = contents.join(small_enough(written(shared, "shared-hashes")), "hash").groupBy("doc_id").agg(
+    wanted = contents.join(small_enough(written(shared, "unlike-hashes")), "hash").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "starts", "hash", "crowded")).alias("wanted")
     )
     cut = written(
