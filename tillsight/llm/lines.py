@@ -2,17 +2,21 @@
 
 Built from column expressions, joins and grouping only.
 
-* All character shingles of a line are hashed.  Each hash belongs to one of
-  ``BANDS`` bands, and a band's key is made of the smallest values of ``ROWS``
-  separate bit ranges among its hashes.  Lines with an equal key are candidates.
+* All character shingles of every distinct line are hashed.  Each hash belongs to one of
+  ``BANDS`` bands, and a band's key is made of the ``ROWS`` hashes that come first
+  in as many orders.  Lines with an equal key are candidates.
   So many values keep apart lines that share only a passage.
 * Candidates are compared by the exact Jaccard similarity of their shingle sets,
-  first with the first line of their band group.  Those that are not linked to it
-  are then compared with the others of the group whose sets are of a size that
-  allows the similarity.  So a large group of near copies takes one comparison per
-  line, and no link between unlike groups is lost.
+  first with two lines of each of their band groups.  Those that are not linked to them
+  are then compared with the others of the group.  So a large group of near copies takes
+  few comparisons per line, and no link between unlike groups is lost.
+* Before two texts are fetched, the sizes of their sets and ``WORDS`` words of parity bits
+  tell how much the sets differ at least.  That rules out most unlike pairs and no similar one.
 * Links form components by distributed contraction; of each component, and of
   each line that comes more than once, the first occurrence stays.
+
+Looking at the bits takes one step per pair of a group with lines that are still apart, so
+it grows with the square of a family of lines that are just too different.
 """
 
 from __future__ import annotations
@@ -24,16 +28,33 @@ from tillsight.llm.common import small_enough, written
 from tillsight.llm.components import connected_components
 
 SHINGLE = 10
-SIMILARITY = 0.8
+# Sets are similar if they share at least this part of their union: 4 of 5.
+SHARED, UNION = 4, 5
+SIMILARITY = SHARED / UNION
 # Recall of a pair at similarity s is 1 - (1 - s**ROWS) ** BANDS: 0.998 at 0.8, 0.999997 at 0.9.
-BANDS, ROWS, VALUE_BITS = 12, 4, 15
+BANDS, ROWS = 12, 4
+# Parity bits of a shingle set, in words of 64.
+WORDS = 16
+
+
+def _wide(line: str) -> Column:
+    """The line with four bytes per character, so that a shingle is cut out without a search."""
+    return F.encode(line, "UTF-32")
+
+
+def _starts(wide: Column) -> Column:
+    """Where the shingles begin: all runs of ``SHINGLE`` characters; a shorter line is its own only shingle."""
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(wide) - 4 * (SHINGLE - 1)), F.lit(4))
 
 
-def shingles(line: Column) -> Column:
-    """All runs of ``SHINGLE`` characters of a line; a shorter line is its own only shingle."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    # Bound in an array of one, so that Spark works the runs out only once.
-    return F.transform(F.array(runs), lambda x: F.when(F.size(x) > 0, x).otherwise(F.array(line)))[0]
+def _hash_at(wide: Column, start: Column) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(4 * SHINGLE)))
+
+
+def shingle_hashes(line: str) -> Column:
+    """The hashes of all shingles of a line, repeats included."""
+    # Bound in an array of one, so that Spark encodes the line only once.
+    return F.transform(F.array(_wide(line)), lambda wide: F.transform(_starts(wide), lambda start: _hash_at(wide, start)))[0]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -43,72 +64,95 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
-    """``line_id, band, copies, m0, m1, ...``: the smallest values of every distinct line, by band.
+    """``line_id, copies, key``: every distinct line with the keys of its bands.
 
-    ``copies`` is how often the line comes, in one of its bands, and 0 in the others.
+    ``copies`` is how often the line comes, in one of its bands, and null in the others.
     """
-    hashed = lines.select("line_id", F.posexplode(shingles(F.col("line"))).alias("place", "shingle")).select(
-        "line_id", (F.col("place") == 0).cast("long").alias("start"), F.xxhash64("shingle").alias("h")
+    # Grouped by line, the texts lie where their shingles are grouped afterwards.
+    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
+    wide = distinct.select("line_id", "copies", _wide("line").alias("wide"))
+    hashed = wide.select("*", F.explode(_starts(F.col("wide"))).alias("start")).select(
+        "line_id", F.when(F.col("start") == 1, F.col("copies")).alias("copies"), _hash_at(F.col("wide"), F.col("start")).alias("h")
     )
-    band = F.pmod("h", F.lit(BANDS)).cast("int")
-    value = lambda row: F.shiftrightunsigned("h", 64 - VALUE_BITS * (row + 1)).bitwiseAND(F.lit((1 << VALUE_BITS) - 1)).cast("int")
-    return hashed.groupBy("line_id", band.alias("band")).agg(
-        F.sum("start").alias("copies"), *[F.min(value(row)).alias(f"m{row}") for row in range(ROWS)]
+    # Rotated hashes come in other orders.
+    turned = lambda n: F.shiftleft("h", n).bitwiseOR(F.shiftrightunsigned("h", 64 - n)) if n else F.col("h")
+    smallest = [f"m{row}" for row in range(ROWS)]
+    grouped = hashed.groupBy("line_id", F.pmod("h", F.lit(BANDS)).cast("int").alias("band")).agg(
+        F.max("copies").alias("copies"), *[F.min(turned(64 // ROWS * row)).alias(m) for row, m in enumerate(smallest)]
     )
+    return grouped.select("line_id", "copies", F.xxhash64("band", *smallest).alias("key"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets reach ``SIMILARITY``."""
-    texts = texts.select("line_id", "line")
-    both = pairs.distinct().join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    # Each value is bound in an array of one, so that Spark works it out only once.
-    sets = F.struct(*[F.array_distinct(shingles(F.col(f"line_{x}"))).alias(x) for x in "ab"])
-    sizes = lambda s: F.struct(
-        (F.size(s["a"]) + F.size(s["b"])).alias("both"), F.size(F.array_intersect(s["a"], s["b"])).alias("common")
+BITS = [f"bits{word}" for word in range(WORDS)]
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``line_id, n, bits0, bits1, ...``: the size of each line's shingle set and its parity bits.
+
+    Every member of the set turns one bit over.  So two sets differ in at least as many
+    members as their bits differ.
+    """
+    members = texts.select("line_id", F.explode(F.array_distinct(shingle_hashes("line"))).alias("h"))
+    word, bit = F.pmod(F.shiftright("h", 6), F.lit(WORDS)), F.expr("shiftleft(1L, cast(h & 63 as int))")
+    return members.groupBy("line_id").agg(
+        F.count("*").alias("n"), *[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(name) for i, name in enumerate(BITS)]
     )
-    alike = F.exists(F.transform(F.array(sets), sizes), lambda n: n["common"] >= SIMILARITY * (n["both"] - n["common"]))
-    return both.where(alike).select("a", "b")
 
 
-def _sizes_allow(a: str, b: str) -> Column:
-    """Whether sets of ``a`` and ``b`` members can reach ``SIMILARITY``."""
-    return F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+def _other(sketches: DataFrame, name: str) -> DataFrame:
+    """``sketches`` with the line as ``name`` and all other columns as ``other_...``."""
+    return sketches.select(F.col("line_id").alias(name), *[F.col(c).alias(f"other_{c}") for c in ("n", *BITS)])
+
+
+def _may_be_similar() -> Column:
+    """Whether the sets of a row's two sketches can reach ``SIMILARITY``."""
+    n, other = F.col("n"), F.col("other_n")
+    differing = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"other_{c}"))) for c in BITS), F.lit(0))
+    return (UNION * F.least(n, other) >= SHARED * F.greatest(n, other)) & (
+        (UNION + SHARED) * differing <= (UNION - SHARED) * (n + other)
+    )
+
+
+def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b, both: the sizes of their sets added up) whose shingle sets reach ``SIMILARITY``."""
+    both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
+    common = F.size(F.array_intersect(shingle_hashes("line_a"), shingle_hashes("line_b")))
+    return both.where((UNION + SHARED) * common >= SHARED * F.col("both")).select("a", "b")
 
 
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """Edges ``a, b`` between line ids that connect all similar lines."""
-    banded = keys.select("line_id", F.xxhash64("band", *[f"m{row}" for row in range(ROWS)]).alias("key"))
-    groups = banded.groupBy("key").agg(F.min("line_id").alias("first"), F.count("*").alias("size"))
-    groups = small_enough(written(groups.where("size > 1").select("key", "first"), "band-groups"))
+    banded = keys.select("line_id", "key")
+    # Each group has two lines of its own choice to compare with, so that near copies meet many.
+    drawn = F.struct(F.xxhash64("line_id", "key").alias("h"), "line_id")
+    groups = banded.groupBy("key").agg(F.min(drawn)["line_id"].alias("first"), F.max(drawn)["line_id"].alias("last"))
+    groups = small_enough(written(groups.where("first != last"), "band-groups"))
     members = written(banded.join(groups, "key"), "band-members")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
     texts = written(
-        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"])
-        .withColumn("n", F.size(F.array_distinct(shingles(F.col("line"))))),
-        "candidate-lines",
-    )
-    sizes = texts.select("line_id", "n")
-    members = written(members.join(sizes, "line_id").join(sizes.toDF("first", "n_first"), "first"), "sized-members")
-    a, b = F.col("line_id").alias("a"), F.col("first").alias("b")
-    near_first = written(
-        _similar(members.where((a != b) & _sizes_allow("n", "n_first")).select(a, b), texts), "near-first"
+        lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "candidate-lines"
     )
-    # What is linked by now needs no further comparison; the rest of a group is compared with it by size.
+    sketches = written(_sketches(texts), "sketches")
+    both = (F.col("n") + F.col("other_n")).alias("both")
+    drawn_pairs = members.select("line_id", F.explode(F.array("first", "last")).alias("other")).where("line_id != other")
+    drawn_pairs = drawn_pairs.select(F.least("line_id", "other").alias("line_id"), F.greatest("line_id", "other").alias("other"))
+    drawn_pairs = drawn_pairs.distinct().join(sketches, "line_id").join(_other(sketches, "other"), "other").where(_may_be_similar())
+    near_first = written(_similar(drawn_pairs.select(F.col("line_id").alias("a"), F.col("other").alias("b"), both), texts), "near-first")
+    # What is linked by now needs no further comparison.
     linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
     placed = written(
-        members.join(linked, "line_id", "left").select(
-            "key", "line_id", "first", "n", F.floor(F.log("n") / F.log(F.lit(1 / SIMILARITY))).alias("step"),
-            F.coalesce("part", "line_id").alias("part"),
-        ),
+        members.join(linked, "line_id", "left").select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")),
         "placed-members",
     )
     firsts = placed.where("line_id = first").select("key", F.col("part").alias("first_part"))
-    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part", "n", "step"), "apart")
-    # Sets that are similar lie at most one step of size apart.
-    apart = apart.withColumn("step", F.explode(F.array(*[F.col("step") + d for d in (-1, 0, 1)])))
-    others = placed.select("key", "step", F.col("line_id").alias("other"), F.col("n").alias("n_other"), F.col("part").alias("other_part"))
-    rest = apart.join(others, ["key", "step"]).where((F.col("part") != F.col("other_part")) & _sizes_allow("n", "n_other"))
-    rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"))
+    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part"), "apart")
+    open_keys = small_enough(written(apart.select("key").distinct(), "open-groups"))
+    others = placed.join(open_keys, "key", "left_semi").select("key", F.col("line_id").alias("other"), F.col("part").alias("other_part"))
+    rest = apart.join(sketches, "line_id").join(
+        others.join(_other(sketches, "other"), "other"), "key"
+    ).where((F.col("part") != F.col("other_part")) & _may_be_similar())
+    rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"), both)
+    rest = written(rest.distinct(), "pairs-apart")
     return near_first.union(_similar(rest, texts))
 
 
