@@ -218,6 +218,28 @@ def test_short_lines_with_one_more_character_are_found(spark):
     assert [r.doc_id for r in found if r.doc_id % 2 and not r.n_removed] == []
 
 
+def test_lines_that_are_too_different_are_not_fetched_in_pairs(spark, monkeypatch):
+    # A made-up line in 80 versions, each with five other words; no two versions are similar enough.
+    words, rows = sentence(5, 60).split(" "), []
+    for i in range(80):
+        version = list(words)
+        for k, place in enumerate(np.random.default_rng(i).choice(60, 5, replace=False)):
+            version[place] = sentence(1000 + 5 * i + k, 1)
+        rows.append((i, " ".join(version)))
+    compared, similar = [], lines._similar
+
+    def counted(pairs, texts):
+        compared.append(pairs.count())
+        return similar(pairs, texts)
+
+    monkeypatch.setattr(lines, "_similar", counted)
+    found = lines.drop_similar_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    sets = [{t[k : k + 10] for k in range(len(t) - 9)} for _, t in rows]
+    links = sum(len(a & b) >= 0.8 * len(a | b) for i, a in enumerate(sets) for b in sets[:i])
+    assert found.agg({"n_removed": "sum"}).first()[0] <= links
+    assert sum(compared) <= links + 80
+
+
 def test_suffix_arrays_against_sorting():
     draw = np.random.default_rng(3)
     for _ in range(300):
