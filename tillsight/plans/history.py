@@ -10,10 +10,10 @@ totals:
 2. a window over each customer's months (at most one row per month of the
    span, so the window groups are bounded) turns them into running totals;
 3. each running total holds for the month starts up to the customer's next
-   active month, so it is expanded over exactly those month starts;
-4. the quartile edges of every month come from one grouped quantile job
-   (groups = months x metrics, bounded by the span), and one aggregate
-   counts the segments.
+   active month; the quartile edges of every month are counted from these spans
+   (see ``span_quantiles``);
+4. with the edges known, the totals are expanded over their month starts once, and
+   one aggregate counts the segments.
 """
 
 from __future__ import annotations
@@ -21,14 +21,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsight.functions.money import decimal_to_double, exact_mean, to_cents
+from tillsight.functions.money import exact_mean, to_cents
 from tillsight.functions.timecols import elapsed_days, month_start, ntz_literal
 from tillsight.operators import rfm
 from tillsight.operators.cleaning import known_customer_rows
-from tillsight.operators.quantiles import exact_quantiles, quartile_bucket
+from tillsight.operators.quantiles import interpolate, span_quantiles
 
 
 def _ts(value) -> dt.datetime:
@@ -99,75 +99,64 @@ def running_totals(clean: DataFrame, customers: DataFrame | None = None) -> Data
     ).crossJoin(F.broadcast(last_month))
 
 
-def monthly_rfm(running: DataFrame) -> DataFrame:
-    """RFM metrics of every customer as of the start of every month (``month`` column).
+METRICS = ("recency", "frequency", "monetary_avg")
+EPOCH = dt.date(1970, 1, 1)
 
-    Takes ``running_totals``.  Months run from the month after the earliest dated purchase
-    to the month after the latest.  A customer appears from the month after its first
-    dated purchase on.
+
+def monthly_segments(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
+    """``month, customer_id, Customer_Segment, repeats`` as of every month start, edges recomputed per month.
+
+    Months run from the month after the earliest dated purchase to the month after the
+    latest.  A customer appears from the month after its first dated purchase on.
+    ``repeats`` tells that no purchase came and the segment is that of the month before.
     """
-    # These totals hold for the month starts after pm up to the next active month.
-    valid_from = F.add_months(F.col("pm"), 1)
-    valid_to = F.coalesce(F.col("next_pm"), F.col("_end"))
-    expanded = running.withColumn(
-        "month", F.explode(F.sequence(valid_from, valid_to, F.expr("INTERVAL 1 MONTH")))
-    )
-    as_of = F.col("month").cast("timestamp_ntz")
-    return expanded.select(
-        "month",
+    spark = clean.sparkSession
+    # These totals hold for the month starts after pm up to the next active month.  Recency is
+    # kept as of 1970-01-01, which is a whole number of days before every month start.
+    spans = running_totals(clean, customers).select(
         "customer_id",
-        elapsed_days("last_at", as_of).alias("recency"),
-        F.col("frequency").cast("long").alias("frequency"),
-        decimal_to_double("cents").alias("monetary_sum"),
+        F.add_months("pm", 1).alias("valid_from"),
+        F.coalesce("next_pm", "_end").alias("valid_to"),
+        elapsed_days("last_at", ntz_literal(EPOCH)).cast("double").alias("recency"),
+        F.col("frequency").cast("double").alias("frequency"),
         exact_mean("cents", "priced").alias("monetary_avg"),
-        elapsed_days("first_at", as_of).alias("T"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    long = spans.select(
+        "valid_from", "valid_to", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS]))
     )
-
-
-def monthly_segments(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
-    """``month, customer_id, Customer_Segment`` as of every month start, edges recomputed per month."""
-    spark = clean.sparkSession
-    # Only the totals are kept; their month starts are expanded again in each pass.
-    monthly = monthly_rfm(running_totals(clean, customers).persist(StorageLevel.MEMORY_AND_DISK))
-    metrics = ("recency", "frequency", "monetary_avg")
-    long = monthly.select(
-        "month",
-        F.explode(
-            F.array(
-                *[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics]
-            )
-        ).alias("_mv"),
-    ).select("month", "_mv.metric", "_mv.value")
-    edges = exact_quantiles(long, "value", rfm.QUARTILE_PROBS, ["month", "metric"])
-    rows = []
-    for (month, metric), st in edges.items():
-        rows.append((month, metric, *st["q"]))
-    edge_df = spark.createDataFrame(rows, "month date, metric string, q1 double, q2 double, q3 double")
-    wide = edge_df.groupBy("month").pivot("metric", list(metrics)).agg(
-        F.first(F.struct("q1", "q2", "q3"))
+    found = span_quantiles(long, rfm.QUARTILE_PROBS)
+    edges = {}
+    for month in sorted({month for _, month in found}):
+        days = (month - EPOCH).days
+        shift = {"recency": days}
+        edges[month] = (days, *[
+            tuple(interpolate(lo + shift.get(m, 0), hi + shift.get(m, 0), frac) for lo, hi, frac in found[m, month])
+            if (m, month) in found else None
+            for m in METRICS
+        ])
+    kind = "struct<days:int," + ",".join(f"{m}:struct<q1:double,q2:double,q3:double>" for m in METRICS) + ">"
+    previous = [None, *edges.values()]
+    table = spark.createDataFrame(
+        [(month, e, before) for (month, e), before in zip(edges.items(), previous)], f"month date, now {kind}, before {kind}"
     )
 
-    def bucket(metric):
-        e = F.col(f"_e.{metric}")
-        v = F.col(metric).cast("double")
-        b = (
-            F.lit(1)
-            + (v > e["q1"]).cast("int")
-            + (v > e["q2"]).cast("int")
-            + (v > e["q3"]).cast("int")
-        )
-        return F.when(v.isNotNull() & e.isNotNull(), b).cast("int")
+    def segment(when: str) -> Column:
+        def bucket(metric: str) -> Column:
+            e = F.col(f"{when}.{metric}")
+            v = F.col(metric) + F.col(f"{when}.days") if metric == "recency" else F.col(metric)
+            b = F.lit(1) + (v > e["q1"]).cast("int") + (v > e["q2"]).cast("int") + (v > e["q3"]).cast("int")
+            return F.when(v.isNotNull() & e.isNotNull(), b).cast("int")
+
+        r, f, m = (F.lit(5) - bucket("recency")).cast("int"), bucket("frequency"), bucket("monetary_avg")
+        return rfm.segment_of(F.concat(r.cast("string"), f.cast("string"), m.cast("string")), r, f, m)
 
+    every_month = F.explode(F.sequence("valid_from", "valid_to", F.expr("INTERVAL 1 MONTH"))).alias("month")
     # One edge row per month: bounded by the span in months.
-    joined = monthly.join(
-        F.broadcast(wide.select("month", F.struct(*metrics).alias("_e"))), on="month", how="left"
+    joined = spans.select("customer_id", "valid_from", *METRICS, every_month).join(F.broadcast(table), on="month", how="left")
+    return joined.select(
+        "month", "customer_id", segment("now").alias("Customer_Segment"),
+        ((F.col("month") > F.col("valid_from")) & segment("now").eqNullSafe(segment("before"))).alias("repeats"),
     )
-    r = (F.lit(5) - bucket("recency")).cast("int")
-    f = bucket("frequency")
-    m = bucket("monetary_avg")
-    code = F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
-    seg = rfm.segment_of(code, r, f, m)
-    return joined.select("month", "customer_id", seg.alias("Customer_Segment"))
 
 
 def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
@@ -187,8 +176,11 @@ def segment_periods(clean: DataFrame, customers: DataFrame | None = None) -> Dat
     """
     by_month = Window.partitionBy("customer_id").orderBy("month")
     before = F.lag("Customer_Segment").over(by_month)
+    months = monthly_segments(clean, customers)
+    if "repeats" in months.columns:  # most rows; without them there is far less to sort
+        months = months.filter(~F.col("repeats"))
     starts = (
-        monthly_segments(clean, customers)
+        months
         .withColumn("_before", before)
         .filter(~F.col("_before").eqNullSafe(F.col("Customer_Segment")))
     )
