@@ -35,3 +35,13 @@ def test_a_segment_that_comes_back_begins_a_new_period(spark, monkeypatch):
         (1, "2024-01-01", "2024-03-01", "A"), (1, "2024-03-01", "2024-05-01", "B"), (1, "2024-05-01", "2024-07-01", "A"),
         (1, "2024-07-01", None, "C"), (2, "2024-05-01", None, "A"),
     ]
+
+
+def test_only_changes_are_left_to_sort(spark, sf0001):
+    clean = jobs.preprocess(spark, sf0001)
+    months = history.monthly_segments(clean).select("customer_id", "month", "Customer_Segment", "repeats").collect()
+    before, repeats = {}, 0
+    for customer, _, segment, repeat in sorted(map(tuple, months)):
+        assert not repeat or before[customer] == segment
+        before[customer], repeats = segment, repeats + repeat
+    assert repeats > len(months) / 2
