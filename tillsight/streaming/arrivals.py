@@ -52,7 +52,7 @@ def replay_landing(
     # Periods spread over the tasks; each period is split into at most
     # files_per_period files by a hash of the row.
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in purchases.columns]), F.lit(files_per_period))
-    keyed.repartition("_period", salt).write.partitionBy("_period").parquet(staging)
+    keyed.repartition("_period", salt).write.partitionBy("_period").option("compression", "zstd").parquet(staging)
     folders = sorted(
         (status.getPath() for status in fs.listStatus(path(staging)) if status.isDirectory()),
         key=lambda p: p.getName(),

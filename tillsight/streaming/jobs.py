@@ -225,7 +225,8 @@ def purchase_validation(
     Each micro-batch overwrites its own ``batch=<id>`` folder, so a replayed
     batch rewrites the same rows instead of adding them twice.
     """
-    ids = customers.select("customer_id").distinct().withColumn("_known", F.lit(True))
+    # Kept, so that the micro-batches do not group and shuffle the customers again each time.
+    ids = customers.select("customer_id").distinct().withColumn("_known", F.lit(True)).persist()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         flagged = batch.join(ids, on="customer_id", how="left")
@@ -236,10 +237,10 @@ def purchase_validation(
         )
         tagged = flagged.withColumn("reason", reason).drop("_known").persist()
         cols = ["customer_id", "transaction_date", "amount", "category", "ingested_at"]
-        tagged.filter(F.col("reason").isNull()).select(*cols).write.mode("overwrite").parquet(
+        tagged.filter(F.col("reason").isNull()).select(*cols).write.mode("overwrite").option("compression", "zstd").parquet(
             os.path.join(out, "valid", f"batch={batch_id}")
         )
-        tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").parquet(
+        tagged.filter(F.col("reason").isNotNull()).select(*cols, "reason").write.mode("overwrite").option("compression", "zstd").parquet(
             os.path.join(out, "quarantine", f"batch={batch_id}")
         )
         tagged.unpersist()
