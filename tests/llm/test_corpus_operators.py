@@ -240,6 +240,15 @@ def test_lines_that_are_too_different_are_not_fetched_in_pairs(spark, monkeypatc
     assert sum(compared) <= links + 80
 
 
+def test_lines_that_share_several_groups_are_compared_once(spark):
+    # 30 made-up lines in three groups, none linked yet; their sketches rule out no pair.
+    rows = [(key, line, 0, line) for key in (5, -6, 7) for line in range(30)]
+    placed = spark.createDataFrame(rows, "key bigint, line_id bigint, first bigint, part bigint")
+    sketches = spark.range(30).select(F.col("id").alias("line_id"), F.lit(50).alias("n"), *[F.lit(0).alias(b) for b in lines.BITS])
+    pairs = [tuple(sorted((r.a, r.b))) for r in lines._pairs_apart(placed, sketches).collect()]
+    assert sorted(pairs) == [(a, b) for a in range(30) for b in range(a + 1, 30)]
+
+
 def test_suffix_arrays_against_sorting():
     draw = np.random.default_rng(3)
     for _ in range(300):

@@ -33,7 +33,7 @@ SHARED, UNION = 4, 5
 SIMILARITY = SHARED / UNION
 # Recall of a pair at similarity s is 1 - (1 - s**ROWS) ** BANDS: 0.998 at 0.8, 0.999997 at 0.9.
 BANDS, ROWS = 12, 4
-# Parity bits of a shingle set, in words of 64.
+# Parity bits of a shingle set, in words of 64; a power of two.
 WORDS = 16
 
 
@@ -77,7 +77,9 @@ def band_keys(lines: DataFrame) -> DataFrame:
     # Rotated hashes come in other orders.
     turned = lambda n: F.shiftleft("h", n).bitwiseOR(F.shiftrightunsigned("h", 64 - n)) if n else F.col("h")
     smallest = [f"m{row}" for row in range(ROWS)]
-    grouped = hashed.groupBy("line_id", F.pmod("h", F.lit(BANDS)).cast("int").alias("band")).agg(
+    # The upper half of a hash, as a part of its range, gives the band; that is faster than a division.
+    band = F.shiftrightunsigned(F.shiftrightunsigned("h", 32) * BANDS, 32)
+    grouped = hashed.groupBy("line_id", band.alias("band")).agg(
         F.max("copies").alias("copies"), *[F.min(turned(64 // ROWS * row)).alias(m) for row, m in enumerate(smallest)]
     )
     return grouped.select("line_id", "copies", F.xxhash64("band", *smallest).alias("key"))
@@ -92,10 +94,14 @@ def _sketches(texts: DataFrame) -> DataFrame:
     Every member of the set turns one bit over.  So two sets differ in at least as many
     members as their bits differ.
     """
-    members = texts.select("line_id", F.explode(F.array_distinct(shingle_hashes("line"))).alias("h"))
-    word, bit = F.pmod(F.shiftright("h", 6), F.lit(WORDS)), F.expr("shiftleft(1L, cast(h & 63 as int))")
-    return members.groupBy("line_id").agg(
-        F.count("*").alias("n"), *[F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(name) for i, name in enumerate(BITS)]
+    # Dealt by line first, so that the shingles are grouped where they are made.
+    wide = texts.repartition("line_id").select("line_id", _wide("line").alias("wide"))
+    starts = wide.select("*", F.explode(_starts(F.col("wide"))).alias("start"))
+    members = starts.select("line_id", _hash_at(F.col("wide"), F.col("start")).alias("h")).distinct()
+    word, bit = F.shiftright("h", 6).bitwiseAND(F.lit(WORDS - 1)), F.expr("shiftleft(1L, cast(h & 63 as int))")
+    words = members.groupBy("line_id", word.alias("word")).agg(F.count("*").alias("n"), F.bit_xor(bit).alias("bits"))
+    return words.groupBy("line_id").agg(
+        F.sum("n").alias("n"), *[F.coalesce(F.max(F.when(F.col("word") == i, F.col("bits"))), F.lit(0)).alias(name) for i, name in enumerate(BITS)]
     )
 
 
@@ -120,14 +126,37 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.where((UNION + SHARED) * common >= SHARED * F.col("both")).select("a", "b")
 
 
+def _pairs_apart(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``a, b, both``: lines of a band group that may be similar and lie in different parts, each pair once.
+
+    ``placed`` has ``key, line_id, first, part``, one row per line and band group.
+    """
+    firsts = placed.where("line_id = first").select("key", F.col("part").alias("first_part"))
+    members = placed.join(firsts, "key").select("key", "line_id", "part", (F.col("part") != F.col("first_part")).alias("apart"))
+    open_keys = small_enough(written(members.where("apart").select("key").distinct(), "open-groups"))
+    members = written(members.join(open_keys, "key", "left_semi"), "open-members")
+    # Lines that share several groups are compared in the one with the smallest key.
+    keyed = written(members.groupBy("line_id").agg(F.collect_set("key").alias("keys")).join(sketches, "line_id"), "open-lines")
+    left = members.where("apart").drop("apart").join(keyed, "line_id")
+    right = members.toDF("key", "other", "other_part", "other_apart").join(
+        _other(keyed, "other").join(keyed.select(F.col("line_id").alias("other"), F.col("keys").alias("other_keys")), "other"), "other"
+    )
+    once = ~F.col("other_apart") | (F.col("line_id") < F.col("other"))
+    smallest = F.array_min(F.array_intersect("keys", "other_keys")) == F.col("key")
+    met = left.join(right, "key").where((F.col("part") != F.col("other_part")) & once & _may_be_similar() & smallest)
+    return met.select(F.col("line_id").alias("a"), F.col("other").alias("b"), (F.col("n") + F.col("other_n")).alias("both"))
+
+
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """Edges ``a, b`` between line ids that connect all similar lines."""
+    """``node, root``: the lines that have a similar one, by id; those connected by similar lines share ``root``."""
     banded = keys.select("line_id", "key")
+    # Most keys belong to one line. Only counts travel to find the others.
+    shared = written(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+    banded = written(banded.join(small_enough(shared), "key"), "band-members")
     # Each group has two lines of its own choice to compare with, so that near copies meet many.
     drawn = F.struct(F.xxhash64("line_id", "key").alias("h"), "line_id")
     groups = banded.groupBy("key").agg(F.min(drawn)["line_id"].alias("first"), F.max(drawn)["line_id"].alias("last"))
-    groups = small_enough(written(groups.where("first != last"), "band-groups"))
-    members = written(banded.join(groups, "key"), "band-members")
+    members = written(banded.join(groups.where("first != last"), "key"), "band-groups")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
     texts = written(
         lines.join(wanted, "line_id", "left_semi").select("line_id", "line").dropDuplicates(["line_id"]), "candidate-lines"
@@ -137,23 +166,23 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     drawn_pairs = members.select("line_id", F.explode(F.array("first", "last")).alias("other")).where("line_id != other")
     drawn_pairs = drawn_pairs.select(F.least("line_id", "other").alias("line_id"), F.greatest("line_id", "other").alias("other"))
     drawn_pairs = drawn_pairs.distinct().join(sketches, "line_id").join(_other(sketches, "other"), "other").where(_may_be_similar())
-    near_first = written(_similar(drawn_pairs.select(F.col("line_id").alias("a"), F.col("other").alias("b"), both), texts), "near-first")
+    near_first = _similar(drawn_pairs.select(F.col("line_id").alias("a"), F.col("other").alias("b"), both), texts)
     # What is linked by now needs no further comparison.
     linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
     placed = written(
         members.join(linked, "line_id", "left").select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")),
         "placed-members",
     )
-    firsts = placed.where("line_id = first").select("key", F.col("part").alias("first_part"))
-    apart = written(placed.join(firsts, "key").where("part != first_part").select("key", "line_id", "part"), "apart")
-    open_keys = small_enough(written(apart.select("key").distinct(), "open-groups"))
-    others = placed.join(open_keys, "key", "left_semi").select("key", F.col("line_id").alias("other"), F.col("part").alias("other_part"))
-    rest = apart.join(sketches, "line_id").join(
-        others.join(_other(sketches, "other"), "other"), "key"
-    ).where((F.col("part") != F.col("other_part")) & _may_be_similar())
-    rest = rest.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b"), both)
-    rest = written(rest.distinct(), "pairs-apart")
-    return near_first.union(_similar(rest, texts))
+    met = _similar(written(_pairs_apart(placed, sketches), "pairs-apart"), texts)
+    # Further links join whole parts; a line without a link so far is a part of its own.
+    parts = placed.select("line_id", "part").distinct()
+    joined = met.join(parts.toDF("a", "part_a"), "a").join(parts.toDF("b", "part_b"), "b").select(
+        F.col("part_a").alias("a"), F.col("part_b").alias("b")
+    )
+    roots = connected_components(joined)
+    return linked.join(roots, F.col("part") == F.col("node"), "full").select(
+        F.coalesce("line_id", "node").alias("node"), F.coalesce("root", "part").alias("root")
+    )
 
 
 def drop_similar_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
@@ -168,7 +197,7 @@ def drop_similar_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     """
     lines = _lines(docs)
     keys = written(band_keys(lines), "line-keys")
-    roots = connected_components(similar_lines(lines, keys))
+    roots = similar_lines(lines, keys)
     repeated = written(
         keys.where("copies > 1").select("line_id").join(roots.withColumnRenamed("node", "line_id"), "line_id", "full")
         .select("line_id", F.coalesce("root", "line_id").alias("root")),
