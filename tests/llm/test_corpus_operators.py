@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from tillsight.llm import (
     simhash,
     toxicity,
 )
+from tillsight.llm.common import slices
 from tillsight.llm.components import connected_components, merge_labels
 from tillsight.llm.suffixes import permuted_common_prefixes, suffix_array
 
@@ -249,6 +251,12 @@ def test_lines_that_share_several_groups_are_compared_once(spark):
     assert sorted(pairs) == [(a, b) for a in range(30) for b in range(a + 1, 30)]
 
 
+def test_large_batches_are_handled_in_small_slices():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 10_000] * 1000})
+    parts = list(slices([batch]))
+    assert sum(p.num_rows for p in parts) == 1000 and max(p.nbytes for p in parts) < 3 << 20
+
+
 def test_suffix_arrays_against_sorting():
     draw = np.random.default_rng(3)
     for _ in range(300):

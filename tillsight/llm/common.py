@@ -12,7 +12,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from tillsight.session import job_folder
 
 # Texts are handled in slices of about this many bytes, whatever the size of Spark's batches.
-SLICE_BYTES = 16 << 20
+# Each Python worker holds a slice several times over: as Arrow data, as Python values and as results.
+SLICE_BYTES = 2 << 20
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
