@@ -19,9 +19,12 @@ totals:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.money import exact_mean, to_cents
@@ -101,6 +104,7 @@ def running_totals(clean: DataFrame, customers: DataFrame | None = None) -> Data
 
 METRICS = ("recency", "frequency", "monetary_avg")
 EPOCH = dt.date(1970, 1, 1)
+ROWS_AT_ONCE = 1 << 18  # customer months that a task holds at once
 
 
 def monthly_segments(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
@@ -125,38 +129,68 @@ def monthly_segments(clean: DataFrame, customers: DataFrame | None = None) -> Da
         "valid_from", "valid_to", F.inline(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in METRICS]))
     )
     found = span_quantiles(long, rfm.QUARTILE_PROBS)
-    edges = {}
-    for month in sorted({month for _, month in found}):
-        days = (month - EPOCH).days
-        shift = {"recency": days}
-        edges[month] = (days, *[
-            tuple(interpolate(lo + shift.get(m, 0), hi + shift.get(m, 0), frac) for lo, hi, frac in found[m, month])
-            if (m, month) in found else None
-            for m in METRICS
-        ])
-    kind = "struct<days:int," + ",".join(f"{m}:struct<q1:double,q2:double,q3:double>" for m in METRICS) + ">"
-    previous = [None, *edges.values()]
-    table = spark.createDataFrame(
-        [(month, e, before) for (month, e), before in zip(edges.items(), previous)], f"month date, now {kind}, before {kind}"
-    )
-
-    def segment(when: str) -> Column:
-        def bucket(metric: str) -> Column:
-            e = F.col(f"{when}.{metric}")
-            v = F.col(metric) + F.col(f"{when}.days") if metric == "recency" else F.col(metric)
-            b = F.lit(1) + (v > e["q1"]).cast("int") + (v > e["q2"]).cast("int") + (v > e["q3"]).cast("int")
-            return F.when(v.isNotNull() & e.isNotNull(), b).cast("int")
-
-        r, f, m = (F.lit(5) - bucket("recency")).cast("int"), bucket("frequency"), bucket("monetary_avg")
-        return rfm.segment_of(F.concat(r.cast("string"), f.cast("string"), m.cast("string")), r, f, m)
-
-    every_month = F.explode(F.sequence("valid_from", "valid_to", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    # One edge row per month: bounded by the span in months.
-    joined = spans.select("customer_id", "valid_from", *METRICS, every_month).join(F.broadcast(table), on="month", how="left")
-    return joined.select(
-        "month", "customer_id", segment("now").alias("Customer_Segment"),
-        ((F.col("month") > F.col("valid_from")) & segment("now").eqNullSafe(segment("before"))).alias("repeats"),
-    )
+    if not found:
+        return spark.createDataFrame([], "month date, customer_id bigint, Customer_Segment string, repeats boolean")
+    first = min(month for _, month in found)
+    numbers = {month: _month_number(month) - _month_number(first) for _, month in found}
+    # Edges by metric, month and quartile; a metric without values in a month has no edges there.
+    edges = np.full((len(METRICS), max(numbers.values()) + 1, 3), np.nan)
+    for (metric, month), sides in found.items():
+        shift = (month - EPOCH).days if metric == "recency" else 0
+        edges[METRICS.index(metric), numbers[month]] = [interpolate(lo + shift, hi + shift, frac) for lo, hi, frac in sides]
+    kinds, kind_of = _segment_codes(spark)
+    expand = lambda batches: _expanded(batches, _month_number(first), edges, kind_of)
+    months = spans.mapInArrow(expand, "month date, customer_id bigint, kind tinyint, repeats boolean")
+    return months.select("month", "customer_id", F.array(*map(F.lit, kinds))[F.col("kind")].alias("Customer_Segment"), "repeats")
+
+
+def _month_number(month: dt.date) -> int:
+    """Months since January 1970."""
+    return (month.year - 1970) * 12 + month.month - 1
+
+
+def _segment_codes(spark: SparkSession) -> tuple[list[str], np.ndarray]:
+    """All segments, and the place among them for each R, F and M score; score 0 stands for null."""
+    score = lambda unit: F.expr(f"cast(nullif(id div {unit} % 5, 0) as int)")
+    r, f, m = score(25), score(5), score(1)
+    code = F.concat(r.cast("string"), f.cast("string"), m.cast("string"))
+    named = dict(map(tuple, spark.range(125).select("id", rfm.segment_of(code, r, f, m)).collect()))
+    kinds = sorted(set(named.values()))
+    return kinds, np.array([kinds.index(named[i]) for i in range(125)], np.int8).reshape(5, 5, 5)
+
+
+def _expanded(
+    batches: Iterator[pa.RecordBatch], first: int, edges: np.ndarray, kind_of: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One row per span and month start it holds for, with the segment by that month's ``edges``."""
+    starts = (first + np.arange(edges.shape[1])).astype("datetime64[M]").astype("datetime64[D]")
+    days = starts.astype(np.int64)
+    step = max(1, ROWS_AT_ONCE // len(starts))
+    for batch in batches:
+        for part in (batch.slice(k, step) for k in range(0, batch.num_rows, step)):
+            begin, end = (
+                part.column(c).to_numpy(zero_copy_only=False).astype("datetime64[M]").astype(np.int64) - first
+                for c in ("valid_from", "valid_to")
+            )
+            held = end - begin + 1
+            heads = np.cumsum(held) - held
+            month = np.arange(held.sum()) - np.repeat(heads - begin, held)
+            scores = []
+            for metric, by_month in zip(METRICS, edges):
+                value = np.repeat(part.column(metric).to_numpy(zero_copy_only=False), held)
+                if metric == "recency":
+                    value = value + days[month]
+                above = sum((value > by_month[month, q]).astype(np.int8) for q in range(3))
+                score = 4 - above if metric == "recency" else 1 + above
+                scores.append(np.where(np.isnan(value) | np.isnan(by_month[month, 0]), 0, score))
+            kind = kind_of[tuple(scores)]
+            repeats = np.r_[False, kind[1:] == kind[:-1]]
+            repeats[heads] = False
+            customer = np.repeat(part.column("customer_id").to_numpy(), held)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(starts[month]), pa.array(customer), pa.array(kind), pa.array(repeats)],
+                ["month", "customer_id", "kind", "repeats"],
+            )
 
 
 def segment_counts_by_month(clean: DataFrame, customers: DataFrame | None = None) -> DataFrame:
