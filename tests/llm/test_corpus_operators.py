@@ -445,3 +445,31 @@ def test_fold_is_the_checksum_of_the_id(spark):
 
     rows = spark.range(50).select(F.col("id"), F.col("id").alias("doc_id")).select("id", fold(4).alias("fold")).collect()
     assert all(r.fold == zlib.crc32(str(r.id).encode()) % 4 for r in rows)
+
+
+def test_segments_are_compared_in_any_batches():
+    draw = np.random.default_rng(6)
+    # Few made-up hashes and contents, so that groups run over the ends of batches.
+    rows = sorted({tuple(map(int, r)) for r in draw.integers(0, [60, 3, 9, 4], (400, 4))})
+    inner = {(h, c): bool(draw.random() < 0.2) for h, c, _, _ in rows}
+    table = pa.table({
+        **{name: [r[i] for r in rows] for i, name in enumerate(["hash", "content", "doc_id", "start"])},
+        "starts": pa.array([5] * len(rows), pa.int32()), "inner": [inner[r[:2]] for r in rows], "copy": [False] * len(rows),
+    })
+    first = {key: min(r for r in rows if r[:2] == key) for key in inner}
+    unlike = {r for key, r in first.items() if inner[key] or sum(h == key[0] for h, _ in inner) > 1}
+    expected = sorted([(h, d, s, True) for h, c, d, s in rows if first[h, c] != (h, c, d, s)] + [(h, d, s, False) for h, _, d, s in unlike])
+    for size in (1, 7, 400):
+        found = pa.Table.from_batches(repeats.shared_segments(iter(table.to_batches(size)))).to_pylist()
+        assert sorted((r["hash"], r["doc_id"], r["start"], r["copy"]) for r in found) == expected
+
+
+def test_a_passage_of_many_documents_has_few_rows_per_hash_and_one_span(spark):
+    # A made-up notice that all documents hold.
+    notice = sentence(3, 120)
+    docs = spark.createDataFrame([(i, f"{sentence(i + 10, 8)} {notice}") for i in range(300)], "doc_id bigint, text string").coalesce(1)
+    filed = repeats._filed(docs, 100)
+    assert filed.groupBy("hash", "content").count().agg(F.max("count")).first()[0] == 1
+    copies = filed.where("copy").selectExpr("doc_id", "start as begin", "start + starts + 99 as end")
+    assert copies.count() > 10 * 299
+    assert {len(r.spans) for r in repeats._merged(copies).collect()} == {1}

@@ -8,8 +8,9 @@ earlier in the corpus (in a document with a smaller id, or earlier in the same o
   half of the string, else that behind it.  Equal strings are filed alike, so they meet in
   one shard, and neighbouring starts mostly are too, so they travel as one segment.
   Segments whose hash comes only once cannot hold a repeat and are left out.
-* Of a segment only a hash of its bytes travels at first.  Segments with equal bytes
-  are reduced to their earliest place; all others of them are repeats as a whole.
+* Of a segment only a hash of its bytes travels at first, once.  Segments with equal bytes
+  are reduced to their earliest place, first among the texts that a task holds at once and
+  then in all; the others of them are repeats as a whole.
 * Bytes are fetched, once for each different segment, where one hash has several
   of them, or where a segment may repeat itself (long runs of one character do).
 * Each shard leaves out segments none of whose strings has the hash of another string,
@@ -26,7 +27,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.common import slices, small_enough, utf8, written
@@ -110,8 +112,35 @@ def segments(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarra
     return begins, starts, filed[of], runs.of(begins, starts + length - GRAM), inner[of]
 
 
+def earlier_copies(
+    hashes: np.ndarray, contents: np.ndarray, docs: np.ndarray, places: np.ndarray, inner: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which segments come at a smaller (doc, place) too, and ``inner`` with what is known of their copies."""
+    mixed = hashes ^ (contents * np.uint64(FACTOR))
+    order = np.argsort(mixed)
+    same = mixed[order[1:]] == mixed[order[:-1]]
+    order = order[np.r_[same, False] | np.r_[False, same]]
+    copy, inner = np.zeros(len(hashes), bool), inner.copy()
+    if len(order):
+        order = order[np.lexsort((places[order], docs[order], contents[order], hashes[order]))]
+        heads = np.r_[True, (hashes[order[1:]] != hashes[order[:-1]]) | (contents[order[1:]] != contents[order[:-1]])]
+        firsts = np.flatnonzero(heads)
+        first = order[firsts][np.cumsum(heads) - 1]
+        copy[order] = (docs[order] != docs[first]) | (places[order] != places[first])
+        inner[order[firsts]] = np.logical_or.reduceat(inner[order], firsts)
+    return copy, inner
+
+
+SEGMENT = "doc_id bigint, start bigint, starts int, hash bigint, content bigint, inner boolean, copy boolean"
+
+
 def _filed(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id, start, starts, hash, content, inner`` of all segments."""
+    """``doc_id, start, starts, hash, content, inner, copy`` of all segments.
+
+    ``copy`` marks those with an equal one at a smaller place among the texts that were
+    handled together.  They need no further comparison and have any hash, so a passage of
+    very many documents does not gather under one.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, PIECE_BYTES):
@@ -130,16 +159,54 @@ def _filed(docs: DataFrame, length: int) -> DataFrame:
                 ends = np.cumsum([len(p[2]) for p in group])
                 begins, starts, hashes, contents, inner = segments(np.frombuffer(b"".join(p[2] for p in group), np.uint8), ends, length)
                 at = np.searchsorted(ends, begins, "right")
-                place = begins - np.r_[0, ends[:-1]][at] + base[at]
+                place, doc = begins - np.r_[0, ends[:-1]][at] + base[at], ids[owner[at]].astype(np.int64)
+                copy, inner = earlier_copies(hashes, contents, doc, place, inner)
+                hashes = np.where(copy, hashes + np.arange(len(hashes), dtype=np.uint64) * np.uint64(FACTOR), hashes)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(ids[owner[at]].astype(np.int64)), pa.array(place), pa.array(starts.astype(np.int32)),
-                        pa.array(hashes.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(inner),
+                        pa.array(doc), pa.array(place), pa.array(starts.astype(np.int32)),
+                        pa.array(hashes.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(inner), pa.array(copy),
                     ],
-                    ["doc_id", "start", "starts", "hash", "content", "inner"],
+                    ["doc_id", "start", "starts", "hash", "content", "inner", "copy"],
                 )
 
-    return docs.mapInArrow(run, "doc_id bigint, start bigint, starts int, hash bigint, content bigint, inner boolean")
+    return docs.mapInArrow(run, SEGMENT)
+
+
+def shared_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, start, starts, hash, copy``: copies, and the first of each different segment that may hold a repeat.
+
+    Rows come sorted by hash, content and place.  A first segment is left out if its hash has
+    no other content and it can't repeat itself.  Only one segment is held from batch to
+    batch, however many share a hash.
+    """
+    names = ["doc_id", "start", "starts", "hash", "copy"]
+
+    def rows(columns: list[np.ndarray], chosen: np.ndarray, copy: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*(pa.array(c[chosen]) for c in columns), pa.array(np.full(len(chosen), copy))], names)
+
+    last, unlike = None, False  # the latest different segment, and whether its hash has another before it
+    for batch in batches:
+        known = batch.column("copy")
+        yield batch.filter(known).select(names)
+        batch = batch.filter(pc.invert(known))
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c).to_numpy(zero_copy_only=False) for c in (*names[:4], "content", "inner")]
+        if last:
+            columns = [np.r_[np.array([value], c.dtype), c] for value, c in zip(last, columns)]
+        doc, start, _, hashes, contents, inner = columns
+        heads = np.r_[True, (hashes[1:] != hashes[:-1]) | (contents[1:] != contents[:-1])]
+        firsts = np.flatnonzero(heads)
+        first = firsts[np.cumsum(heads) - 1]
+        yield rows(columns[:4], np.flatnonzero((doc != doc[first]) | (start != start[first])), True)
+        again = hashes[firsts[1:]] == hashes[firsts[:-1]]
+        before = np.r_[unlike, again]
+        inner = np.logical_or.reduceat(inner, firsts)
+        yield rows(columns[:4], firsts[:-1][(before[:-1] | again | inner[:-1])], False)
+        last, unlike = [*(c[firsts[-1]] for c in columns[:5]), inner[-1]], bool(before[-1])
+    if last and (unlike or last[5]):
+        yield rows([np.array([value]) for value in last[:4]], np.array([0]), False)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -239,6 +306,16 @@ def _compare_strings(crowded: DataFrame, length: int) -> DataFrame:
     ).select("doc_id", "begin", "end")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """``doc_id, spans``: the spans of each document, those that touch or overlap as one."""
+    by_begin = Window.partitionBy("doc_id").orderBy("begin")
+    reached = F.max("end").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn("apart", F.when(F.col("begin") <= reached, 0).otherwise(1))
+    runs = apart.withColumn("run", F.sum("apart").over(by_begin.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("doc_id", "run").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its removed spans, which may overlap."""
     for part in slices(batches):
@@ -270,24 +347,19 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
     not remove each other.
     """
     named = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
-    filed = _filed(named, length)
-    often = filed.groupBy("hash").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).where("n > 1 or inner").select("hash")
-    filed = written(filed.join(small_enough(written(often, "shared-hashes")), "hash"), "shared-segments")
-    contents = written(
-        filed.groupBy("hash", "content").agg(
-            F.min(F.struct("doc_id", "start", "starts")).alias("first"), F.count("*").alias("n"), F.max("inner").alias("inner")
-        ).select("hash", "content", "first.*", "n", "inner"),
-        "different-segments",
-    )
-    known = contents.where("n > 1").select("hash", "content", F.struct("doc_id", "start").alias("first"))
-    copies = filed.join(small_enough(known), ["hash", "content"]).where(F.struct("doc_id", "start") > F.col("first")).select(
-        "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("starts") + length - 1).alias("end")
+    order = ["hash", "content", "doc_id", "start"]
+    shared = written(
+        _filed(named, length).repartition("hash").sortWithinPartitions(*order)
+        .mapInArrow(shared_segments, "doc_id bigint, start bigint, starts int, hash bigint, copy boolean"),
+        "shared-segments",
     )
-    shared = contents.groupBy("hash").agg(
-        F.count("*").alias("n"), F.max("inner").alias("inner"), F.sum(F.col("starts") + length - 1).alias("size")
-    ).where("n > 1 or inner").select("hash", (F.col("size") > CROWDED_BYTES).alias("crowded"))
-    wanted = contents.join(small_enough(written(shared, "unlike-hashes")), "hash").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "starts", "hash", "crowded")).alias("wanted")
+    size = F.col("starts") + length - 1
+    copies = shared.where("copy").select("doc_id", F.col("start").alias("begin"), (F.col("start") + size).alias("end"))
+    unlike = shared.where("not copy")
+    crowded = unlike.groupBy("hash").agg(F.sum(size).alias("size")).where(F.col("size") > CROWDED_BYTES)
+    crowded = small_enough(written(crowded.select("hash", F.lit(True).alias("crowded")), "crowded-hashes"))
+    wanted = unlike.join(crowded, "hash", "left").groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "starts", "hash", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted")
     )
     cut = written(
         named.join(small_enough(written(wanted, "wanted")), "doc_id").select("doc_id", "text", "wanted").mapInArrow(
@@ -301,8 +373,7 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100) -> DataFrame:
         cut.where("not crowded").drop("crowded").repartition("hash").sortWithinPartitions("hash")
         .mapInArrow(lambda batches: _compare(batches, length), "doc_id bigint, begin bigint, end bigint")
     )
-    spans = copies.union(others).union(spread).groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    spans = small_enough(written(spans, "repeated-spans"))
+    spans = small_enough(written(_merged(copies.union(others).union(spread)), "repeated-spans"))
     return docs.select("doc_id", "text").join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
         _without, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     )
