@@ -473,3 +473,18 @@ def test_a_passage_of_many_documents_has_few_rows_per_hash_and_one_span(spark):
     copies = filed.where("copy").selectExpr("doc_id", "start as begin", "start + starts + 99 as end")
     assert copies.count() > 10 * 299
     assert {len(r.spans) for r in repeats._merged(copies).collect()} == {1}
+
+
+def test_sketches_hold_one_row_per_line_while_grouping(spark):
+    texts = [sentence(s, 30) for s in range(20)] + ["-" * 50, "short", sentence(1, 9) * 3]
+    rows = spark.createDataFrame(list(enumerate(texts)), "line_id bigint, line string")
+    sketches = lines._sketches(rows)
+    plan = sketches._jdf.queryExecution().sparkPlan().toString()
+    assert set(re.findall(r"Aggregate\(keys=\[([^]]*)\]", re.sub(r"#\d+L?", "", plan))) == {"line_id"}
+    members = {r.line_id: set(r.h) for r in rows.select("line_id", lines.shingle_hashes("line").alias("h")).collect()}
+    for row in sketches.collect():
+        bits = [0] * lines.WORDS
+        for h in members[row.line_id]:
+            bits[h >> 6 & lines.WORDS - 1] ^= 1 << (h & 63)
+        assert row.n == len(members[row.line_id])
+        assert [row[name] % (1 << 64) for name in lines.BITS] == bits

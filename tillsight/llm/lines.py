@@ -94,14 +94,13 @@ def _sketches(texts: DataFrame) -> DataFrame:
     Every member of the set turns one bit over.  So two sets differ in at least as many
     members as their bits differ.
     """
-    # Dealt by line first, so that the shingles are grouped where they are made.
-    wide = texts.repartition("line_id").select("line_id", _wide("line").alias("wide"))
-    starts = wide.select("*", F.explode(_starts(F.col("wide"))).alias("start"))
-    members = starts.select("line_id", _hash_at(F.col("wide"), F.col("start")).alias("h")).distinct()
+    # Repeats are dropped within each line's array, so that only one row per line is held while grouping.
+    members = texts.repartition("line_id").select("line_id", F.explode(F.array_distinct(shingle_hashes("line"))).alias("h"))
     word, bit = F.shiftright("h", 6).bitwiseAND(F.lit(WORDS - 1)), F.expr("shiftleft(1L, cast(h & 63 as int))")
-    words = members.groupBy("line_id", word.alias("word")).agg(F.count("*").alias("n"), F.bit_xor(bit).alias("bits"))
-    return words.groupBy("line_id").agg(
-        F.sum("n").alias("n"), *[F.coalesce(F.max(F.when(F.col("word") == i, F.col("bits"))), F.lit(0)).alias(name) for i, name in enumerate(BITS)]
+    bits = members.select("line_id", word.alias("word"), bit.alias("bit"))
+    return bits.groupBy("line_id").agg(
+        F.count("*").alias("n"),
+        *[F.bit_xor(F.when(F.col("word") == i, F.col("bit")).otherwise(F.lit(0))).alias(name) for i, name in enumerate(BITS)],
     )
 
 
