@@ -488,3 +488,23 @@ def test_sketches_hold_one_row_per_line_while_grouping(spark):
             bits[h >> 6 & lines.WORDS - 1] ^= 1 << (h & 63)
         assert row.n == len(members[row.line_id])
         assert [row[name] % (1 << 64) for name in lines.BITS] == bits
+
+
+def test_groups_of_up_to_three_lines_are_compared_only_once(spark, monkeypatch):
+    # Made-up lines: groups of up to three, of which no two need a second look.
+    texts = [f"{sentence(s, 40)}{end}" for s in range(10) for end in ("", ".", " or so")[: 1 + s % 3]]
+    tables, write = {}, lines.written
+    monkeypatch.setattr(lines, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    docs = spark.createDataFrame([(i, f"{text}\n\n{text[::-1]}") for i, text in enumerate(texts)], "doc_id bigint, text string")
+    found = lines.drop_similar_lines(docs).collect()
+    assert tables["band-groups"].count() > 0 and tables["placed-members"].count() == 0
+    assert {r.n_lines for r in found} == {3}
+    assert sum(r.n_removed > 0 for r in found) == len(texts) - 10
+
+
+def test_lines_of_characters_beyond_the_basic_plane_are_compared(spark):
+    # Made-up lines of old Italic letters; the second of each pair has one letter more.
+    letters = [[chr(0x10300 + (7 * s + k * k * (s + 3)) % 31) for k in range(40)] for s in range(20)]
+    rows = [(2 * i + k, "".join(line) + "\U00010300" * k) for i, line in enumerate(letters) for k in range(2)]
+    found = lines.drop_similar_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert [r.doc_id for r in found if r.doc_id % 2 and not r.n_removed] == []

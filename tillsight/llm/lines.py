@@ -42,13 +42,13 @@ def _wide(line: str) -> Column:
     return F.encode(line, "UTF-32")
 
 
-def _starts(wide: Column) -> Column:
+def _starts(wide: Column, width: int = 4) -> Column:
     """Where the shingles begin: all runs of ``SHINGLE`` characters; a shorter line is its own only shingle."""
-    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(wide) - 4 * (SHINGLE - 1)), F.lit(4))
+    return F.sequence(F.lit(1), F.greatest(F.lit(1), F.octet_length(wide) - width * (SHINGLE - 1)), F.lit(width))
 
 
-def _hash_at(wide: Column, start: Column) -> Column:
-    return F.xxhash64(F.substring(wide, start, F.lit(4 * SHINGLE)))
+def _hash_at(wide: Column, start: Column, width: int = 4) -> Column:
+    return F.xxhash64(F.substring(wide, start, F.lit(width * SHINGLE)))
 
 
 def shingle_hashes(line: str) -> Column:
@@ -64,15 +64,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def band_keys(lines: DataFrame) -> DataFrame:
-    """``line_id, copies, key``: every distinct line with the keys of its bands.
+    """``line_id, key``: every distinct line with the keys of its bands.
 
-    ``copies`` is how often the line comes, in one of its bands, and null in the others.
+    Here a character takes two bytes, and one beyond U+FFFF counts as two characters.  Lines that
+    share a run of characters share its halves too, so such lines still meet.
     """
     # Grouped by line, the texts lie where their shingles are grouped afterwards.
-    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"), F.count("*").alias("copies"))
-    wide = distinct.select("line_id", "copies", _wide("line").alias("wide"))
-    hashed = wide.select("*", F.explode(_starts(F.col("wide"))).alias("start")).select(
-        "line_id", F.when(F.col("start") == 1, F.col("copies")).alias("copies"), _hash_at(F.col("wide"), F.col("start")).alias("h")
+    distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
+    wide = distinct.select("line_id", F.encode("line", "UTF-16BE").alias("wide"))
+    hashed = wide.select("*", F.explode(_starts(F.col("wide"), 2)).alias("start")).select(
+        "line_id", _hash_at(F.col("wide"), F.col("start"), 2).alias("h")
     )
     # Rotated hashes come in other orders.
     turned = lambda n: F.shiftleft("h", n).bitwiseOR(F.shiftrightunsigned("h", 64 - n)) if n else F.col("h")
@@ -80,9 +81,9 @@ def band_keys(lines: DataFrame) -> DataFrame:
     # The upper half of a hash, as a part of its range, gives the band; that is faster than a division.
     band = F.shiftrightunsigned(F.shiftrightunsigned("h", 32) * BANDS, 32)
     grouped = hashed.groupBy("line_id", band.alias("band")).agg(
-        F.max("copies").alias("copies"), *[F.min(turned(64 // ROWS * row)).alias(m) for row, m in enumerate(smallest)]
+        *[F.min(turned(64 // ROWS * row)).alias(m) for row, m in enumerate(smallest)]
     )
-    return grouped.select("line_id", "copies", F.xxhash64("band", *smallest).alias("key"))
+    return grouped.select("line_id", F.xxhash64("band", *smallest).alias("key"))
 
 
 BITS = [f"bits{word}" for word in range(WORDS)]
@@ -148,13 +149,14 @@ def _pairs_apart(placed: DataFrame, sketches: DataFrame) -> DataFrame:
 
 def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """``node, root``: the lines that have a similar one, by id; those connected by similar lines share ``root``."""
-    banded = keys.select("line_id", "key")
     # Most keys belong to one line. Only counts travel to find the others.
-    shared = written(banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
-    banded = written(banded.join(small_enough(shared), "key"), "band-members")
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared-keys")
+    banded = written(keys.join(small_enough(shared), "key"), "band-members")
     # Each group has two lines of its own choice to compare with, so that near copies meet many.
     drawn = F.struct(F.xxhash64("line_id", "key").alias("h"), "line_id")
-    groups = banded.groupBy("key").agg(F.min(drawn)["line_id"].alias("first"), F.max(drawn)["line_id"].alias("last"))
+    groups = banded.groupBy("key").agg(
+        F.min(drawn)["line_id"].alias("first"), F.max(drawn)["line_id"].alias("last"), F.count("*").alias("size")
+    )
     members = written(banded.join(groups.where("first != last"), "key"), "band-groups")
     wanted = small_enough(written(members.select("line_id").distinct(), "candidates"))
     texts = written(
@@ -166,10 +168,11 @@ def similar_lines(lines: DataFrame, keys: DataFrame) -> DataFrame:
     drawn_pairs = drawn_pairs.select(F.least("line_id", "other").alias("line_id"), F.greatest("line_id", "other").alias("other"))
     drawn_pairs = drawn_pairs.distinct().join(sketches, "line_id").join(_other(sketches, "other"), "other").where(_may_be_similar())
     near_first = _similar(drawn_pairs.select(F.col("line_id").alias("a"), F.col("other").alias("b"), both), texts)
-    # What is linked by now needs no further comparison.
+    # What is linked by now needs no further comparison, nor do groups of up to three lines: all their pairs were drawn.
     linked = written(connected_components(near_first), "linked-lines").toDF("line_id", "part")
     placed = written(
-        members.join(linked, "line_id", "left").select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")),
+        members.where("size > 3").join(linked, "line_id", "left")
+        .select("key", "line_id", "first", F.coalesce("part", "line_id").alias("part")),
         "placed-members",
     )
     met = _similar(written(_pairs_apart(placed, sketches), "pairs-apart"), texts)
@@ -195,23 +198,25 @@ def drop_similar_lines(docs: DataFrame, counts: bool = True) -> DataFrame:
     compared.  Rows that share a doc_id lose the lines at the same positions.
     """
     lines = _lines(docs)
+    places = written(lines.drop("line"), "line-places")
     keys = written(band_keys(lines), "line-keys")
     roots = similar_lines(lines, keys)
     repeated = written(
-        keys.where("copies > 1").select("line_id").join(roots.withColumnRenamed("node", "line_id"), "line_id", "full")
+        places.groupBy("line_id").count().where("count > 1").join(roots.withColumnRenamed("node", "line_id"), "line_id", "full")
         .select("line_id", F.coalesce("root", "line_id").alias("root")),
         "repeated-lines",
     )
-    found = written(lines.join(small_enough(repeated), "line_id").select("root", "doc_id", "position"), "occurrences")
+    found = written(places.join(small_enough(repeated), "line_id").select("root", "doc_id", "position"), "occurrences")
     first = written(found.groupBy("root").agg(F.min(F.struct("doc_id", "position")).alias("first")), "first-lines")
     later = found.join(small_enough(first), "root").where(F.struct("doc_id", "position") != F.col("first"))
     removed = written(later.groupBy("doc_id").agg(F.collect_set("position").alias("gone")), "removed-lines")
 
     text, gone = F.col("doc.text"), F.col("removed.gone")
-    every = F.split(text, "\n")
-    left = F.filter(every, lambda line, i: ~F.array_contains(gone, i))
+    # Only texts that lose lines are split again.
+    left = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i))
     shorter = F.when(gone.isNull(), text).otherwise(F.array_join(left, "\n")).alias("text")
-    added = {"n_lines": F.size(every), "n_removed": F.size(gone)} if counts else {}
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    added = {"n_lines": breaks + 1, "n_removed": F.size(gone)} if counts else {}
     return docs.alias("doc").join(small_enough(removed).alias("removed"), "doc_id", "left").select(
         *[shorter if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns if c not in added],
         *[F.coalesce(n, F.lit(0)).cast("long").alias(c) for c, n in added.items()],
