@@ -130,6 +130,35 @@ def test_a_file_that_lands_days_late_is_counted_once(spark, tables, tmp_path):
     assert daily.table().agg(F.sum("rows")).first()[0] == dated.count()
 
 
+def _scanned(rows):
+    """How many rows a query without shuffles takes from its files."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_only_the_log_of_a_batchs_own_days_is_read(spark, tables, tmp_path):
+    purchases, _customers = tables
+    log = streams.ArrivalLog(spark, str(tmp_path / "counted"))
+    for batch, day in enumerate((1, 2, 3, 4)):
+        arrived = purchases.filter(F.to_date("ingested_at") == dt.date(2024, 1, day)).coalesce(1)
+        assert log.first_seen(arrived, batch).count() == arrived.distinct().count()
+        log.release()
+    assert _scanned(log.earlier(9, D(2024, 1, 5), D(2024, 1, 6))) == 0
+    third = log.earlier(9, D(2024, 1, 3), D(2024, 1, 3, 23))
+    assert _scanned(third) == third.count() == 3
+
+
+def test_a_log_without_days_still_counts(spark, tables, tmp_path):
+    purchases, _customers = tables
+    log = streams.ArrivalLog(spark, str(tmp_path / "counted"))
+    log.first_seen(purchases, 0)
+    log.release()
+    older = streams.ArrivalLog(spark, str(tmp_path / "older"))
+    spark.read.parquet(f"{log.path}/batch=0").drop("day").write.parquet(f"{older.path}/batch=0")
+    assert older.first_seen(purchases, 1).count() == 0
+
+
 def test_replay_keeps_every_row(spark, tables):
     purchases, _customers = tables
     landing = os.path.join(tempfile.mkdtemp(prefix="replay-"), "landing")

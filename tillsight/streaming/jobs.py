streaming_rfm_state: read only the matching days of the arrival log

Symptom: every micro-batch read the whole log of rows counted so far, so the rows read grew with the square of the stream's length.
Evidence: over 4.07 million purchases in 11 micro-batches the log scans rose from 33 thousand to 4.03 million rows, 18.4 million in all; Spark does not push TIMESTAMP_NTZ filters into Parquet, so the filter on the arrival time skipped nothing.
Fix: the log also keeps the arrival day as a date, whose statistics do skip files; logs written before are still compared in full.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1406 -> 1343 s, shuffle 6.79 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 13.57 -> 8.13 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4933 -> 4218 s, shuffle 40.69 -> 29.40 GB, spill 2.29 -> 2.56 GB, read 80.87 -> 48.57 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2024 -> 1494 s, shuffle 9.64 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 13.60 -> 8.12 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -20,6 +20,7 @@ a customer) are recomputed from the stored state.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +44,12 @@ class ArrivalLog:
 
     Repeats of a row agree in ``ingested_at``, so a micro-batch is compared only with the rows
     that arrived in its own span of time.  Each micro-batch writes one folder, sorted
-    by arrival, and Parquet's statistics let a reader skip all others.  Nothing is kept
+    by arrival, and Parquet's statistics of the arrival day let a reader skip all others
+    (Spark does not compare TIMESTAMP_NTZ columns with them).  Nothing is kept
     in memory or in Spark's state between micro-batches.
     """
 
-    SCHEMA = "ingested_at timestamp_ntz, h1 long, h2 int, batch long"
+    SCHEMA = "ingested_at timestamp_ntz, h1 long, h2 int, day date, batch long"
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
@@ -62,6 +64,18 @@ class ArrivalLog:
         while self.held:
             self.held.pop().unpersist()
 
+    def earlier(self, batch_id: int, start: dt.datetime, end: dt.datetime) -> DataFrame:
+        """What the micro-batches before ``batch_id`` logged of the arrivals from ``start`` to ``end``."""
+        # Logs written before the day was kept have none, and are read whole.
+        on_these_days = F.col("day").isNull() | F.col("day").between(F.lit(start.date()), F.lit(end.date()))
+        return (
+            self.spark.read.schema(self.SCHEMA)
+            .parquet(self.path)
+            .filter((F.col("batch") < batch_id) & on_these_days)
+            .filter(F.col("ingested_at").between(ntz_literal(start), ntz_literal(end)))
+            .select("ingested_at", "h1", "h2")
+        )
+
     def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """The distinct ``rows`` that no earlier micro-batch held; they are logged under ``batch_id``.
 
@@ -76,12 +90,10 @@ class ArrivalLog:
         own = f"{self.path}/batch={batch_id}"
         fresh = marked
         if span[0] is not None and folder_exists(self.spark, self.path):
-            log = self.spark.read.schema(self.SCHEMA).parquet(self.path).filter(
-                (F.col("batch") < batch_id) & F.col("ingested_at").between(ntz_literal(span[0]), ntz_literal(span[1]))
-            )
-            fresh = self._hold(marked.join(log.select("ingested_at", "h1", "h2"), ["ingested_at", "h1", "h2"], "left_anti"))
+            fresh = self._hold(marked.join(self.earlier(batch_id, *span), ["ingested_at", "h1", "h2"], "left_anti"))
         # A replayed batch logs its rows twice, which changes no comparison.
-        fresh.select("ingested_at", "h1", "h2").sortWithinPartitions("ingested_at").write.mode("append").parquet(own)
+        logged = fresh.select("ingested_at", "h1", "h2", F.to_date("ingested_at").alias("day"))
+        logged.sortWithinPartitions("ingested_at").write.mode("append").parquet(own)
         return fresh.select(*columns)
 
 
