@@ -1,5 +1,6 @@
 """Per-customer jobs group purchases before they look customers up, and CSV fields may be long."""
 
+import datetime as dt
 import os
 import re
 
@@ -48,6 +49,45 @@ def test_long_quoted_fields_and_reasons_for_rejected_lines(spark):
     }
 
 
+def test_parsers_stay_small_enough_to_be_compiled(spark):
+    # The JVM never compiles methods of more than 8,000 bytes; it interprets them, many times slower.
+    debug = getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$").__getattr__("MODULE$")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for read in (csv_drops.read_transaction_drop, csv_drops.read_customer_drop):
+            rows = read(lines_of(spark, "1,2024-05-01,5.00,Food")).rows
+            cached = rows._jdf.queryExecution().withCachedData().collectLeaves().head().cacheBuilder().cachedPlan()
+            stages = debug.codegenStringSeq(cached)
+            sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_the_parsed_drop_keeps_the_text_of_rejected_lines_only(spark):
+    # The second line is broken on purpose.
+    drop = csv_drops.read_transaction_drop(lines_of(spark, "1,2024-05-01,5.00,Food", "1,2024-05-01,abc,Food"))
+    kept = drop.rows._jdf.queryExecution().withCachedData().collectLeaves().head().output().mkString(" ")
+    assert "_raw" not in kept and "_f0" not in kept
+    assert [r.line for r in drop.quarantine.collect()] == ["1,2024-05-01,abc,Food"]
+
+
+def test_odd_values_of_csv_fields(spark):
+    D = dt.datetime
+    # Values at the edges of the rules, made up for the test.
+    times = {
+        "2024-02-29": D(2024, 2, 29), "2023-02-29": None, "2024-05-01 24:00:00": None, "2024-05-01 10:11": None,
+        "2024-05-01 10:11:12.5": D(2024, 5, 1, 10, 11, 12, 500000), "2024-05-01T10:11:12": None, " 2024-05-01": None,
+        "2024-05-01 10:11:12.123456789": D(2024, 5, 1, 10, 11, 12, 123456), "2024-05-01 10:11:12Z": None, "": None,
+    }
+    whole = {"+5": 5, "-5.00": -5, "5.": None, "5.1": None, "9223372036854775808": None, "": None, " 5": None}
+    texts = {'"a ""b"""': 'a "b"', '""': None, "": None, '""""': '"', " x ": " x "}
+    for parse, cases in ((csv_drops.parse_timestamp, times), (csv_drops.parse_integer, whole), (csv_drops.unquote, texts)):
+        rows = spark.createDataFrame([(k,) for k in [*cases, None]], "t string")
+        got = {r.t: r.v for r in rows.select("t", parse(F.col("t")).alias("v")).collect()}
+        assert got == cases | {None: None}
+
+
 def test_equal_customer_rows_draw_different_purchases(spark):
     customers = spark.sql(
         "SELECT id DIV 2 AS customer_id, timestamp_ntz'2024-01-01' AS first_purchase, 40D AS age, 'F' AS gender, "
