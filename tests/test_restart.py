@@ -149,6 +149,17 @@ def test_only_the_log_of_a_batchs_own_days_is_read(spark, tables, tmp_path):
     assert _scanned(third) == third.count() == 3
 
 
+def test_arrivals_in_order_are_not_joined_with_the_log(spark, tables, tmp_path):
+    purchases, _customers = tables
+    log = streams.ArrivalLog(spark, str(tmp_path / "counted"))
+    first = F.col("ingested_at") < D(2024, 1, 3)
+    # In order, then everything once more: only the last needs the comparison.
+    for batch, (rows, new, held) in enumerate([(first, 2, 1), (~first, 5, 1), (F.lit(True), 0, 2)]):
+        assert log.first_seen(purchases.filter(rows), batch).count() == new
+        assert len(log.held) == held
+        log.release()
+
+
 def test_a_log_without_days_still_counts(spark, tables, tmp_path):
     purchases, _customers = tables
     log = streams.ArrivalLog(spark, str(tmp_path / "counted"))

streaming_daily_revenue: compare with the arrival log only when it has rows of the same time

Symptom: every micro-batch shuffled, sorted and cached its rows a second time to look for repeats among earlier arrivals, also when none had arrived in its span of time.
Evidence: over 4.07 million purchases in arrival order each micro-batch after the first ran this join against a log that had no row for it; the shuffled rows were 25.9 million in all.
Fix: the micro-batch first asks whether the log holds any row of its span, which stops at the first one found, and leaves out the join if not. Late or repeated files are compared as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1757 -> 1471 s, shuffle 6.96 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 13.72 -> 8.28 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6293 -> 6010 s, shuffle 41.38 -> 29.93 GB, spill 5.16 -> 5.57 GB, read 82.10 -> 49.77 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 2091 -> 1782 s, shuffle 9.65 -> 6.72 GB, spill 0.00 -> 0.00 GB, read 13.61 -> 8.13 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -90,7 +90,10 @@ class ArrivalLog:
         own = f"{self.path}/batch={batch_id}"
         fresh = marked
         if span[0] is not None and folder_exists(self.spark, self.path):
-            fresh = self._hold(marked.join(self.earlier(batch_id, *span), ["ingested_at", "h1", "h2"], "left_anti"))
+            earlier = self.earlier(batch_id, *span)
+            # New arrivals that come in order meet no logged row, and need no join.
+            if earlier.limit(1).count():
+                fresh = self._hold(marked.join(earlier, ["ingested_at", "h1", "h2"], "left_anti"))
         # A replayed batch logs its rows twice, which changes no comparison.
         logged = fresh.select("ingested_at", "h1", "h2", F.to_date("ingested_at").alias("day"))
         logged.sortWithinPartitions("ingested_at").write.mode("append").parquet(own)
